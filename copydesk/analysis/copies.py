@@ -13,13 +13,12 @@ from copydesk.functions.text import duplicate_key, has_text, or_empty, plain_spe
 from copydesk.operators.calendar import calendar_days
 from copydesk.operators.components import clusters_by_shared_key
 from copydesk.operators.duplicates import GROUP, duplicate_groups, keyed_showings
-from copydesk.operators.joins import join_hot_keys, union_all
+from copydesk.operators.joins import union_all, with_group_figures
 from copydesk.operators.ordering import number_rows
 from copydesk.operators.scoring import authors_with_bio
-from copydesk.operators.versions import dated_versions, last_status_asof, versions_at_status
+from copydesk.operators.versions import dated_versions, last_status_asof, versions_at_status, visible_versions
 from copydesk.operators.visibility import visible_days
 from copydesk.periods import Span
-from copydesk.session import materialize
 from copydesk.sources.tables import Sources
 
 
@@ -28,25 +27,20 @@ def duplicate_listing(groups: DataFrame) -> DataFrame:
     return number_rows(groups, [F.desc_nulls_last("dup_check"), F.asc("day_date")], "row_position")
 
 
-def _keyed_members(sources: Sources, span: Span) -> DataFrame:
-    return keyed_showings(sources, span).where(F.col("dup_check").isNotNull())
-
-
 def duplicate_members(sources: Sources, span: Span) -> DataFrame:
     """The articles in each day's groups of two or more, and the one to keep: the first paid one, or else the first."""
     paid = sources.article_types.where(F.col("is_premium") == 1).distinct()
-    members = _keyed_members(sources, span)
     first_paid = F.min(F.when(F.col("is_premium") == 1, F.col("article_id")))
-    groups = (
-        members.join(paid, "article_id", "left")
-        .groupBy(*GROUP)
-        .agg(F.count("*").alias("n_articles"), F.coalesce(first_paid, F.min("article_id")).alias("keeper_id"))
-        .where(F.col("n_articles") > 1)
+    members = with_group_figures(
+        keyed_showings(sources, span).join(paid, "article_id", "left"),
+        GROUP,
+        "article_id",
+        F.count("*").alias("n_articles"),
+        F.coalesce(first_paid, F.min("article_id")).alias("keeper_id"),
+        having="n_articles > 1",
     )
     is_keeper = F.col("article_id") == F.col("keeper_id")
-    return join_hot_keys(members, groups, GROUP).select(
-        "day_date", "article_id", "n_articles", "keeper_id", is_keeper.alias("is_keeper")
-    )
+    return members.select("day_date", "article_id", "n_articles", "keeper_id", is_keeper.alias("is_keeper"))
 
 
 def duplicate_causes(sources: Sources, span: Span) -> DataFrame:
@@ -81,9 +75,9 @@ def duplicate_spelling_variants(articles: DataFrame, visibility: DataFrame, span
     ).where(F.col("norm_title") != "")
     # Few texts have a second spelling at all. Only those are multiplied by the days on which they were shown.
     spelling = F.struct("author_name", "title")
-    varied = spelled.groupBy(*plain).agg((F.min(spelling) != F.max(spelling)).alias("varies")).where("varies")
+    varies = (F.min(spelling) != F.max(spelling)).alias("varies")
     return (
-        join_hot_keys(spelled, varied, plain)
+        with_group_figures(spelled, plain, "article_id", varies, having="varies")
         .join(visible_days(visibility, span), "article_id")
         .groupBy("day_date", *plain, "author_name", "title")
         .agg(F.count("*").alias("n_articles"), F.min("article_id").alias("article_id"))
@@ -117,7 +111,8 @@ def duplicate_source_pairs(sources: Sources, span: Span) -> DataFrame:
         )
 
     return (
-        _keyed_members(sources, span)
+        keyed_showings(sources, span)
+        .where(F.col("dup_check").isNotNull())
         .join(first_routes, "article_id", "left")
         .groupBy(*GROUP)
         .agg(*[F.count_if(route("route") == name).alias(name) for name in ROUTES])
@@ -131,7 +126,7 @@ def duplicate_source_pairs(sources: Sources, span: Span) -> DataFrame:
 
 def historical_duplicate_groups(sources: Sources, span: Span) -> DataFrame:
     """Duplicates by the texts that readers saw on each day, and whether the check by today's texts finds them too."""
-    versions = sources.article_versions
+    versions = visible_versions(sources.article_versions)
     status = last_status_asof(versions, visible_days(sources.article_visibility, span), "day_date", span)
     keys = versions.select("id", "updated_at", duplicate_key().alias("dup_check")).dropna().distinct()
     groups = (
@@ -149,18 +144,21 @@ def duplicate_clusters(articles: DataFrame, versions: DataFrame) -> DataFrame:
     """Group the articles that ever shared a byline and title, following chains of retitlings to their ends."""
     key = F.when(has_text("title"), duplicate_key()).alias("key")
     memberships = union_all(rows.select(F.col("id").alias("node"), key) for rows in (articles, versions))
-    return clusters_by_shared_key(memberships).withColumnRenamed("node", "article_id")
+    members = clusters_by_shared_key(memberships).withColumnRenamed("node", "article_id")
+    sized = with_group_figures(members, ["cluster_id"], "article_id", F.count("*").alias("cluster_size"))
+    return sized.select("article_id", "cluster_id", "cluster_size")
 
 
 def author_alias_clusters(versions: DataFrame, authors: DataFrame) -> DataFrame:
     """Group the author ids that ever shared a byline, and tell whether each id and each group has a biography."""
     byline = F.when(has_text("author_name"), F.col("author_name")).alias("key")
     memberships = versions.where(F.col("author_id").isNotNull()).select(F.col("author_id").alias("node"), byline)
-    members = materialize(
-        clusters_by_shared_key(memberships)
-        .withColumnRenamed("node", "author_id")
-        .join(authors_with_bio(authors), "author_id", "left")
+    clusters = clusters_by_shared_key(memberships).withColumnRenamed("node", "author_id")
+    members = with_group_figures(
+        clusters.join(authors_with_bio(authors), "author_id", "left").fillna(False),
+        ["cluster_id"],
+        "author_id",
+        F.count("*").alias("cluster_size"),
+        F.bool_or("has_bio").alias("cluster_has_bio"),
     )
-    with_bio = members.where("has_bio").select("cluster_id", F.col("has_bio").alias("cluster_has_bio")).distinct()
-    marked = join_hot_keys(members, with_bio, ["cluster_id"], "left")
-    return marked.select(*members.columns, "cluster_has_bio").fillna(False)
+    return members.select("author_id", "cluster_id", "cluster_size", "has_bio", "cluster_has_bio")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from copydesk.functions.dates import previous_period, report_time
 from copydesk.operators.calendar import every_day
 from copydesk.operators.joins import union_all
-from copydesk.periods import Span
+from copydesk.periods import Grain, Span
 
 BASELINE_DAYS = 7
 LOW_VOLUME = 0.5
@@ -30,6 +31,34 @@ def late_arrival_profile(versions: DataFrame, visibility: DataFrame) -> DataFram
     return counts.withColumn("share_arrived", arrived)
 
 
+def scheduled_run_coverage(versions: DataFrame, visibility: DataFrame, span: Span) -> DataFrame:
+    """For each weekly and monthly run that reports on the span, how many of its rows had arrived when it started.
+
+    A run starts at noon on the day after its period. Rows that it missed are the reason to run the period again.
+    """
+    run_days = F.create_map(
+        F.lit(Grain.WEEK.value),
+        F.next_day("day_date", "Monday"),
+        F.lit(Grain.MONTH.value),
+        F.date_add(F.last_day("day_date"), 1),
+    )
+    first_day, last_day = previous_period("run_day", F.col("grain"))
+    return (
+        _arrivals(versions, visibility)
+        .where(span.holds())
+        .select("table_name", "loaded_at", F.explode(run_days).alias("grain", "run_day"))
+        .groupBy("grain", "run_day", "table_name")
+        .agg(
+            first_day.alias("period_start_day"),
+            last_day.alias("period_end_day"),
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col("loaded_at") > report_time(F.col("run_day"))).alias("n_missed"),
+            F.max("loaded_at").alias("complete_at"),
+        )
+        .withColumn("share_seen", 1 - F.col("n_missed") / F.col("n_rows"))
+    )
+
+
 def daily_volume_anomalies(visibility: DataFrame, span: Span) -> DataFrame:
     """Rate each day's number of log rows against the median of the week before it."""
     volumes = (

@@ -47,14 +47,18 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def within(length: Column, limits: tuple[int, int]) -> Column:
+    """Flag a length between two limits, both included. Unlike `Column.between`, this computes it only once."""
+    return flag(F.call_function("between", length, *map(F.lit, limits)))
+
+
 def is_reasonable_length(content: Column) -> Column:
-    # Cleaning only shortens a body, so one with too few bytes fails without being searched for tags.
-    length = F.when(F.octet_length(content) >= BODY_LENGTH[0], text_length(content))
-    return flag(length.between(*BODY_LENGTH))
+    # Cleaning only shortens a body, so one with too few bytes fails without being cleaned.
+    return within(F.when(F.octet_length(content) >= BODY_LENGTH[0], text_length(content)), BODY_LENGTH)
 
 
 def is_display_friendly_title(title: Column) -> Column:
-    return flag(F.length(title).between(*TITLE_LENGTH))
+    return within(F.length(title), TITLE_LENGTH)
 
 
 def is_mobile_friendly(is_gframe: Column) -> Column:

@@ -30,10 +30,10 @@ def month_id(day: Column | str) -> Column:
     return (F.year(day) * 100 + F.month(day)).cast("long")
 
 
-def previous_period(as_of: Column | str, grain: str) -> tuple[Column, Column]:
-    """The first and last day of the last whole week or month before `as_of`."""
-    last_day = F.date_sub(F.trunc(as_of, grain), 1)
-    return F.trunc(last_day, grain), last_day
+def previous_period(as_of: Column | str, grain: Column) -> tuple[Column, Column]:
+    """The first and last day of the last whole period before `as_of`; `grain` holds 'week' or 'month'."""
+    last_day = F.date_sub(F.call_function("trunc", as_of, grain), 1)
+    return F.call_function("trunc", last_day, grain), last_day
 
 
 def report_time(day: Column) -> Column:

@@ -8,39 +8,29 @@ smaller `parent`.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from copydesk.operators.joins import join_hot_keys
+from copydesk.operators.joins import join_hot_keys, with_group_figures
 from copydesk.sources.store import Store
 
 
 def clusters_by_shared_key(memberships: DataFrame) -> DataFrame:
     """Cluster the `node`s that are linked, directly or through others, by sharing a non-null `key`.
 
-    Returns each node with `cluster_id`, the smallest node of its cluster, and `cluster_size`.
+    Returns each node with `cluster_id`, the smallest node of its cluster.
     """
     # Each pass is stored as a table, which also gives the planner its true size.
-    passes = Store(memberships.sparkSession).table("edges")
-    edges = passes.replace(_edges_to_smallest_holder(memberships))
+    scratch = Store(memberships.sparkSession)
+    held = scratch.table("memberships").replace(memberships.distinct())
+    edges = scratch.table("edges").replace(_edges_to_smallest_holder(held))
     while not _are_stars(edges):
-        edges = passes.replace(_small_star(_large_star(edges)))
-
-    parents = edges.select("node", F.col("parent").alias("cluster_id"))
-    sizes = parents.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    placed = (
-        memberships.select("node")
-        .distinct()
-        .join(parents, "node", "left")
-        .withColumn("cluster_id", F.coalesce("cluster_id", "node"))
-    )
-    return join_hot_keys(placed, sizes, ["cluster_id"], "left").select(
-        "node", "cluster_id", F.coalesce("cluster_size", F.lit(1)).alias("cluster_size")
-    )
-
-
-def _edges_to_smallest_holder(memberships: DataFrame) -> DataFrame:
+        edges = scratch.table("edges").replace(_large_star(_small_star(edges)))
+    nodes = held.select("node").distinct()
+    return nodes.join(edges, "node", "left").select("node", F.coalesce("parent", "node").alias("cluster_id"))
+
+
+def _edges_to_smallest_holder(held: DataFrame) -> DataFrame:
     """Link the holders of a key to the smallest of them: one edge per holder instead of one per pair."""
-    held = memberships.where(F.col("key").isNotNull()).distinct()
-    shared = held.groupBy("key").agg(F.min("node").alias("parent"), F.count("*").alias("n")).where("n > 1")
-    return _distinct_edges(join_hot_keys(held, shared, ["key"]))
+    figures = F.min("node").alias("parent"), F.count("*").alias("n_holders")
+    return _distinct_edges(with_group_figures(held, ["key"], "node", *figures, having="n_holders > 1"))
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -56,10 +46,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node with its smallest parent, and hang its other parents below that one."""
-    smallest = edges.groupBy("node").agg(F.min("parent").alias("smallest"))
+    compared = with_group_figures(edges, ["node"], "parent", F.min("parent").alias("smallest"))
     below = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    moved = join_hot_keys(edges, smallest, ["node"]).select(below.alias("node"), F.col("smallest").alias("parent"))
-    return _distinct_edges(moved)
+    return _distinct_edges(compared.select(below.alias("node"), F.col("smallest").alias("parent")))
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -3,9 +3,13 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# 2^21 words of 64 bits: 16 MiB of filter.
+FILTER_WORDS = 1 << 21
+SALTS = 256
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -27,6 +31,34 @@ def join_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     return joined.drop("key_hash")
 
 
+def with_group_figures(
+    rows: DataFrame, keys: Sequence[str], member: str, *figures: Column, having: str = "true"
+) -> DataFrame:
+    """Add aggregates of each row's group, as a window over `keys` would, without gathering a group in one task.
+
+    Rows are salted by the column `member`. The figures are aggregated first and then sent back to only those salts
+    that the group has, so a small group is not multiplied and a large one is spread over all of them. Rows with a
+    null key, and groups whose figures fail `having`, are left out.
+    """
+    salted = rows.dropna(subset=list(keys)).withColumn("salt", F.pmod(F.xxhash64(member), SALTS))
+    groups = salted.groupBy(*keys).agg(*figures, F.collect_set("salt").alias("salt")).where(having)
+    return salted.join(groups.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
+
+
+def likely_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without shuffling them, most of the rows whose keys do not occur in `others`, and never one whose do.
+
+    `others` is reduced to a Bloom filter of `FILTER_WORDS` rows at most. Beyond some hundred million keys it fills
+    up and lets everything through, so an exact join must follow. Spark applies it before any columns are computed.
+    """
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(key_hash, FILTER_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(key_hash, 58).cast("int"))
+    bloom = others.groupBy(word.alias("bloom_word")).agg(F.bit_or(bit).alias("bloom_bits"))
+    is_set = (word == F.col("bloom_word")) & (bit.bitwiseAND(F.col("bloom_bits")) != 0)
+    return rows.join(F.broadcast(bloom), is_set, "left_semi")
+
+
 def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in `others`.
 

@@ -32,12 +32,13 @@ def rate_measures(n_rows: Column) -> list[Column]:
 
 def score_measures() -> list[Column]:
     """Aggregates for `SCORE_COLUMNS`: mean and exact median as shares of the top score, half up to 3 decimals."""
+    n_rows = F.count("*")
     # In whole numbers, because a mean that ends in exactly half a thousandth has no exact binary form.
-    possible = F.count("*") * MAX_SCORE
-    thousandths = F.call_function("div", F.sum(SCORE) * 2000 + possible, possible * 2)
-    # The median keeps a counter per distinct value, and there are only nine scores.
-    median = F.round(F.median(SCORE) / MAX_SCORE, 3)
-    return [(thousandths / 1000).alias("mean_score"), median.alias("median_score")]
+    thousandths = F.call_function("div", F.sum(SCORE) * 2000 + n_rows * MAX_SCORE, n_rows * MAX_SCORE * 2)
+    # The median gains a point for each score that more than half of the rows exceed, and half a point if exactly
+    # half do. That takes eight counters per group, where `median` would sort the rows.
+    median = sum((F.signum(2 * F.count_if(F.col(SCORE) > level) - n_rows) + 1) / 2 for level in range(MAX_SCORE))
+    return [(thousandths / 1000).alias("mean_score"), F.round(median / MAX_SCORE, 3).alias("median_score")]
 
 
 def _report(rows: DataFrame, measures: list[Column], bounds: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ measurements go on to a shuffle.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from copydesk.functions.criteria import BODY_LENGTH, VERSION_CRITERIA, article_source, flag, version_criteria
+from copydesk.functions.criteria import BODY_LENGTH, VERSION_CRITERIA, article_source, version_criteria, within
 from copydesk.functions.dates import day_literal
 from copydesk.functions.text import duplicate_key, text_length
 from copydesk.operators.joins import join_hot_keys, union_all
@@ -37,12 +37,13 @@ def _labels() -> dict[str, Column]:
 def version_facts(versions: DataFrame) -> DataFrame:
     """All that scoring needs to know of each edit, without its body."""
     facts = {**_labels(), **version_criteria()}
-    return versions.withColumns(facts).select("id", "updated_at", "visibility_aspects", "author_id", *facts)
+    kept = ["id", "updated_at", "loaded_at", "visibility_aspects", "author_id"]
+    return versions.select(*kept, *[fact.alias(name) for name, fact in facts.items()])
 
 
 def version_flags(versions: DataFrame) -> DataFrame:
     """Each edit's cleaned body length, five version criteria, source label and duplicate key."""
-    from_length = {"is_reasonable_length": flag(F.col("text_length").between(*BODY_LENGTH))}
+    from_length = {"is_reasonable_length": within(F.col("text_length"), BODY_LENGTH)}
     columns = {**version_criteria(), **from_length, **_labels()}
     measured = versions.withColumn("text_length", text_length("content"))
     return measured.withColumns(columns).select("id", "updated_at", "text_length", *columns)

@@ -76,7 +76,7 @@ class IncrementalScores:
         """The articles with new rows, and those that a newly shown article may have turned into duplicates."""
         shown = new_sightings.select(F.col("article_id").alias("id")).distinct()
         shown_keys = self.sources.articles.join(shown, "id").select(duplicate_key().alias("dup_check")).distinct()
-        namesakes = join_hot_keys(all_facts.select("id", "dup_check"), shown_keys, ["dup_check"])
+        namesakes = join_hot_keys(all_facts.select("id", "dup_check").distinct(), shown_keys, ["dup_check"])
         ids = union_all(rows.select("id") for rows in (new_facts, shown, namesakes))
         return ids.distinct().withColumnRenamed("id", "article_id")
 

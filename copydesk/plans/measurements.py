@@ -1,0 +1,26 @@
+"""A stored copy of the change history with measurements in place of bodies.
+
+Without it, every report reads all bodies ever written, since the version live on a day can be of any age. With it,
+a report reads the bodies loaded since the last one, and this narrow table for the rest.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from copydesk.functions.dates import wall_clock
+from copydesk.operators.versions import version_facts
+from copydesk.sources.store import Store
+
+
+def refresh_measurements(store: Store, versions: DataFrame) -> DataFrame:
+    """Add the distinct `version_facts` of newly loaded edits to the stored table, and return all of it.
+
+    This relies on loads arriving in the order of their `loaded_at`. The newest stored load is looked at again, in
+    case it was still under way.
+    """
+    table = store.table("measured_versions", version_facts(versions).schema)
+    stored = table.read()
+    (newest,) = stored.agg(F.max("loaded_at")).first()
+    is_recent = F.col("loaded_at") >= wall_clock(newest) if newest else F.lit(True)
+    table.append(version_facts(versions.where(is_recent)).subtract(stored.where(is_recent)))
+    return table.read()

@@ -1,6 +1,6 @@
 """What the stored tables must hold after each kind of load, in DuckDB's SQL."""
 
-from copydesk.queries.scoring_sql import steps
+from copydesk.queries.scoring_sql import MEASURED, VERSION_FLAGS, each, steps
 
 VALIDATE_VISIBILITY_DELIVERY_SQL = """
 SELECT article_id, day_text, delivered_at, day_desc AS day_date,
@@ -29,6 +29,13 @@ QUALIFY 1 = row_number() OVER (
 )
 """
 
+MEASURED_VERSIONS_SQL = f"""
+WITH {MEASURED}
+SELECT DISTINCT id, updated_at, loaded_at, visibility_aspects, author_id, article_source, dup_check,
+    {each("{0}", VERSION_FLAGS)}
+FROM measured
+"""
+
 INCREMENTAL_SCORE_REFRESH_SQL = f"""
 WITH earlier AS ({steps(loaded="loaded_at < TIMESTAMP '2025-02-05'")} FROM scores), later AS ({steps()} FROM scores)
 SELECT *, 'kept' AS change_type FROM (FROM earlier INTERSECT FROM later)

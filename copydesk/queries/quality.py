@@ -57,6 +57,12 @@ def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.late_arrival_profile(sources.article_versions, sources.article_visibility)
 
 
+def scheduled_run_coverage(spark: SparkSession, source_dir: str, span: Span = DAYS) -> DataFrame:
+    """How much of its period's data each scheduled weekly and monthly run saw, and when the rest was in."""
+    sources = Sources.from_folder(spark, source_dir)
+    return loads.scheduled_run_coverage(sources.article_versions, sources.article_visibility, span)
+
+
 def daily_volume_anomalies(spark: SparkSession, source_dir: str, span: Span = DAYS) -> DataFrame:
     """Days whose visibility load is missing, cut short or doubled."""
     return loads.daily_volume_anomalies(Sources.from_folder(spark, source_dir).article_visibility, span)

@@ -63,6 +63,9 @@ class Table:
         """Make `rows` the whole table, and return them as stored."""
         return self._write(rows, "whole")
 
+    def append(self, rows: DataFrame) -> None:
+        self._write(rows, "added")
+
     def append_once(self, rows: DataFrame, label: str) -> DataFrame:
         """Add `rows` unless rows with this label were added before. Returns the label's rows as stored."""
         for write in self._writes():
@@ -70,6 +73,10 @@ class Table:
                 return self._scan([write.path], rows.schema)
         return self._write(rows, f"added-{_checked(label)}")
 
+    def compact(self) -> None:
+        """Fold all additions into one folder. Their labels are remembered until the old folders are expired."""
+        self.replace(self.read())
+
     def _writes(self) -> list[_Write]:
         found = filter(None, map(_WRITE_FOLDER.fullmatch, files.entries(self.spark, self.path)))
         return sorted(_Write(int(name[1]), name[2] == "whole", name[3], f"{self.path}/{name[0]}") for name in found)
@@ -144,9 +151,9 @@ class KeyedTable(Table):
         self._add_changes(changed.select("row.*", F.col("new").isNull().alias("is_deleted")))
 
     def _add_changes(self, changes: DataFrame) -> None:
-        self._write(changes.withColumn("write_number", F.lit(self._next_number())), "added")
+        self.append(changes.withColumn("write_number", F.lit(self._next_number())))
         if len(self.folders()) > self.max_additions:
-            self.replace(self.read())
+            self.compact()
 
 
 class Store:
@@ -161,7 +168,7 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root}/{_checked(name)}"
 
-    def table(self, name: str, schema: str | None = None) -> Table:
+    def table(self, name: str, schema: str | StructType | None = None) -> Table:
         return Table(self.spark, self.path(name), schema)
 
     def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:

@@ -1,6 +1,6 @@
 """Jobs on the arriving change history."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from copydesk.analysis.edits import criteria_regressions
@@ -11,7 +11,7 @@ from copydesk.operators.reports import newest_per_key
 from copydesk.operators.versions import merge_tied_states, version_facts, visible_versions
 from copydesk.streaming.runner import UpsertJob
 
-EXPOSURE_DAYS = 3
+FOLLOWING_DAYS = 2
 
 
 def _visible_flags(versions: DataFrame) -> DataFrame:
@@ -58,12 +58,6 @@ class CriteriaRegressions(UpsertJob):
         self.table.exchange(join_hot_keys(self.table.read(), touched, ["id"]).where(is_open), fresh)
 
 
-def _window_days(direction: int) -> Column:
-    """Unfold `day_date` into each day of the exposure window that starts (1) or ends (-1) on it."""
-    days = [F.date_add("day_date", direction * offset) for offset in range(EXPOSURE_DAYS)]
-    return F.explode(F.array(*days)).alias("day_date")
-
-
 class EditExposure(UpsertJob):
     """For each visible edit, on how many of its own day and the next two the article was shown.
 
@@ -81,19 +75,24 @@ class EditExposure(UpsertJob):
         return union_all([edits.select("id", F.to_date("updated_at").alias("day_date"), "updated_at"), shown])
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        """Match again the edits that are new, or whose window holds a new sighting."""
+        """Match again each edit whose window holds a row of this batch, reading only the days around those rows."""
         log = self.store.table(f"{self.name}_events")
-        new = log.append_once(batch.sortWithinPartitions("day_date"), label)
-        article_day, is_edit = ["id", "day_date"], F.col("updated_at").isNotNull()
+        new = log.append_once(batch.withColumn("label", F.lit(label)).sortWithinPartitions("day_date"), label)
+        around = F.explode(F.sequence(F.date_sub("day_date", FOLLOWING_DAYS), F.date_add("day_date", FOLLOWING_DAYS)))
+        nearby = log.read().where(days_in(new.select("day_date").distinct().select(around.alias("day_date"))))
 
-        touched = new.where(is_edit).select(*article_day).union(new.where(~is_edit).select("id", _window_days(-1)))
-        nearby = log.read().where(days_in(touched.select("day_date").distinct().select(_window_days(1))))
-        exposure = (
-            nearby.where(~is_edit)
-            .distinct()
-            .select("id", F.col("day_date").alias("shown_day"), _window_days(-1))
-            .groupBy(*article_day)
-            .agg(F.count("*").cast("int").alias("n_days_shown"), F.min("shown_day").alias("first_shown_day"))
+        article_day, is_edit = ["id", "day_date"], F.col("updated_at").isNotNull()
+        window = Window.partitionBy("id").orderBy(F.unix_date("day_date")).rangeBetween(0, FOLLOWING_DAYS)
+        days = nearby.groupBy(*article_day).agg(
+            F.max(F.when(~is_edit, F.col("day_date"))).alias("shown_day"),
+            F.bool_or(is_edit).alias("has_edit"),
+            F.bool_or(F.col("label") == label).alias("is_new"),
         )
-        per_day = touched.distinct().join(exposure, article_day, "left").fillna({"n_days_shown": 0})
-        self.table.upsert(join_hot_keys(nearby.where(is_edit).distinct(), per_day, article_day).drop("day_date"))
+        exposure = days.select(
+            *article_day,
+            F.count("shown_day").over(window).cast("int").alias("n_days_shown"),
+            F.min("shown_day").over(window).alias("first_shown_day"),
+            (F.col("has_edit") & F.bool_or("is_new").over(window)).alias("is_touched"),
+        ).where("is_touched")
+        edits = nearby.where(is_edit).select(*article_day, "updated_at").distinct()
+        self.table.upsert(join_hot_keys(edits, exposure, article_day).drop("day_date", "is_touched"))
