@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from copydesk.functions.criteria import CRITERIA, MAX_SCORE, completeness_score, failed_criteria, flag, route
+from copydesk.functions.criteria import CRITERIA, MAX_SCORE, completeness_score, failed_criteria, route, within
 from copydesk.functions.text import text_length
 from copydesk.operators.joins import join_hot_keys
 from copydesk.operators.ordering import group_sum, scan_in_order, sum_before
@@ -126,10 +126,13 @@ def threshold_sensitivity(
 ) -> DataFrame:
     """The pass rate that each length rule would give in each period. Of tied versions, any may pass."""
     lengths = sources.article_versions.select(
-        "id", "updated_at", F.length("title").alias("title"), text_length("content").alias("content")
+        "id", "updated_at", F.length("title").alias("title_length"), text_length("content").alias("content_length")
     )
     named = {f"rule_{number}": rule for number, rule in enumerate(rules)}
-    passes = [F.max(flag(F.col(of).between(low, high))).alias(name) for name, (of, low, high) in named.items()]
+    passes = [
+        F.max(within(F.col(f"{measure}_length"), (low, high))).alias(name)
+        for name, (measure, low, high) in named.items()
+    ]
     totals = (
         versions_at_status(lengths, statuses_to_judge(sources, span), span)
         .groupBy("period_id", "article_id")

@@ -49,7 +49,7 @@ def likely_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
     """Drop, without shuffling them, most of the rows whose keys do not occur in `others`, and never one whose do.
 
     `others` is reduced to a Bloom filter of `FILTER_WORDS` rows at most. Beyond some hundred million keys it fills
-    up and lets everything through, so an exact join must follow. Spark applies it before any columns are computed.
+    up and lets everything through, so an exact join must follow.
     """
     key_hash = F.xxhash64(*keys)
     word = F.pmod(key_hash, FILTER_WORDS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from copydesk.functions.criteria import BODY_LENGTH, VERSION_CRITERIA, article_source, version_criteria, within
 from copydesk.functions.dates import day_literal
 from copydesk.functions.text import duplicate_key, text_length
-from copydesk.operators.joins import join_hot_keys, union_all
+from copydesk.operators.joins import join_hot_keys, likely_matches, union_all
 from copydesk.operators.ordering import previous, scan_in_order
 from copydesk.periods import Span
 
@@ -87,6 +87,15 @@ def last_status_asof(versions: DataFrame, article_days: DataFrame, day: str, spa
     )
 
 
+def facts_for_status(versions: DataFrame, status: DataFrame) -> DataFrame:
+    """`version_facts` of the versions that `status` names, and of few others.
+
+    A week or a month needs a small part of a history of years. The bodies of the rest are never cleaned.
+    """
+    wanted = status.select(F.col("article_id").alias("id"), F.col(STATUS_TIME).alias("updated_at"))
+    return version_facts(likely_matches(versions, wanted, wanted.columns))
+
+
 def versions_at_status(measured: DataFrame, status: DataFrame, span: Span) -> DataFrame:
     """Pair each row of `status` with every row of `measured` versions that has its article and time, hidden or not."""
     keyed = measured.where(span.reaches()).withColumnsRenamed({"id": "article_id", "updated_at": STATUS_TIME})

@@ -5,13 +5,11 @@ from contextlib import redirect_stdout
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from copydesk.operators.categories import category_detected
 from copydesk.operators.duplicates import duplicate_groups
-from copydesk.operators.joins import likely_matches
 from copydesk.operators.scoring import article_criteria, article_scores, article_snapshot, days_to_judge
-from copydesk.operators.versions import STATUS_TIME, last_status_asof, version_facts
+from copydesk.operators.versions import facts_for_status, last_status_asof
 from copydesk.operators.visibility import LAST_DAY, visible_articles
 from copydesk.periods import Span
 from copydesk.plans.gates import OPEN_GATES, GateMinimums, require_rows
@@ -51,12 +49,11 @@ class WorkingTables:
         """The last visible days, the times of the versions live on them, and those versions."""
         sources, span = self.sources, self.span
         versions = sources.article_versions
-        facts = refresh_measurements(self.store, versions) if self.keep_measurements else version_facts(versions)
+        if self.keep_measurements:
+            versions = refresh_measurements(self.store, versions)
         last_days = self._replace("last_visible_day", days_to_judge(sources, span))
-        status = self._replace("last_status", last_status_asof(facts, last_days, LAST_DAY, span))
-        # A week or month needs few versions of a history of years. The bodies of the others are never cleaned.
-        wanted = status.select(F.col("article_id").alias("id"), F.col(STATUS_TIME).alias("updated_at"))
-        facts = likely_matches(facts, wanted, wanted.columns)
+        status = self._replace("last_status", last_status_asof(versions, last_days, LAST_DAY, span))
+        facts = versions if self.keep_measurements else facts_for_status(versions, status)
         return self._replace("article_snapshot", article_snapshot(facts, status, sources.article_types, span))
 
     def replace_criteria(self) -> DataFrame:

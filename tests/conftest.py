@@ -1,9 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from copydesk import Store, build_session
+from copydesk.queries.index import all_queries
 from tests.portals import messy_tables, worked_example_tables, write_portal
 
 
@@ -36,7 +38,7 @@ def settings(spark):
             spark.conf.set(name, value)
 
     yield change
-    for name, value in earlier.items():
+    for name, value in reversed(earlier.items()):
         if value is None:
             spark.conf.unset(name)
         else:
@@ -71,3 +73,22 @@ def example_portal(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_portal(tmp_path_factory):
     return write_portal(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="module")
+def query_results(request, spark):
+    """A future for each query `name` and `portal` that the module's selected tests are parametrized with.
+
+    Queries this small mostly wait for the planner, so a few of them run at a time.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def compute(name, folder):
+        return all_queries()[name](spark, folder).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["portal"]): pool.submit(compute, case["name"], request.getfixturevalue(case["portal"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)

@@ -71,7 +71,9 @@ def add_file(folder, name, rows):
     table_folder = Path(folder) / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(table, table_folder / f"part-{len(list(table_folder.iterdir()))}.parquet")
+    # A running stream ignores the file until it is whole and loses its leading underscore.
+    pq.write_table(table, table_folder / "_arriving")
+    (table_folder / "_arriving").rename(table_folder / f"part-{len(list(table_folder.iterdir()))}.parquet")
 
 
 def write_portal(folder, tables):

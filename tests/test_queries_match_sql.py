@@ -1,7 +1,6 @@
 """Every query that SQL can state is compared with that SQL, on realistic tables and on messy ones."""
 
 import importlib.util
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,23 +15,7 @@ def sql_of(name):
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), f"{name.upper()}_SQL", None)
 
 
-@pytest.fixture(scope="module")
-def results(request, spark):
-    """The selected cases, computed ahead on a few threads, since small queries mostly wait for the planner."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-
-    def compute(name, folder):
-        return QUERIES[name](spark, folder).toArrow()
-
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["portal"]): pool.submit(compute, case["name"], request.getfixturevalue(case["portal"]))
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("portal", ["small_portal", "messy_portal"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_matches_its_sql(request, results, name, portal):
-    assert_same(results[name, portal].result(), run_sql(request.getfixturevalue(portal), sql_of(name)))
+def test_query_matches_its_sql(request, query_results, name, portal):
+    assert_same(query_results[name, portal].result(), run_sql(request.getfixturevalue(portal), sql_of(name)))
