@@ -11,7 +11,7 @@ from copydesk.operators.joins import join_hot_keys
 from copydesk.operators.ordering import group_sum, scan_in_order, sum_before
 from copydesk.operators.reports import rate_measures, with_segments
 from copydesk.operators.scoring import SCORE, statuses_to_judge
-from copydesk.operators.versions import versions_at_status
+from copydesk.operators.versions import VERSION_KEY, versions_at_status
 from copydesk.periods import Span
 from copydesk.session import materialize
 from copydesk.sources.tables import Sources
@@ -125,16 +125,15 @@ def threshold_sensitivity(
     sources: Sources, span: Span, rules: tuple[tuple[str, int, int], ...] = LENGTH_RULES
 ) -> DataFrame:
     """The pass rate that each length rule would give in each period. Of tied versions, any may pass."""
-    lengths = sources.article_versions.select(
-        "id", "updated_at", F.length("title").alias("title_length"), text_length("content").alias("content_length")
-    )
+    lengths = F.length("title").alias("title_length"), text_length("content").alias("content_length")
+    status = statuses_to_judge(sources, span)
     named = {f"rule_{number}": rule for number, rule in enumerate(rules)}
     passes = [
         F.max(within(F.col(f"{measure}_length"), (low, high))).alias(name)
         for name, (measure, low, high) in named.items()
     ]
     totals = (
-        versions_at_status(lengths, statuses_to_judge(sources, span), span)
+        versions_at_status(sources.article_versions, status, span, lambda rows: rows.select(*VERSION_KEY, *lengths))
         .groupBy("period_id", "article_id")
         .agg(*passes)
         .groupBy("period_id")

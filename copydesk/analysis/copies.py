@@ -12,7 +12,7 @@ from copydesk.functions.criteria import ROUTES, article_source, route
 from copydesk.functions.text import duplicate_key, has_text, or_empty, plain_spelling
 from copydesk.operators.calendar import calendar_days
 from copydesk.operators.components import clusters_by_shared_key
-from copydesk.operators.duplicates import GROUP, duplicate_groups, keyed_showings
+from copydesk.operators.duplicates import GROUP, duplicate_groups, possible_duplicates_in
 from copydesk.operators.joins import union_all, with_group_figures
 from copydesk.operators.ordering import number_rows
 from copydesk.operators.scoring import authors_with_bio
@@ -32,7 +32,7 @@ def duplicate_members(sources: Sources, span: Span) -> DataFrame:
     paid = sources.article_types.where(F.col("is_premium") == 1).distinct()
     first_paid = F.min(F.when(F.col("is_premium") == 1, F.col("article_id")))
     members = with_group_figures(
-        keyed_showings(sources, span).join(paid, "article_id", "left"),
+        possible_duplicates_in(sources, span).join(paid, "article_id", "left"),
         GROUP,
         "article_id",
         F.count("*").alias("n_articles"),
@@ -54,7 +54,7 @@ def duplicate_causes(sources: Sources, span: Span) -> DataFrame:
         .otherwise("true_copy")
     )
     return (
-        keyed_showings(sources, span)
+        possible_duplicates_in(sources, span)
         .groupBy(*GROUP)
         .agg(cause.alias("cause"), F.count("*").alias("n_articles"), F.sum("n_rows").alias("n_rows"))
         .where(F.col("n_rows") > 1)
@@ -111,7 +111,7 @@ def duplicate_source_pairs(sources: Sources, span: Span) -> DataFrame:
         )
 
     return (
-        keyed_showings(sources, span)
+        possible_duplicates_in(sources, span)
         .where(F.col("dup_check").isNotNull())
         .join(first_routes, "article_id", "left")
         .groupBy(*GROUP)
@@ -128,9 +128,12 @@ def historical_duplicate_groups(sources: Sources, span: Span) -> DataFrame:
     """Duplicates by the texts that readers saw on each day, and whether the check by today's texts finds them too."""
     versions = visible_versions(sources.article_versions)
     status = last_status_asof(versions, visible_days(sources.article_visibility, span), "day_date", span)
-    keys = versions.select("id", "updated_at", duplicate_key().alias("dup_check")).dropna().distinct()
+
+    def keys_of(rows: DataFrame) -> DataFrame:
+        return rows.select("id", "updated_at", duplicate_key().alias("dup_check")).dropna()
+
     groups = (
-        versions_at_status(keys, status, span)
+        versions_at_status(versions, status, span, keys_of)
         .groupBy(*GROUP)
         .agg(F.count("*").alias("n_articles"))
         .where(F.col("n_articles") > 1)

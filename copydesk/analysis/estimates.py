@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from copydesk.functions.criteria import CRITERIA, article_source, per_criterion, route
 from copydesk.functions.dates import day_literal
 from copydesk.functions.text import duplicate_key, text_length
-from copydesk.operators.calendar import period_days
 from copydesk.operators.scoring import best_scores, days_to_judge, judge_articles
-from copydesk.operators.versions import version_facts
 from copydesk.operators.visibility import sightings
 from copydesk.periods import Span
 from copydesk.session import materialize
@@ -96,14 +94,11 @@ def _lot(seed: int, *columns: str) -> Column:
 
 def sampled_criteria_rates(sources: Sources, span: Span, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """Estimate each period's pass rates from a random fraction of the articles; only their bodies are cleaned."""
-    drawn = judge_articles(
-        sources,
-        span,
-        last_days=days_to_judge(sources, span).where(_lot(seed, "article_id") < fraction),
-        facts=version_facts(sources.article_versions.where(_lot(seed, "id") < fraction)),
-    )
+    last_days = days_to_judge(sources, span)
+    drawn_history = sources.with_tables(article_versions=sources.article_versions.where(_lot(seed, "id") < fraction))
+    drawn = judge_articles(drawn_history, span, last_days.where(_lot(seed, "article_id") < fraction))
     rates = drawn.groupBy("period_id").agg(F.count("*").alias("n"), *[F.avg(name).alias(name) for name in CRITERIA])
-    periods = days_to_judge(sources, span).select("period_id").distinct()
+    periods = last_days.select("period_id").distinct()
     return periods.join(F.broadcast(rates), "period_id", "left").select(
         "period_id", per_criterion(lambda name: {"n_sampled": F.zeroifnull("n"), "estimated_rate": F.col(name)})
     )

@@ -14,6 +14,7 @@ from copydesk.periods import Grain, Span
 from copydesk.plans.backfill import Backfill
 from copydesk.plans.delivery import MalformedDayError, VisibleDays, validate_delivery
 from copydesk.plans.gates import DEFAULT_MIN_ROWS, GateError, GateMinimums, require_rows
+from copydesk.plans.measurements import refresh_measurements
 from copydesk.plans.publishing import RATES, SCORES, Publication, TableExistsError, refresh_dashboards
 from copydesk.plans.report_run import report_unloaded_days, run_report
 from copydesk.plans.working_tables import WorkingTables, preview
@@ -68,7 +69,9 @@ def _ready(spark: SparkSession, args: Namespace) -> None:
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Judge the articles of the previous period, or of given days, and publish their rates and scores."""
     sources, store = _sources(spark, args), _store(spark, args)
-    return run_report(sources, store, _span(args), _minimums(args), keep_measurements=args.keep_measurements).dashboards
+    if args.keep_measurements:
+        sources = sources.with_tables(article_versions=refresh_measurements(store, sources.article_versions))
+    return run_report(sources, store, _span(args), _minimums(args)).dashboards
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from copydesk.functions.criteria import MAX_SCORE, completeness_score, failed_criteria, per_criterion
+from copydesk.functions.criteria import CRITERIA, MAX_SCORE, completeness_score, failed_criteria, per_criterion
 from copydesk.operators.calendar import calendar_days
 from copydesk.operators.ordering import values_at_ranks
 from copydesk.operators.scoring import best_flags, judge_articles
@@ -21,14 +21,14 @@ def monthly_engagement(engagement: DataFrame, dim_day: DataFrame, span: Span) ->
 
     Rows with a missing or negative count are unusable, and identical rows count once.
     """
-    months = calendar_days(dim_day, span).select("month_id")
-    days = calendar_days(dim_day).join(F.broadcast(months), "month_id", "left_semi")
+    months = span.whole_periods()
+    days = calendar_days(dim_day, months).select("day_date", F.col("month_id").alias("period_id"))
     # One bit per day of the month counts the distinct days without a further shuffle.
     n_days = F.bit_count(F.bit_or(F.expr("shiftleft(1L, dayofmonth(day_date))"))).cast("long")
     return (
         engagement.dropna()
-        .where(F.least(*COUNTS) >= 0)
-        .join(F.broadcast(days.select("day_date", F.col("month_id").alias("period_id"))), "day_date")
+        .where(months.holds() & (F.least(*COUNTS) >= 0))
+        .join(F.broadcast(days), "day_date")
         .distinct()
         .groupBy("article_id", "period_id")
         .agg(n_days.alias("n_days"), *[F.sum(count).alias(count) for count in COUNTS])
@@ -88,3 +88,31 @@ def paid_fix_list(features: DataFrame, length: int = 100) -> DataFrame:
         .withColumn("failed_criteria", F.array_join(failed_criteria(), ","))
         .select("period_id", "list_position", "article_id", "n_views", "score", "failed_criteria")
     )
+
+
+def repair_effects(features: DataFrame) -> DataFrame:
+    """How the views of articles moved when they came to meet a criterion, against those that went on failing it.
+
+    Each article is compared with itself a month earlier, so its subject and author drop out. That makes this a
+    check on the regression, which compares different articles and may credit a criterion for their appeal.
+    """
+    month = F.make_date(F.floor(F.col("period_id") / 100), F.col("period_id") % 100, F.lit(1))
+    before, in_time = F.col("before"), Window.partitionBy("article_id").orderBy("period_id")
+    is_met, change = F.col("is_met") == 1, F.col("change")
+    return (
+        features.withColumn("before", F.lag(F.struct(month.alias("month"), "log_views", *CRITERIA)).over(in_time))
+        .where(F.add_months(before.month, 1) == month)
+        .select(
+            (F.col("log_views") - before.log_views).alias("change"),
+            per_criterion(lambda name: {"was_met": before[name], "is_met": F.col(name)}),
+        )
+        .where(F.col("was_met") == 0)
+        .groupBy("criterion")
+        .agg(
+            F.count_if(is_met).alias("n_repaired"),
+            F.count_if(~is_met).alias("n_unrepaired"),
+            F.avg(F.when(is_met, change)).alias("change_if_repaired"),
+            F.avg(F.when(~is_met, change)).alias("change_otherwise"),
+        )
+        .withColumn("effect_on_log_views", F.col("change_if_repaired") - F.col("change_otherwise"))
+    )

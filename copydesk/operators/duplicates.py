@@ -5,21 +5,37 @@ from pyspark.sql import functions as F
 
 from copydesk.functions.text import duplicate_key
 from copydesk.operators.calendar import on_calendar_days
+from copydesk.operators.joins import with_group_figures
 from copydesk.periods import Span
 from copydesk.sources.tables import Sources
 
 GROUP = ("day_date", "dup_check")
 
 
-def keyed_showings(sources: Sources, span: Span) -> DataFrame:
-    """One row per current article and calendar day it was shown, with its text, `dup_check` and log rows `n_rows`."""
-    showings = (
-        on_calendar_days(sources.article_visibility, sources.dim_day, span)
-        .groupBy("article_id", "day_date")
+def possible_duplicates(articles: DataFrame, visibility: DataFrame) -> DataFrame:
+    """One row per article and day that may be in a duplicate group, with its text, `dup_check` and log rows `n_rows`.
+
+    An article that is logged once and has no namesake is in no group. That rules out most of the log by id, before
+    its rows are widened by their keys. Namesakes are found by hash, so a collision only lets a harmless row through.
+    """
+    keyed = articles.withColumnRenamed("id", "article_id").withColumn("dup_check", duplicate_key())
+    hashed = keyed.select("article_id", F.xxhash64("dup_check").alias("key_hash"))
+    namesakes = with_group_figures(
+        hashed, ["key_hash"], "article_id", (F.count("*") > 1).alias("has_namesake"), having="has_namesake"
+    )
+    return (
+        visibility.groupBy("article_id", "day_date")
         .agg(F.count("*").alias("n_rows"))
+        .join(namesakes, "article_id", "left")
+        .where(F.col("has_namesake") | (F.col("n_rows") > 1))
+        .select("article_id", "day_date", "n_rows")
+        .join(keyed, "article_id")
     )
-    articles = sources.articles.withColumnRenamed("id", "article_id").withColumn("dup_check", duplicate_key())
-    return showings.join(articles, "article_id")
+
+
+def possible_duplicates_in(sources: Sources, span: Span) -> DataFrame:
+    """`possible_duplicates` on the calendar days of a span."""
+    return possible_duplicates(sources.articles, on_calendar_days(sources.article_visibility, sources.dim_day, span))
 
 
 def duplicate_groups(sources: Sources, span: Span) -> DataFrame:
@@ -28,5 +44,5 @@ def duplicate_groups(sources: Sources, span: Span) -> DataFrame:
     Log rows are counted, not articles: an article logged twice on a day is its own duplicate. Articles without any
     text share the null key.
     """
-    groups = keyed_showings(sources, span).groupBy(*GROUP).agg(F.sum("n_rows").alias("article_count"))
+    groups = possible_duplicates_in(sources, span).groupBy(*GROUP).agg(F.sum("n_rows").alias("article_count"))
     return groups.where(F.col("article_count") > 1)

@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# 2^21 words of 64 bits: 16 MiB of filter.
+# Both are powers of two. The filter's words have 64 bits, which makes 16 MiB.
 FILTER_WORDS = 1 << 21
-SALTS = 256
+SALTS = 1 << 8
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -40,7 +40,7 @@ def with_group_figures(
     that the group has, so a small group is not multiplied and a large one is spread over all of them. Rows with a
     null key, and groups whose figures fail `having`, are left out.
     """
-    salted = rows.dropna(subset=list(keys)).withColumn("salt", F.pmod(F.xxhash64(member), SALTS))
+    salted = rows.dropna(subset=list(keys)).withColumn("salt", F.xxhash64(member).bitwiseAND(SALTS - 1))
     groups = salted.groupBy(*keys).agg(*figures, F.collect_set("salt").alias("salt")).where(having)
     return salted.join(groups.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
 
@@ -52,7 +52,7 @@ def likely_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
     up and lets everything through, so an exact join must follow.
     """
     key_hash = F.xxhash64(*keys)
-    word = F.pmod(key_hash, FILTER_WORDS)
+    word = key_hash.bitwiseAND(FILTER_WORDS - 1)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(key_hash, 58).cast("int"))
     bloom = others.groupBy(word.alias("bloom_word")).agg(F.bit_or(bit).alias("bloom_bits"))
     is_set = (word == F.col("bloom_word")) & (bit.bitwiseAND(F.col("bloom_bits")) != 0)

@@ -1,7 +1,5 @@
 """Pass rates and score summaries per period, for paid, unpaid and all inventory."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,13 +60,3 @@ def rates_and_scores(criteria: DataFrame, bounds: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"), *[F.sum(name).alias(name) for name in CRITERIA]
     )
     return _report(scores, rate_measures(F.sum("n_rows")) + score_measures(), bounds)
-
-
-def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that is greatest by `order`, null being least.
-
-    The remaining columns break ties, so the pick is repeatable. Each task passes on one row per key.
-    """
-    ranking = [*order, *[name for name in rows.columns if name not in (*keys, *order)]]
-    newest = rows.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias("newest"))
-    return newest.select(*keys, "newest.*").select(*rows.columns)

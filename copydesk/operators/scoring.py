@@ -8,7 +8,7 @@ from copydesk.operators.calendar import period_days
 from copydesk.operators.categories import category_detected
 from copydesk.operators.duplicates import duplicate_groups
 from copydesk.operators.joins import join_hot_keys
-from copydesk.operators.versions import STATUS_TIME, last_status_asof, version_facts, versions_at_status
+from copydesk.operators.versions import last_status_asof, version_facts, versions_at_status
 from copydesk.operators.visibility import LAST_DAY, last_visible_day
 from copydesk.periods import Span
 from copydesk.sources.tables import Sources
@@ -18,17 +18,16 @@ SCORE = "article_completeness_score"
 _VERSION_COLUMNS = ("date_last_status", LAST_DAY, "period_id", "author_id", "dup_check", "article_source")
 
 
-def article_snapshot(facts: DataFrame, status: DataFrame, article_types: DataFrame, span: Span) -> DataFrame:
+def _judged_facts(versions: DataFrame) -> DataFrame:
+    return version_facts(versions).drop("loaded_at", "visibility_aspects")
+
+
+def article_snapshot(versions: DataFrame, status: DataFrame, article_types: DataFrame, span: Span) -> DataFrame:
     """The version behind each row of `status`, with its five criteria and the article's paid label.
 
     Tied versions that differ, and conflicting labels, each give a row. An article without a label drops out.
     """
-    chosen = (
-        versions_at_status(facts, status, span)
-        .withColumnRenamed(STATUS_TIME, "date_last_status")
-        .select("article_id", *_VERSION_COLUMNS, *VERSION_CRITERIA)
-        .distinct()
-    )
+    chosen = versions_at_status(versions, status, span, _judged_facts)
     labelled = chosen.join(article_types.distinct(), "article_id")
     return labelled.select("article_id", "is_premium", *_VERSION_COLUMNS, *VERSION_CRITERIA)
 
@@ -90,17 +89,14 @@ def statuses_to_judge(sources: Sources, span: Span) -> DataFrame:
     return last_status_asof(sources.article_versions, days_to_judge(sources, span), LAST_DAY, span)
 
 
-def judge_articles(
-    sources: Sources, span: Span, last_days: DataFrame | None = None, facts: DataFrame | None = None
-) -> DataFrame:
+def judge_articles(sources: Sources, span: Span, last_days: DataFrame | None = None) -> DataFrame:
     """All steps from the source tables to `article_criteria`, as one lazy plan.
 
     `last_days` narrows the work to a part of `days_to_judge`; duplicates are still sought among all articles.
-    `facts` supplies `version_facts` that are at hand, so that no body has to be read.
     """
     last_days = days_to_judge(sources, span) if last_days is None else last_days
-    facts = version_facts(sources.article_versions) if facts is None else facts
-    snapshot = article_snapshot(facts, last_status_asof(facts, last_days, LAST_DAY, span), sources.article_types, span)
+    status = last_status_asof(sources.article_versions, last_days, LAST_DAY, span)
+    snapshot = article_snapshot(sources.article_versions, status, sources.article_types, span)
     # The snapshot holds visible articles only, so the categories need no pass over the log of their own.
     categories = category_detected(sources.articles, sources.title_entities, sources.tag_entities)
     return article_criteria(snapshot, sources.authors, categories, duplicate_groups(sources, span))

@@ -4,6 +4,8 @@ Bodies make up nearly all bytes of the history. They are measured in the task th
 measurements go on to a shuffle.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from copydesk.operators.joins import join_hot_keys, likely_matches, union_all
 from copydesk.operators.ordering import previous, scan_in_order
 from copydesk.periods import Span
 
+VERSION_KEY = ("id", "updated_at")
 STATUS_TIME = "date_last_article_status"
 
 
@@ -35,7 +38,12 @@ def _labels() -> dict[str, Column]:
 
 
 def version_facts(versions: DataFrame) -> DataFrame:
-    """All that scoring needs to know of each edit, without its body."""
+    """All that scoring needs to know of each edit, without its body.
+
+    Edits that are already in this form pass unchanged, so stored facts can stand in for the change history.
+    """
+    if "content" not in versions.columns:
+        return versions
     facts = {**_labels(), **version_criteria()}
     kept = ["id", "updated_at", "loaded_at", "visibility_aspects", "author_id"]
     return versions.select(*kept, *[fact.alias(name) for name, fact in facts.items()])
@@ -81,22 +89,21 @@ def last_status_asof(versions: DataFrame, article_days: DataFrame, day: str, spa
     up_to_day = Window.partitionBy("article_id").orderBy(day)
     return (
         union_all([article_days, last_edits])
+        .where(F.col("article_id").isNotNull())
         .withColumn(STATUS_TIME, F.max("edited_at").over(up_to_day))
         .where(F.col("edited_at").isNull() & F.col(STATUS_TIME).isNotNull())
         .drop("edited_at")
     )
 
 
-def facts_for_status(versions: DataFrame, status: DataFrame) -> DataFrame:
-    """`version_facts` of the versions that `status` names, and of few others.
+def versions_at_status(
+    versions: DataFrame, status: DataFrame, span: Span, measure: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Pair each row of `status` with each distinct row that `measure` makes of the versions at its article and time.
 
-    A week or a month needs a small part of a history of years. The bodies of the rest are never cleaned.
+    A span needs a small part of a history of years. Most of the rest is dropped where it is read, unmeasured.
     """
-    wanted = status.select(F.col("article_id").alias("id"), F.col(STATUS_TIME).alias("updated_at"))
-    return version_facts(likely_matches(versions, wanted, wanted.columns))
-
-
-def versions_at_status(measured: DataFrame, status: DataFrame, span: Span) -> DataFrame:
-    """Pair each row of `status` with every row of `measured` versions that has its article and time, hidden or not."""
-    keyed = measured.where(span.reaches()).withColumnsRenamed({"id": "article_id", "updated_at": STATUS_TIME})
-    return join_hot_keys(keyed, status, ["article_id", STATUS_TIME])
+    wanted = status.withColumnsRenamed({"article_id": "id", STATUS_TIME: "updated_at"})
+    candidates = likely_matches(versions.where(span.reaches()), wanted, VERSION_KEY)
+    paired = join_hot_keys(measure(candidates).distinct(), wanted, VERSION_KEY)
+    return paired.withColumnsRenamed({"id": "article_id", "updated_at": "date_last_status"})

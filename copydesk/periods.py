@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from enum import StrEnum
@@ -33,6 +34,12 @@ class Grain(StrEnum):
             return day.replace(day=1)
         return day - timedelta(days=day.weekday()) if self is Grain.WEEK else day
 
+    def last_day(self, day: date) -> date:
+        """The last day of the period that holds `day`."""
+        if self is Grain.MONTH:
+            return day.replace(day=monthrange(day.year, day.month)[1])
+        return day + timedelta(days=6 - day.weekday()) if self is Grain.WEEK else day
+
 
 @dataclass(frozen=True)
 class Span:
@@ -54,6 +61,10 @@ class Span:
         end = grain.first_day(as_of or datetime.now(NEWSROOM_ZONE).date()) - ONE_DAY
         return cls(grain, grain.first_day(end), end)
 
+    def whole_periods(self) -> Span:
+        """The span widened so that it cuts no period."""
+        return Span(self.grain, self.grain.first_day(self.start), self.grain.last_day(self.end))
+
     @property
     def n_days(self) -> int:
         return (self.end - self.start).days + 1

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from copydesk.operators.reports import newest_per_key
+from copydesk.operators.joins import likely_matches
+from copydesk.operators.ordering import newest_per_key
 from copydesk.operators.versions import dated_versions
 from copydesk.sources.store import KeyedTable, Store
 
@@ -22,7 +23,7 @@ def current_articles(store: Store) -> KeyedTable:
 def upsert_edits(store: Store, edits: DataFrame) -> None:
     """Insert unknown articles and replace stored rows by newer edits. Undated edits are ignored."""
     table = current_articles(store)
-    stored = table.read()
+    stored = likely_matches(table.read(), edits, ["id"])
     newest = newest_per_key(dated_versions(edits).select(*stored.columns), ["id"], RECENCY)
     recency = F.struct(*RECENCY)
     compared = newest.join(stored.select("id", recency.alias("stored")), "id", "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from copydesk.functions.text import duplicate_key
 from copydesk.operators.calendar import in_periods_of
-from copydesk.operators.joins import join_hot_keys, union_all
+from copydesk.operators.joins import join_hot_keys, likely_matches, union_all
 from copydesk.operators.scoring import SCORE, article_scores, days_to_judge, judge_articles
 from copydesk.operators.versions import version_facts
 from copydesk.operators.visibility import sightings
@@ -43,42 +43,42 @@ class IncrementalScores:
 
         Rows are taken in once per `label`, so an increment may be applied again, whether or not it was finished.
         """
-        return self.apply_facts(label, version_facts(versions), visibility)
-
-    def apply_facts(self, label: str, facts: DataFrame, visibility: DataFrame) -> Span | None:
-        """`apply`, for edits that are already reduced to their `version_facts`."""
         new_facts, new_sightings = concurrently(
             self.sources.spark,
-            lambda: self._facts.append_once(facts.where(self.span.reaches()), label),
+            lambda: self._facts.append_once(version_facts(versions.where(self.span.reaches())), label),
             lambda: self._sightings.append_once(sightings(visibility, self.span), label),
         )
-        known = self.sources.with_tables(article_visibility=self._sightings.read())
-        all_facts = self._facts.read()
+        known = self.sources.with_tables(article_versions=self._facts.read(), article_visibility=self._sightings.read())
         if not self._scores.exists():
-            self._scores.replace(article_scores(judge_articles(known, self.span, facts=all_facts)))
+            self._scores.replace(article_scores(judge_articles(known, self.span)))
             return self.span
 
         span = self._reopened_span(new_facts, new_sightings)
         if span:
-            affected = materialize(self._affected_articles(all_facts, new_facts, new_sightings))
-            last_days = days_to_judge(known, span).join(affected, "article_id")
-            fresh = article_scores(judge_articles(known, span, last_days, all_facts))
-            self._scores.exchange(in_periods_of(self.read(), known, span).join(affected, "article_id"), fresh)
+            self._rescore(known, span, materialize(_affected_articles(known, new_facts, new_sightings)))
         return span
 
+    def _rescore(self, known: Sources, span: Span, affected: DataFrame) -> None:
+        history = likely_matches(known.article_versions, affected, ["id"])
+        articles = affected.withColumnRenamed("id", "article_id")
+        last_days = days_to_judge(known, span).join(articles, "article_id")
+        fresh = article_scores(judge_articles(known.with_tables(article_versions=history), span, last_days))
+        self._scores.exchange(in_periods_of(self.read(), known, span).join(articles, "article_id"), fresh)
+
     def _reopened_span(self, new_facts: DataFrame, new_sightings: DataFrame) -> Span | None:
         """No row bears on a period that ended before its own date, so earlier periods stay closed."""
         dates = new_sightings.select("day_date").union(new_facts.select(F.to_date("updated_at")))
         (earliest,) = dates.agg(F.min("day_date")).first()
         return earliest and replace(self.span, start=max(self.span.start, self.span.grain.first_day(earliest)))
 
-    def _affected_articles(self, all_facts: DataFrame, new_facts: DataFrame, new_sightings: DataFrame) -> DataFrame:
-        """The articles with new rows, and those that a newly shown article may have turned into duplicates."""
-        shown = new_sightings.select(F.col("article_id").alias("id")).distinct()
-        shown_keys = self.sources.articles.join(shown, "id").select(duplicate_key().alias("dup_check")).distinct()
-        namesakes = join_hot_keys(all_facts.select("id", "dup_check").distinct(), shown_keys, ["dup_check"])
-        ids = union_all(rows.select("id") for rows in (new_facts, shown, namesakes))
-        return ids.distinct().withColumnRenamed("id", "article_id")
+
+def _affected_articles(known: Sources, new_facts: DataFrame, new_sightings: DataFrame) -> DataFrame:
+    """The articles with new rows, and those that a newly shown article may have turned into duplicates."""
+    shown = new_sightings.select(F.col("article_id").alias("id")).distinct()
+    shown_keys = known.articles.join(shown, "id").select(duplicate_key().alias("dup_check")).distinct()
+    past_keys = likely_matches(known.article_versions, shown_keys, ["dup_check"]).select("id", "dup_check").distinct()
+    namesakes = join_hot_keys(past_keys, shown_keys, ["dup_check"])
+    return union_all(rows.select("id") for rows in (new_facts, shown, namesakes)).distinct()
 
 
 def score_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from copydesk.operators.categories import category_detected
 from copydesk.operators.duplicates import duplicate_groups
 from copydesk.operators.scoring import article_criteria, article_scores, article_snapshot, days_to_judge
-from copydesk.operators.versions import facts_for_status, last_status_asof
+from copydesk.operators.versions import last_status_asof
 from copydesk.operators.visibility import LAST_DAY, visible_articles
 from copydesk.periods import Span
 from copydesk.plans.gates import OPEN_GATES, GateMinimums, require_rows
-from copydesk.plans.measurements import refresh_measurements
 from copydesk.session import concurrently
 from copydesk.sources.store import Store
 from copydesk.sources.tables import Sources
@@ -33,8 +32,6 @@ class WorkingTables:
     store: Store
     span: Span
     minimums: GateMinimums = OPEN_GATES
-    keep_measurements: bool = False
-    """Whether to keep what is measured of each edit in the store, so that later runs read only newer bodies."""
 
     def replace_categories(self) -> DataFrame:
         sources = self.sources
@@ -47,14 +44,10 @@ class WorkingTables:
 
     def replace_snapshot(self) -> DataFrame:
         """The last visible days, the times of the versions live on them, and those versions."""
-        sources, span = self.sources, self.span
-        versions = sources.article_versions
-        if self.keep_measurements:
-            versions = refresh_measurements(self.store, versions)
-        last_days = self._replace("last_visible_day", days_to_judge(sources, span))
+        versions, types, span = self.sources.article_versions, self.sources.article_types, self.span
+        last_days = self._replace("last_visible_day", days_to_judge(self.sources, span))
         status = self._replace("last_status", last_status_asof(versions, last_days, LAST_DAY, span))
-        facts = versions if self.keep_measurements else facts_for_status(versions, status)
-        return self._replace("article_snapshot", article_snapshot(facts, status, sources.article_types, span))
+        return self._replace("article_snapshot", article_snapshot(versions, status, types, span))
 
     def replace_criteria(self) -> DataFrame:
         """The criteria and the five tables they are made from. The three branches do not wait for each other."""

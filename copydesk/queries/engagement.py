@@ -36,6 +36,11 @@ def paid_fix_list(spark: SparkSession, source_dir: str, span: Span = MONTHS) ->
     return features.paid_fix_list(_features(spark, source_dir, span))
 
 
+def repair_effects(spark: SparkSession, source_dir: str, span: Span = MONTHS) -> DataFrame:
+    """What repairs did for the views of the very articles that were repaired, criterion by criterion."""
+    return features.repair_effects(_features(spark, source_dir, span))
+
+
 def criteria_correlations(spark: SparkSession, source_dir: str, span: Span = MONTHS) -> DataFrame:
     """How strongly the criteria go together, and with views."""
     return regression.criteria_correlations(_features(spark, source_dir, span))

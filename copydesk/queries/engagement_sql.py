@@ -39,6 +39,19 @@ SELECT period_id, (rank() OVER (PARTITION BY period_id ORDER BY n_views DESC, ar
 FROM features WHERE is_paid = 1 AND failed_criteria <> '' QUALIFY list_position <= 100
 """
 
+REPAIR_EFFECTS_SQL = f"""{_FEATURES},
+months AS (
+    SELECT *, period_id // 100 * 12 + period_id % 100 AS month_no
+    FROM features UNPIVOT (is_met FOR criterion IN ({each("{0}")}))
+)
+SELECT criterion, count(*) FILTER (b.is_met = 1) AS n_repaired, count(*) FILTER (b.is_met = 0) AS n_unrepaired,
+    avg(b.log_views - a.log_views) FILTER (b.is_met = 1) AS change_if_repaired,
+    avg(b.log_views - a.log_views) FILTER (b.is_met = 0) AS change_otherwise,
+    change_if_repaired - change_otherwise AS effect_on_log_views
+FROM months a JOIN months b USING (article_id, criterion)
+WHERE b.month_no = a.month_no + 1 AND a.is_met = 0 GROUP BY criterion
+"""
+
 CRITERIA_CORRELATIONS_SQL = f"""{_FEATURES},
 cells AS (
     FROM (SELECT article_id, period_id, log_views, {each("{0}::DOUBLE AS {0}")} FROM features)

@@ -46,18 +46,31 @@ def _publications(store: Store, grain: Grain) -> tuple[Publication, Publication]
     return Publication(store, RATES, grain), Publication(store, SCORES, grain)
 
 
+def _run_at_each(
+    spark: SparkSession, source_dir: str, as_of: date, stamps: Sequence[datetime]
+) -> tuple[Publication, Publication]:
+    sources, store, span = Sources.from_folder(spark, source_dir), Store(spark), Span.previous(Grain.MONTH, as_of)
+    for stamp in stamps:
+        run_report(sources.as_loaded_by(stamp), store, span, OPEN_GATES, stamp)
+    return _publications(store, span.grain)
+
+
 def late_data_rerun(
     spark: SparkSession, source_dir: str, as_of: date = MONTHLY_RUN_DAY, stamps: Sequence[datetime] = RERUN_STAMPS
 ) -> DataFrame:
     """Run a month once per stamp, on the rows loaded by then, and return both histories side by side."""
-    sources, store, span = Sources.from_folder(spark, source_dir), Store(spark), Span.previous(Grain.MONTH, as_of)
-    for stamp in stamps:
-        run_report(sources.as_loaded_by(stamp), store, span, OPEN_GATES, stamp)
-    rates, scores = _publications(store, span.grain)
+    rates, scores = _run_at_each(spark, source_dir, as_of, stamps)
     is_latest = F.col(STAMP) == F.max(STAMP).over(Window.partitionBy(*REPORT_KEY))
     return rates.history().join(scores.history(), [STAMP, *REPORT_HEAD]).withColumn("is_latest", is_latest)
 
 
+def restated_figures(
+    spark: SparkSession, source_dir: str, as_of: date = MONTHLY_RUN_DAY, stamps: Sequence[datetime] = RERUN_STAMPS
+) -> DataFrame:
+    """Run a month once per stamp, and list the published figures that late rows changed, with old and new value."""
+    return union_all(publication.restatements() for publication in _run_at_each(spark, source_dir, as_of, stamps))
+
+
 def latest_dashboards(
     spark: SparkSession, source_dir: str, runs: Sequence[tuple[datetime, Span]] = OVERLAPPING_RUNS
 ) -> DataFrame:

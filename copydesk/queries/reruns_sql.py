@@ -1,7 +1,7 @@
 """What the store must hold after each kind of rerun, in DuckDB's SQL."""
 
 from copydesk.queries.reports_sql import DASHBOARDS, JANUARY
-from copydesk.queries.scoring_sql import steps
+from copydesk.queries.scoring_sql import each, steps
 
 
 def _run(day: str, grain: str, start: str, end: str) -> str:
@@ -16,6 +16,17 @@ LATE_DATA_RERUN_SQL = f"""
 SELECT *, {_IS_LATEST} AS is_latest FROM ({_run("2025-02-01", *JANUARY)} UNION ALL {_run("2025-04-01", *JANUARY)})
 """
 
+RESTATED_FIGURES_SQL = f"""
+WITH figures AS (
+    FROM (SELECT * REPLACE (nr_articles_total::DOUBLE AS nr_articles_total) FROM ({LATE_DATA_RERUN_SQL}))
+    UNPIVOT (amount FOR figure IN (nr_articles_total, {each("perc_{0}")}, mean_score, median_score))
+)
+SELECT inv_category, period_id, later.etl_computed_at_datetime, figure, later.amount AS new_value,
+    earlier.amount AS old_value
+FROM figures later JOIN figures earlier USING (inv_category, period_id, figure)
+WHERE later.is_latest AND new_value <> old_value
+"""
+
 LATEST_DASHBOARDS_SQL = f"""
 WITH histories AS (
     {_run("2025-01-06", "week", "2024-11-01", "2025-01-05")}

@@ -71,8 +71,8 @@ def last_status_asof(spark: SparkSession, source_dir: str, span: Span = MONTHS)
 def article_snapshot(spark: SparkSession, source_dir: str, span: Span = MONTHS) -> DataFrame:
     """Each article as it stood on its last visible day of each period, with its paid label and version criteria."""
     sources = Sources.from_folder(spark, source_dir)
-    facts = versions.version_facts(sources.article_versions)
-    return scoring.article_snapshot(facts, scoring.statuses_to_judge(sources, span), sources.article_types, span)
+    status = scoring.statuses_to_judge(sources, span)
+    return scoring.article_snapshot(sources.article_versions, status, sources.article_types, span)
 
 
 def article_criteria(

@@ -35,7 +35,9 @@ def each(template: str, names: Iterable[str] = FLAGS, separator: str = ", ") ->
 POINTS = f"({each('{0}', separator=' + ')})"
 FAILED_NAMES = "concat_ws(',', " + each("CASE {0} WHEN 0 THEN '{0}' END", sorted(FLAGS)) + ")"
 
-SHOWN = f"shown AS (SELECT DISTINCT article_id, day_date FROM article_visibility WHERE article_id NOTNULL AND {IN_RANGE})"
+SHOWN = f"""shown AS (
+    SELECT DISTINCT article_id, day_date FROM article_visibility WHERE article_id NOTNULL AND {IN_RANGE}
+)"""
 DATES = f"""dates AS (
     SELECT d::DATE AS day_date FROM generate_series(DATE '{FIRST_DAY}', DATE '{LAST_DAY}', INTERVAL 1 DAY) days(d)
 )"""
@@ -136,7 +138,8 @@ SELECT day_desc, strftime(day_desc, '%G%V')::BIGINT AS week_id, strftime(day_des
 FROM days
 """
 VERSION_FLAGS_SQL = f"""
-WITH {MEASURED} SELECT id, updated_at, text_length, {each("{0}", VERSION_FLAGS)}, article_source, dup_check FROM measured
+WITH {MEASURED}
+SELECT id, updated_at, text_length, {each("{0}", VERSION_FLAGS)}, article_source, dup_check FROM measured
 """
 VISIBLE_ARTICLES_SQL = f"{steps()} SELECT id FROM categories"
 CATEGORY_DETECTED_SQL = f"{steps()} FROM categories"

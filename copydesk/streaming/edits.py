@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from copydesk.analysis.edits import criteria_regressions
 from copydesk.functions.criteria import VERSION_CRITERIA, flag
 from copydesk.operators.calendar import days_in
-from copydesk.operators.joins import join_hot_keys, union_all
-from copydesk.operators.reports import newest_per_key
+from copydesk.operators.joins import join_hot_keys, likely_matches, union_all
+from copydesk.operators.ordering import newest_per_key
 from copydesk.operators.versions import merge_tied_states, version_facts, visible_versions
+from copydesk.sources.store import Table
 from copydesk.streaming.runner import UpsertJob
 
 FOLLOWING_DAYS = 2
@@ -49,13 +50,17 @@ class CriteriaRegressions(UpsertJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         """Judge each touched article anew from its earliest new edit on, starting at the state just before that."""
         log = self.store.table(f"{self.name}_edits")
-        touched = log.append_once(batch, label).groupBy("id").agg(F.min("updated_at").alias("since"))
+        new = log.append_once(batch, label)
+        touched = new.groupBy("id").agg(F.min("updated_at").alias("since"))
         is_open = F.col("updated_at") >= F.col("since")
 
-        edits = join_hot_keys(log.read(), touched, ["id"])
+        def of_touched(table: Table) -> DataFrame:
+            return join_hot_keys(likely_matches(table.read(), new, ["id"]), touched, ["id"])
+
+        edits = of_touched(log)
         start = newest_per_key(merge_tied_states(edits.where(~is_open)), ["id"], ["updated_at"])
         fresh = criteria_regressions(start.unionByName(merge_tied_states(edits.where(is_open))))
-        self.table.exchange(join_hot_keys(self.table.read(), touched, ["id"]).where(is_open), fresh)
+        self.table.exchange(of_touched(self.table).where(is_open), fresh)
 
 
 class EditExposure(UpsertJob):

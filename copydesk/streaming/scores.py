@@ -39,7 +39,7 @@ class LiveScores(UpsertJob):
         facts, shown = (batch.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in ("edit", "sighting"))
         sources = self.arrivals.static()
         scores = IncrementalScores(sources, self.store, self.span, name="live")
-        reopened = scores.apply_facts(label, facts, shown)
+        reopened = scores.apply(label, facts, shown)
         if reopened:
             bounds = period_bounds(sources, reopened.grain)
             fresh = score_summary(in_periods_of(scores.read(), sources, reopened), bounds)

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from copydesk.functions.dates import report_time
-from copydesk.functions.text import duplicate_key
 from copydesk.operators.calendar import calendar_days, days_in, on_calendar_days, period_days
-from copydesk.operators.duplicates import GROUP
+from copydesk.operators.duplicates import GROUP, possible_duplicates
 from copydesk.operators.visibility import LAST_DAY, last_visible_day
 from copydesk.periods import Grain
 from copydesk.plans.delivery import VisibleDays
@@ -93,13 +92,9 @@ class DuplicateAlerts(UpsertJob):
         log = self.store.table(f"{self.name}_sightings")
         # Sorted files let later batches skip the other days by Parquet's statistics.
         is_touched = days_in(log.append_once(batch.sortWithinPartitions("day_date"), label))
-        articles = self.arrivals.static().articles
-        keys = articles.select(F.col("id").alias("article_id"), duplicate_key().alias("dup_check")).dropna()
         groups = (
-            log.read()
-            .where(is_touched)
-            .distinct()
-            .join(keys, "article_id")
+            possible_duplicates(self.arrivals.static().articles, log.read().where(is_touched))
+            .where(F.col("dup_check").isNotNull())
             .groupBy(*GROUP)
             .agg(F.count("*").alias("n_articles"), F.min("article_id").alias("first_article_id"))
             .where(F.col("n_articles") > 1)

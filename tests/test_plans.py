@@ -5,8 +5,7 @@ import re
 import pytest
 
 from copydesk import Sources
-from copydesk.operators.scoring import judge_articles, statuses_to_judge
-from copydesk.operators.versions import facts_for_status
+from copydesk.operators.scoring import judge_articles
 from copydesk.queries.defaults import MONTHS
 from copydesk.queries.index import all_queries
 
@@ -68,15 +67,14 @@ def test_the_span_reaches_the_scans(spark, small_portal, steps_of):
     assert of_history and all("LessThan(updated_at,2025-03-01T00:00)" in scan for scan in of_history)
 
 
-def test_judging_broadcasts_nothing_but_the_calendar(spark, small_portal, steps_of):
+def test_judging_broadcasts_only_the_calendar_and_the_bloom_filter(spark, small_portal, steps_of):
     steps = steps_of(judge_articles(Sources.from_folder(spark, small_portal), MONTHS))
     columns = {name for step in named(steps, "BroadcastExchange") for name in re.findall(r"(\w+)#", step)}
-    assert columns == {"day_date", "period_id", "month_id"}
+    assert columns == {"day_date", "period_id", "month_id", "bloom_word", "bloom_bits"}
 
 
 def test_a_body_is_cleaned_once_and_only_after_the_bloom_filter(spark, small_portal, steps_of):
-    sources = Sources.from_folder(spark, small_portal)
-    plan = "\n".join(steps_of(facts_for_status(sources.article_versions, statuses_to_judge(sources, MONTHS))))
+    plan = "\n".join(steps_of(judge_articles(Sources.from_folder(spark, small_portal), MONTHS)))
     assert plan.count("split(") == 1
     assert plan.rindex("bloom_bits") < plan.index("split(")
 
