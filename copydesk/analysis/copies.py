@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from copydesk.functions.criteria import ROUTES, article_source, route
-from copydesk.functions.text import duplicate_key, has_text, or_empty, plain_spelling
+from copydesk.functions.text import duplicate_key, has_text, is_blank, or_empty, plain_spelling
 from copydesk.operators.calendar import calendar_days
 from copydesk.operators.components import clusters_by_shared_key
 from copydesk.operators.duplicates import GROUP, duplicate_groups, possible_duplicates_in
@@ -66,13 +66,13 @@ def duplicate_causes(sources: Sources, span: Span) -> DataFrame:
 def duplicate_spelling_variants(articles: DataFrame, visibility: DataFrame, span: Span) -> DataFrame:
     """Bylines and titles that were shown on one day in several spellings, differing only in case or spacing."""
     plain = ["norm_author", "norm_title"]
-    spelled = articles.select(
+    spelled = articles.where(~is_blank("title")).select(
         F.col("id").alias("article_id"),
         plain_spelling("author_name").alias("norm_author"),
         plain_spelling("title").alias("norm_title"),
         or_empty("author_name").alias("author_name"),
         "title",
-    ).where(F.col("norm_title") != "")
+    )
     # Few texts have a second spelling at all. Only those are multiplied by the days on which they were shown.
     spelling = F.struct("author_name", "title")
     varies = (F.min(spelling) != F.max(spelling)).alias("varies")

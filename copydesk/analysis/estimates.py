@@ -67,20 +67,25 @@ def frequent_duplicate_keys(articles: DataFrame, visibility: DataFrame, one_in:
     """The keys that hold at least one in `one_in` rows of the log.
 
     Rows are first counted in a fixed number of hash buckets. A frequent key makes its bucket at least as heavy,
-    and no more than `one_in` buckets can be that heavy. Only the keys in those are counted one by one.
+    and no more than `one_in` buckets can be that heavy. Only the keys in those are ever shuffled and counted.
     """
     logged = visibility.groupBy(F.col("article_id").alias("id")).agg(F.count("*").alias("n_rows"))
-    keyed = articles.select("id", duplicate_key().alias("dup_check")).dropna()
-    rows = logged.join(keyed.withColumn("bucket", F.pmod(F.xxhash64("dup_check"), KEY_BUCKETS)), "id")
+    keyed = (
+        articles.select("id", duplicate_key().alias("dup_check"))
+        .dropna()
+        .withColumn("bucket", F.pmod(F.xxhash64("dup_check"), KEY_BUCKETS))
+    )
     is_frequent = F.col("approx_rows") * one_in >= F.col("total_rows")
     heavy_buckets = (
-        rows.groupBy("bucket")
+        keyed.join(logged, "id")
+        .groupBy("bucket")
         .agg(F.sum("n_rows").alias("approx_rows"))
         .withColumn("total_rows", F.sum("approx_rows").over(Window.partitionBy()))
         .where(is_frequent)
     )
     return (
-        rows.join(F.broadcast(heavy_buckets), "bucket")
+        keyed.join(F.broadcast(heavy_buckets), "bucket")
+        .join(logged, "id")
         .groupBy("dup_check")
         .agg(F.sum("n_rows").alias("approx_rows"), F.max("total_rows").alias("total_rows"))
         .where(is_frequent)

@@ -45,7 +45,9 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 def _sources(spark: SparkSession, args: Namespace) -> Sources:
-    return Sources.from_folder(spark, args.sources) if args.sources else Sources.from_catalog(spark, dict(args.table))
+    given = Sources.from_folder(spark, args.sources) if args.sources else Sources.from_catalog(spark, dict(args.table))
+    stored = {name: _store(spark, args).table(name).read() for name in getattr(args, "from_store", [])}
+    return given.with_tables(**stored)
 
 
 def _store(spark: SparkSession, args: Namespace) -> Store:
@@ -146,6 +148,9 @@ def _shared_options() -> dict[str, ArgumentParser]:
     )
     options["store"].add_argument("--store", required=True, metavar="FOLDER", help="where the job's tables are kept")
     options["store"].add_argument("--database", help="catalog database for the histories and dashboards")
+    options["store"].add_argument(
+        "--from-store", nargs="+", default=[], metavar="NAME", help="sources imported into, or generated in, the store"
+    )
     options["grain"].add_argument("--grain", type=Grain, choices=list(Grain), default=Grain.MONTH)
 
     when = options["dates"].add_mutually_exclusive_group()

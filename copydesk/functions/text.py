@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
+WHITE_SPACE = " \t\r\n"
+
 
 def strip_tags(html: Column | str) -> Column:
     """Delete every span from `<` to the next `>`. An unclosed `<` stays, with all that follows it."""
@@ -42,6 +44,11 @@ def has_text(text: Column | str) -> Column:
     return F.trim(text) != ""
 
 
+def is_blank(text: Column | str) -> Column:
+    """Whether there is nothing but white space; null for null."""
+    return F.btrim(text, F.lit(WHITE_SPACE)) == ""
+
+
 def duplicate_key(author_name: Column | str = "author_name", title: Column | str = "title") -> Column:
     """The byline followed directly by the title, as written. A missing part is empty; an empty key is null."""
     return F.nullif(F.concat_ws("", author_name, title), F.lit(""))
@@ -49,7 +56,7 @@ def duplicate_key(author_name: Column | str = "author_name", title: Column | str
 
 def plain_spelling(text: Column | str) -> Column:
     """Lower case with white space evened out; null becomes empty. Accents and Unicode form are left alone."""
-    return F.trim(F.regexp_replace(F.lower(or_empty(text)), r"[ \t\r\n]+", " "))
+    return F.trim(F.regexp_replace(F.lower(or_empty(text)), f"[{WHITE_SPACE}]+", " "))
 
 
 def ascii_upper(text: Column | str) -> Column:

@@ -1,8 +1,8 @@
 """Connected components, by the alternating star algorithm.
 
-See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges never grows, and
-the number of passes grows with the logarithm of the longest chain. An edge always leads from a `node` to a
-smaller `parent`.
+See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges never grows, and in
+practice the number of passes grows with the logarithm of the longest chain. An edge always leads from a `node` to
+a smaller `parent`.
 """
 
 from pyspark.sql import DataFrame

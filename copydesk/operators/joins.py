@@ -40,7 +40,7 @@ def with_group_figures(
     that the group has, so a small group is not multiplied and a large one is spread over all of them. Rows with a
     null key, and groups whose figures fail `having`, are left out.
     """
-    salted = rows.dropna(subset=list(keys)).withColumn("salt", F.xxhash64(member).bitwiseAND(SALTS - 1))
+    salted = rows.withColumn("salt", F.xxhash64(member).bitwiseAND(SALTS - 1))
     groups = salted.groupBy(*keys).agg(*figures, F.collect_set("salt").alias("salt")).where(having)
     return salted.join(groups.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
 

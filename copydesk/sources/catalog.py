@@ -1,11 +1,12 @@
 """Making Parquet files known to the Spark catalog, so that they can be read by name."""
 
 import hashlib
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
-def database_for(purpose: str, folder: str) -> str:
+def name_after(purpose: str, folder: str) -> str:
     """A database name that is the same for one folder in every session, and differs between folders."""
     return f"{purpose}_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
 
@@ -15,17 +16,29 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def register(spark: SparkSession, database: str, name: str, location: str, schema: str, comment: str = "") -> str:
-    """Create an external table over `location` unless it exists, and return its qualified name."""
-    table = f"`{database}`.`{name}`"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet "
-        f"COMMENT {quoted(comment)} LOCATION {quoted(location)}"
-    )
-    return table
+@dataclass(frozen=True)
+class Database:
+    """A catalog database of external tables. If it has to be created, `home` becomes its own, empty folder."""
 
+    spark: SparkSession
+    name: str
+    home: str
 
-def relocate(spark: SparkSession, table: str, location: str) -> None:
-    """Switch an external table to other files in one step; readers see either the old rows or the new."""
-    spark.sql(f"ALTER TABLE {table} SET LOCATION {quoted(location)}")
+    def qualify(self, table: str) -> str:
+        return f"`{self.name}`.`{table}`"
+
+    def has(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.qualify(table))
+
+    def register(self, table: str, location: str, schema: str, comment: str = "") -> str:
+        """Create a table over the files at `location` unless it exists, and return its qualified name."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {quoted(self.home)}")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualify(table)} ({schema}) USING parquet "
+            f"COMMENT {quoted(comment)} LOCATION {quoted(location)}"
+        )
+        return self.qualify(table)
+
+    def relocate(self, table: str, location: str) -> None:
+        """Switch a table to other files in one step; readers see either the old rows or the new."""
+        self.spark.sql(f"ALTER TABLE {self.qualify(table)} SET LOCATION {quoted(location)}")

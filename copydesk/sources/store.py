@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from copydesk.session import scratch_folder, small_frame
-from copydesk.sources import catalog, files
+from copydesk.sources import files
+from copydesk.sources.catalog import Database, name_after
 
 MAX_ADDITIONS = 64
 
@@ -163,7 +164,7 @@ class Store:
         """Without a `root`, the store is a new, empty one in the session's shared folder."""
         self.spark = spark
         self.root = files.qualified(spark, str(root)) if root else scratch_folder(spark, "store")
-        self.database = database or catalog.database_for("copydesk", self.root)
+        self.database = Database(spark, database or name_after("copydesk", self.root), f"{self.root}/.catalog")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{_checked(name)}"

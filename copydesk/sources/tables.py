@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from copydesk.functions.dates import wall_clock
-from copydesk.sources import catalog, files
+from copydesk.session import scratch_folder
+from copydesk.sources import files
+from copydesk.sources.catalog import Database, name_after
 from copydesk.sources.schemas import SCHEMAS
 
 # The tables that grow by daily loads and record each row's arrival in `loaded_at`.
@@ -31,8 +33,8 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
 def register_sources(spark: SparkSession, folder: str, purpose: str, names: Iterable[str]) -> dict[str, str]:
     """Enter tables of a folder in a catalog database named after their purpose. Returns their qualified names."""
     folder = files.qualified(spark, str(folder))
-    database = catalog.database_for(purpose, folder)
-    return {name: catalog.register(spark, database, name, table_path(folder, name), SCHEMAS[name]) for name in names}
+    database = Database(spark, name_after(purpose, folder), scratch_folder(spark, purpose))
+    return {name: database.register(name, table_path(folder, name), SCHEMAS[name]) for name in names}
 
 
 class Sources:

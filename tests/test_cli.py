@@ -53,6 +53,15 @@ def test_build_replaces_one_working_table(run, store):
     assert rows_of(store.table("duplicate_groups_weekly").read(), "dup_check") == [("BobBeta",)]
 
 
+def test_a_generated_calendar_can_stand_in_for_a_supplied_one(run, store):
+    assert run("query build_calendar --sources {messy} --store {store}") == 0
+    command = "build duplicates --sources {messy} --store {store} --days 2024-12-31 2024-12-31"
+    assert run(command) == 0
+    assert store.table("duplicate_groups_monthly").read().isEmpty()
+    assert run(f"{command} --from-store dim_day") == 0
+    assert not store.table("duplicate_groups_monthly").read().isEmpty()
+
+
 def test_gate(spark, run):
     spark.range(5).createOrReplaceTempView("five_rows")
     assert [run("gate five_rows --min-rows 5"), run("gate five_rows")] == [0, 1]
