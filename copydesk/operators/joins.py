@@ -16,6 +16,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys. Equal values of different types hash differently, and would silently fail to match."""
+    for key in keys:
+        if left.schema[key].dataType != right.schema[key].dataType:
+            raise TypeError(f"The join key {key} must have the same type on both sides")
+    return F.xxhash64(*keys)
+
+
 def join_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution is free to split a hot key of `rows` over many tasks.
 
@@ -24,7 +32,7 @@ def join_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     that out. Joining on a hash of the keys as well gives the join a partitioning that no neighbouring step
     shares, and lets it sort long text keys by eight bytes.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash = _key_hash(rows, lookup, keys)
     joined = rows.withColumn("key_hash", key_hash).join(
         lookup.withColumn("key_hash", key_hash), ["key_hash", *keys], how
     )
@@ -51,7 +59,7 @@ def likely_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
     `others` is reduced to a Bloom filter of `FILTER_WORDS` rows at most. Beyond some hundred million keys it fills
     up and lets everything through, so an exact join must follow.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash = _key_hash(rows, others, keys)
     word = key_hash.bitwiseAND(FILTER_WORDS - 1)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(key_hash, 58).cast("int"))
     bloom = others.groupBy(word.alias("bloom_word")).agg(F.bit_or(bit).alias("bloom_bits"))

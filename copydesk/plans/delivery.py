@@ -72,10 +72,9 @@ class VisibleDays:
         Existing files are never touched. What is missing is decided against the files themselves, so the same call
         completes an insert that was stopped, and changes nothing after one that was not.
         """
-        path = self.store.path(self.NAME)
         pairs = rows.select("article_id", "day_date").dropna()
         absent = pairs.distinct()
-        if files.exists(self.store.spark, path):
+        if files.exists(self.store.spark, self.store.path(self.NAME)):
             absent = without_matches(absent, self.read().where(days_in(pairs)), pairs.columns)
         # Rebalancing gathers a small day into one file and spreads a large day over several.
-        absent.hint("rebalance", "day_date").write.mode("append").partitionBy("day_date").parquet(path)
+        self.store.append_to_folder(self.NAME, absent.hint("rebalance", "day_date"), "day_date")

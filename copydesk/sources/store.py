@@ -7,6 +7,7 @@ one writer at a time.
 """
 
 import re
+import secrets
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -175,8 +176,15 @@ class Store:
     def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), schema, keys)
 
+    def append_to_folder(self, name: str, rows: DataFrame, *partition_by: str) -> None:
+        """Add files to a plain Parquet folder, which any tool can read."""
+        # Jobs stage their output under an attempt number that is always 0 by default, so the next job would
+        # publish whatever a killed one left there along with its own rows.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").partitionBy(*partition_by).parquet(self.path(name))
+
     def read_folder(self, name: str, schema: str) -> DataFrame:
-        """Read a plain Parquet folder that jobs only ever append to; it is empty until the first append."""
+        """Read a plain Parquet folder; it is empty until the first append."""
         if files.exists(self.spark, self.path(name)):
             return self.spark.read.schema(schema).parquet(self.path(name))
         return small_frame(self.spark, [], schema)

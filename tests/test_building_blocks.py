@@ -99,6 +99,12 @@ def test_likely_matches_keeps_every_match_and_little_else(rows):
     assert len(kept) < 0.11 * N_ROWS
 
 
+@pytest.mark.parametrize("join", [join_hot_keys, likely_matches])
+def test_hashed_keys_of_different_types_are_refused(rows, join):
+    with pytest.raises(TypeError, match="same type"):
+        join(rows, rows.select(F.col("key").cast("int")), ["key"])
+
+
 def smallest_reachable(memberships):
     groups = [{node} for node, _ in memberships]
     groups += [{node for node, held in memberships if held == key} for key in {key for _, key in memberships} - {None}]

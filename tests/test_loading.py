@@ -64,6 +64,15 @@ def test_a_merge_adds_only_absent_pairs_and_completes_a_stopped_one(store, log_r
     assert {path.parent.name[-2:] for path in merged.keys() - at_start.keys()} == {"02", "03"}
 
 
+def test_a_merge_ignores_the_finished_tasks_of_a_killed_one(store, log_rows):
+    table, delivery = VisibleDays(store), log_rows(shown(1, "2025-01-01"))
+    # Where Spark keeps a task's output until its whole job has succeeded.
+    left_behind = f"{store.path(table.NAME)}/_temporary/0/task_202501020300_0001_m_000000/day_date=2025-01-01"
+    delivery.select("article_id").write.parquet(left_behind)
+    table.insert_absent(delivery)
+    assert_rows(table.read(), [(1, day("2025-01-01"))])
+
+
 def test_upserts_do_not_depend_on_batches_or_their_order(messy_portal, messy, store):
     for batch in (2, 0, 2, 1, 0):
         upsert_edits(store, messy.article_versions.where(F.pmod(F.hash("title", "loaded_at"), 3) == batch))
