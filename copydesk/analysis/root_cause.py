@@ -90,7 +90,11 @@ def _odd_load_days(sources: Sources, span: Span) -> DataFrame:
 def anomaly_root_cause(
     sources: Sources, span: Span, threshold: float = ALERT_THRESHOLD, n_suspects: int = SUSPECTS_PER_ALERT
 ) -> DataFrame:
-    """For each alert of `rate_trend`, the slices most likely behind it and the table to look into for each."""
+    """For each alert of `rate_trend`, the slices most likely behind it, by `suspect_rank`.
+
+    A slice is named by `dimension` and `suspect`. It comes with its own pass rate, its `share_of_rows` and
+    `share_of_change`, and the `upstream_table` to look into. `odd_load_days` lists the period's faulty loads.
+    """
     rows = materialize(_rows_with_slices(sources, span))
     rates = materialize(criteria_rates(rows, period_bounds(sources, span.grain)))
 

@@ -29,8 +29,8 @@ class IncrementalScores:
     def __init__(self, sources: Sources, store: Store, span: Span, name: str = "running") -> None:
         self.sources = sources
         self.span = span
-        self._facts = store.table(span.grain.table_name(f"{name}_version_facts"))
-        self._sightings = store.table(span.grain.table_name(f"{name}_sightings"))
+        self._facts = store.log_table(span.grain.table_name(f"{name}_version_facts"))
+        self._sightings = store.log_table(span.grain.table_name(f"{name}_sightings"))
         self._scores = store.keyed_table(
             span.grain.table_name(f"{name}_scores"), SCORE_SCHEMA, ["period_id", "article_id", "is_premium", SCORE]
         )
@@ -45,8 +45,8 @@ class IncrementalScores:
         """
         new_facts, new_sightings = concurrently(
             self.sources.spark,
-            lambda: self._facts.append_once(version_facts(versions.where(self.span.reaches())), label),
-            lambda: self._sightings.append_once(sightings(visibility, self.span), label),
+            lambda: self._facts.append(version_facts(versions.where(self.span.reaches())), label),
+            lambda: self._sightings.append(sightings(visibility, self.span), label),
         )
         known = self.sources.with_tables(article_versions=self._facts.read(), article_visibility=self._sightings.read())
         if not self._scores.exists():

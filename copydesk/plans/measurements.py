@@ -18,7 +18,7 @@ def refresh_measurements(store: Store, versions: DataFrame) -> DataFrame:
     This relies on loads arriving in the order of their `loaded_at`. The newest stored load is looked at again, in
     case it was still under way.
     """
-    table = store.table("measured_versions", version_facts(versions).schema)
+    table = store.log_table("measured_versions", version_facts(versions).schema)
     stored = table.read()
     (newest,) = stored.agg(F.max("loaded_at")).first()
     is_recent = F.col("loaded_at") >= wall_clock(newest) if newest else F.lit(True)

@@ -1,7 +1,5 @@
 """The seven tables that a report run replaces, so that any published figure can be traced to its articles."""
 
-import sys
-from contextlib import redirect_stdout
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,9 +17,8 @@ from copydesk.sources.tables import Sources
 
 
 def preview(table: DataFrame, n_rows: int = 20) -> None:
-    """Show the first rows of a table on standard error, which leaves standard output to the job's result."""
-    with redirect_stdout(sys.stderr):
-        table.orderBy(*table.columns).show(n_rows)
+    """Print the first rows of a table by its columns; each task passes on only its own first rows."""
+    table.orderBy(*table.columns).show(n_rows)
 
 
 @dataclass(frozen=True)

@@ -19,16 +19,14 @@ from copydesk.session import scratch_folder, small_frame
 from copydesk.sources import files
 from copydesk.sources.catalog import Database, name_after
 
-MAX_ADDITIONS = 64
-
-_WRITE_FOLDER = re.compile(r"(\d+)-(whole|added)-?(.*)")
+_WRITE_FOLDER = re.compile(r"(\d+)-(whole|added)(?:-(.+))?")
 _PLAIN_NAME = re.compile(r"\w[\w.-]*")
 
 
 class _Write(NamedTuple):
     number: int
     is_whole: bool
-    label: str
+    label: str | None
     path: str
 
 
@@ -39,7 +37,10 @@ def _checked(name: str) -> str:
 
 
 class Table:
-    """A table that is replaced or added to in one step. With a `schema`, it reads as empty until it is written."""
+    """A table that is replaced in one step. With a `schema`, it reads as empty until it is written."""
+
+    max_folders = 64
+    """How many folders a table that is added to may spread over before they are folded into one."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType | None = None) -> None:
         self.spark = spark
@@ -65,20 +66,6 @@ class Table:
         """Make `rows` the whole table, and return them as stored."""
         return self._write(rows, "whole")
 
-    def append(self, rows: DataFrame) -> None:
-        self._write(rows, "added")
-
-    def append_once(self, rows: DataFrame, label: str) -> DataFrame:
-        """Add `rows` unless rows with this label were added before. Returns the label's rows as stored."""
-        for write in self._writes():
-            if write.label == label and self._is_complete(write):
-                return self._scan([write.path], rows.schema)
-        return self._write(rows, f"added-{_checked(label)}")
-
-    def compact(self) -> None:
-        """Fold all additions into one folder. Their labels are remembered until the old folders are expired."""
-        self.replace(self.read())
-
     def _writes(self) -> list[_Write]:
         found = filter(None, map(_WRITE_FOLDER.fullmatch, files.entries(self.spark, self.path)))
         return sorted(_Write(int(name[1]), name[2] == "whole", name[3], f"{self.path}/{name[0]}") for name in found)
@@ -97,6 +84,10 @@ class Table:
     def _next_number(self) -> int:
         return max((write.number for write in self._writes()), default=0) + 1
 
+    def _fold_if_due(self) -> None:
+        if len(self.folders()) >= self.max_folders:
+            self.replace(self.read())
+
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         folder = f"{self.path}/{self._next_number():08d}-{kind}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
@@ -110,19 +101,31 @@ class Table:
         return small_frame(self.spark, [], schema)
 
 
+class LogTable(Table):
+    """A table that grows by appends, each of which counts in full or not at all."""
+
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Add `rows` and return them as stored.
+
+        Rows with a `label` are added only once: given again, it returns what was stored the first time. A label is
+        remembered until its folder has been superseded and expired.
+        """
+        for write in self._writes():
+            if label and write.label == label and self._is_complete(write):
+                return self._scan([write.path], rows.schema)
+        self._fold_if_due()
+        return self._write(rows, "added" if label is None else f"added-{_checked(label)}")
+
+
 class KeyedTable(Table):
     """A table with one row per key, where a change costs what it touches rather than a rewrite of the table.
 
-    Changes are written beside the table and laid over it on reading. After `max_additions` of them they are
-    folded in. Null is a key value like any other.
+    Changes are written beside the table and laid over it on reading. Null is a key value like any other.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_additions: int = MAX_ADDITIONS
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
         super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self.max_additions = max_additions
 
     def read(self) -> DataFrame:
         folders = self.folders()
@@ -153,9 +156,8 @@ class KeyedTable(Table):
         self._add_changes(changed.select("row.*", F.col("new").isNull().alias("is_deleted")))
 
     def _add_changes(self, changes: DataFrame) -> None:
-        self.append(changes.withColumn("write_number", F.lit(self._next_number())))
-        if len(self.folders()) > self.max_additions:
-            self.compact()
+        self._fold_if_due()
+        self._write(changes.withColumn("write_number", F.lit(self._next_number())), "added")
 
 
 class Store:
@@ -173,6 +175,9 @@ class Store:
     def table(self, name: str, schema: str | StructType | None = None) -> Table:
         return Table(self.spark, self.path(name), schema)
 
+    def log_table(self, name: str, schema: str | StructType | None = None) -> LogTable:
+        return LogTable(self.spark, self.path(name), schema)
+
     def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), schema, keys)
 

@@ -49,8 +49,8 @@ class CriteriaRegressions(UpsertJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Judge each touched article anew from its earliest new edit on, starting at the state just before that."""
-        log = self.store.table(f"{self.name}_edits")
-        new = log.append_once(batch, label)
+        log = self.store.log_table(f"{self.name}_edits")
+        new = log.append(batch, label)
         touched = new.groupBy("id").agg(F.min("updated_at").alias("since"))
         is_open = F.col("updated_at") >= F.col("since")
 
@@ -81,8 +81,8 @@ class EditExposure(UpsertJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Match again each edit whose window holds a row of this batch, reading only the days around those rows."""
-        log = self.store.table(f"{self.name}_events")
-        new = log.append_once(batch.withColumn("label", F.lit(label)).sortWithinPartitions("day_date"), label)
+        log = self.store.log_table(f"{self.name}_events")
+        new = log.append(batch.withColumn("label", F.lit(label)).sortWithinPartitions("day_date"), label)
         around = F.explode(F.sequence(F.date_sub("day_date", FOLLOWING_DAYS), F.date_add("day_date", FOLLOWING_DAYS)))
         nearby = log.read().where(days_in(new.select("day_date").distinct().select(around.alias("day_date"))))
 

@@ -10,7 +10,7 @@ from copydesk.operators.visibility import LAST_DAY, last_visible_day
 from copydesk.periods import Grain
 from copydesk.plans.delivery import VisibleDays
 from copydesk.sources.schemas import SCHEMAS
-from copydesk.sources.store import Table
+from copydesk.sources.store import LogTable
 from copydesk.streaming.runner import StreamJob, UpsertJob
 
 
@@ -55,8 +55,8 @@ class VisibilityIngest(StreamJob):
     name = "visibility_ingest"
 
     @property
-    def quarantine(self) -> Table:
-        return self.store.table("visibility_quarantine", f"{SCHEMAS['article_visibility']}, reason STRING")
+    def quarantine(self) -> LogTable:
+        return self.store.log_table("visibility_quarantine", f"{SCHEMAS['article_visibility']}, reason STRING")
 
     def changes(self) -> DataFrame:
         rows = self.arrivals.stream("article_visibility")
@@ -69,7 +69,7 @@ class VisibilityIngest(StreamJob):
         return rows.join(F.broadcast(days), "day_date", "left").select(*rows.columns, reason.alias("reason"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.quarantine.append_once(batch.where(F.col("reason").isNotNull()), label)
+        self.quarantine.append(batch.where(F.col("reason").isNotNull()), label)
         VisibleDays(self.store).insert_absent(batch.where(F.col("reason").isNull()))
 
     def result(self) -> DataFrame:
@@ -89,9 +89,9 @@ class DuplicateAlerts(UpsertJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Count the groups of the batch's days again, and write those that are new or have grown."""
-        log = self.store.table(f"{self.name}_sightings")
+        log = self.store.log_table(f"{self.name}_sightings")
         # Sorted files let later batches skip the other days by Parquet's statistics.
-        is_touched = days_in(log.append_once(batch.sortWithinPartitions("day_date"), label))
+        is_touched = days_in(log.append(batch.sortWithinPartitions("day_date"), label))
         groups = (
             possible_duplicates(self.arrivals.static().articles, log.read().where(is_touched))
             .where(F.col("dup_check").isNotNull())

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from copydesk import Store
 from copydesk.session import concurrently, scratch_folder, small_frame
-from copydesk.sources.store import KeyedTable
 from tests.compare import assert_rows, files_under
 
 SCHEMA = "id BIGINT, label STRING"
@@ -51,27 +50,31 @@ def test_a_stopped_write_leaves_the_table_as_it_was(store, frame, failing_rows,
     assert_rows(table.read(), [(1, "new")])
 
 
-def test_a_label_is_appended_once_unless_its_write_was_cut_short(store, frame):
-    table = store.table("t")
-    table.append_once(frame((1, "a"), (1, "a")), "first")
-    table.append_once(frame((2, "b")), "second")
+@pytest.mark.parametrize("max_folders", [2, 10])
+def test_a_label_is_appended_once_unless_its_write_was_cut_short(store, frame, max_folders):
+    table = store.log_table("t")
+    table.max_folders = max_folders
+    table.append(frame((1, "a"), (1, "a")), "first")
+    table.append(frame((2, "b")), "second")
     Path(table.folders()[-1].removeprefix("file:"), "_SUCCESS").unlink()
     for _ in range(2):
-        assert_rows(table.append_once(frame((2, "b"), (3, "c")), "second"), [(2, "b"), (3, "c")])
-        table.compact()
-    assert_rows(table.read(), [(1, "a"), (1, "a"), (2, "b"), (3, "c")])
+        assert_rows(table.append(frame((2, "b"), (3, "c")), "second"), [(2, "b"), (3, "c")])
+        table.append(frame((4, "no label")))
+    assert_rows(table.read(), [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (4, "no label"), (4, "no label")])
+    assert len(table.folders()) <= max_folders
 
 
-@pytest.mark.parametrize("max_additions", [1, 10])
-def test_keyed_changes_apply_in_order_with_or_without_folding(store, frame, max_additions):
-    table = KeyedTable(store.spark, store.path("t"), SCHEMA, ["id"], max_additions)
+@pytest.mark.parametrize("max_folders", [2, 10])
+def test_keyed_changes_apply_in_order_with_or_without_folding(store, frame, max_folders):
+    table = store.keyed_table("t", SCHEMA, ["id"])
+    table.max_folders = max_folders
     table.upsert(frame((1, "a"), (2, "b"), (None, "c")))
     table.upsert(frame((None, "d"), (3, "e")))
     table.exchange(table.read().where("id > 1"), frame((3, None), (4, "f")))
     assert_rows(table.read(), [(1, "a"), (3, None), (4, "f"), (None, "d")])
     table.upsert(frame((2, "back")))
     assert_rows(table.read().where("id = 2"), [(2, "back")])
-    assert len(table.folders()) <= max_additions
+    assert len(table.folders()) <= max_folders
 
 
 def test_an_exchange_writes_only_what_changed(spark, store, frame):
