@@ -35,7 +35,10 @@ def days_in(dated: DataFrame) -> Column:
 
     The days go into the plan as literals, one per distinct date, so that a scan skips the files of other days.
     """
-    return F.col("day_date").isin([day_literal(day) for (day,) in dated.select("day_date").distinct().collect()])
+    # As day numbers, because false days such as the one after 9999-12-31 are beyond Python's dates.
+    numbers = dated.select(F.unix_date("day_date")).dropna().distinct().collect()
+    days = ", ".join(f"date_from_unix_date({number})" for (number,) in numbers)
+    return F.expr(f"day_date IN ({days})") if days else F.lit(False)
 
 
 def period_bounds(sources: Sources, grain: Grain) -> DataFrame:

@@ -42,7 +42,7 @@ def version_facts(versions: DataFrame) -> DataFrame:
 
     Edits that are already in this form pass unchanged, so stored facts can stand in for the change history.
     """
-    if "content" not in versions.columns:
+    if set(VERSION_CRITERIA) <= set(versions.columns):
         return versions
     facts = {**_labels(), **version_criteria()}
     kept = ["id", "updated_at", "loaded_at", "visibility_aspects", "author_id"]

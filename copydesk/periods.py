@@ -61,6 +61,10 @@ class Span:
         end = grain.first_day(as_of or datetime.now(NEWSROOM_ZONE).date()) - ONE_DAY
         return cls(grain, grain.first_day(end), end)
 
+    def table_name(self, stem: str) -> str:
+        """Name a table that is only valid for this very span."""
+        return f"{self.grain.table_name(stem)}_{self.start:%Y%m%d}_{self.end:%Y%m%d}"
+
     def whole_periods(self) -> Span:
         """The span widened so that it cuts no period."""
         return Span(self.grain, self.grain.first_day(self.start), self.grain.last_day(self.end))

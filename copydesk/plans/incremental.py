@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from copydesk.functions.dates import day_literal
 from copydesk.functions.text import duplicate_key
 from copydesk.operators.calendar import in_periods_of
 from copydesk.operators.joins import join_hot_keys, likely_matches, union_all
@@ -29,10 +30,10 @@ class IncrementalScores:
     def __init__(self, sources: Sources, store: Store, span: Span, name: str = "running") -> None:
         self.sources = sources
         self.span = span
-        self._facts = store.log_table(span.grain.table_name(f"{name}_version_facts"))
-        self._sightings = store.log_table(span.grain.table_name(f"{name}_sightings"))
+        self._facts = store.log_table(span.table_name(f"{name}_version_facts"))
+        self._sightings = store.log_table(span.table_name(f"{name}_sightings"))
         self._scores = store.keyed_table(
-            span.grain.table_name(f"{name}_scores"), SCORE_SCHEMA, ["period_id", "article_id", "is_premium", SCORE]
+            span.table_name(f"{name}_scores"), SCORE_SCHEMA, ["period_id", "article_id", "is_premium", SCORE]
         )
 
     def read(self) -> DataFrame:
@@ -68,8 +69,10 @@ class IncrementalScores:
     def _reopened_span(self, new_facts: DataFrame, new_sightings: DataFrame) -> Span | None:
         """No row bears on a period that ended before its own date, so earlier periods stay closed."""
         dates = new_sightings.select("day_date").union(new_facts.select(F.to_date("updated_at")))
-        (earliest,) = dates.agg(F.min("day_date")).first()
-        return earliest and replace(self.span, start=max(self.span.start, self.span.grain.first_day(earliest)))
+        (earliest,) = dates.agg(F.min(F.greatest("day_date", day_literal(self.span.start)))).first()
+        if earliest is None:
+            return None
+        return replace(self.span, start=max(self.span.start, self.span.grain.first_day(earliest)))
 
 
 def _affected_articles(known: Sources, new_facts: DataFrame, new_sightings: DataFrame) -> DataFrame:

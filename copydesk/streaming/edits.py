@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from copydesk.analysis.edits import criteria_regressions
 from copydesk.functions.criteria import VERSION_CRITERIA, flag
 from copydesk.operators.calendar import days_in
-from copydesk.operators.joins import join_hot_keys, likely_matches, union_all
+from copydesk.operators.joins import join_hot_keys, likely_matches, union_all, with_group_figures
 from copydesk.operators.ordering import newest_per_key
-from copydesk.operators.versions import merge_tied_states, version_facts, visible_versions
-from copydesk.sources.store import Table
+from copydesk.operators.versions import VERSION_KEY, merge_tied_states, version_facts, visible_versions
 from copydesk.streaming.runner import UpsertJob
 
 FOLLOWING_DAYS = 2
@@ -50,17 +49,16 @@ class CriteriaRegressions(UpsertJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         """Judge each touched article anew from its earliest new edit on, starting at the state just before that."""
         log = self.store.log_table(f"{self.name}_edits")
-        new = log.append(batch, label)
-        touched = new.groupBy("id").agg(F.min("updated_at").alias("since"))
-        is_open = F.col("updated_at") >= F.col("since")
-
-        def of_touched(table: Table) -> DataFrame:
-            return join_hot_keys(likely_matches(table.read(), new, ["id"]), touched, ["id"])
+        new = log.append(merge_tied_states(batch).withColumn("label", F.lit(label)), label)
+        since = F.min(F.when(F.col("label") == label, F.col("updated_at"))).alias("since")
+        touched = likely_matches(log.read(), new, ["id"])
+        edits = with_group_figures(touched, ["id"], "updated_at", since, having="since IS NOT NULL")
 
-        edits = of_touched(log)
+        is_open = F.col("updated_at") >= F.col("since")
+        reopened = merge_tied_states(edits.where(is_open))
         start = newest_per_key(merge_tied_states(edits.where(~is_open)), ["id"], ["updated_at"])
-        fresh = criteria_regressions(start.unionByName(merge_tied_states(edits.where(is_open))))
-        self.table.exchange(of_touched(self.table).where(is_open), fresh)
+        stale = likely_matches(self.table.read(), new, ["id"]).join(reopened, list(VERSION_KEY))
+        self.table.exchange(stale, criteria_regressions(start.unionByName(reopened)))
 
 
 class EditExposure(UpsertJob):

@@ -25,7 +25,7 @@ class LiveScores(UpsertJob):
     def __init__(self, arrivals: Arrivals, store: Store, span: Span) -> None:
         super().__init__(arrivals, store)
         self.span = span
-        self.name = span.grain.table_name("live_score_dashboard")
+        self.name = span.table_name("live_score_dashboard")
 
     def changes(self) -> DataFrame:
         """Both streams as one, so that each batch has a single label. A row is either an `edit` or a `sighting`."""

@@ -143,15 +143,17 @@ def worked_example_tables():
 def messy_tables(seed):
     """A portal drawn from so few values that ties, repeats, nulls and collisions are the rule.
 
-    Its days touch both ends of the default span, the year end and changes of the clocks, and its calendar has holes.
+    Its dates touch both ends of the default span, the year end, changes of the clocks and the limits of their
+    types, and its calendar has holes.
     """
     dice = random.Random(seed)
     pick = dice.choice
     ids = [-5, 0, *range(2**40, 2**40 + 58)]
     days = days_from("2024-10-30", 8) + days_from("2024-11-28", 12) + days_from("2024-12-27", 12)
     days += days_from("2025-01-29", 9) + days_from("2025-02-26", 5)
+    false_days = [None, date.min, day("1970-01-01"), date.max]
     times = [time.min, time(1, 30), time(12), time.max]
-    old_moments = [moment("2022-05-01"), moment("2024-03-10 01:30"), moment("2024-03-10 02:30")]
+    far_moments = [datetime.min, moment("2024-03-10 01:30"), moment("2024-03-10 02:30"), moment("9999-12-31")]
     names = [None, "", " ", "a", "ab", "Ann", "ANN", "Ann\t", "Éa", "éa"]
     titles = [None, "", "  ", "c", "bc", "Big  news", "big news", "😀" * 120, "x" * 121, "～", "y" * 100]
     bodies = [None, "", "1<2 and 3>2", "é" * 2999, "😀" * 3000, "<p>" + "x" * 15000, "x" * 14999 + " <b\n>  "]
@@ -169,7 +171,7 @@ def messy_tables(seed):
     def edits():
         row = {
             "id": some_id(),
-            "updated_at": pick([None, pick(old_moments), *[arrival()] * 8]),
+            "updated_at": pick([None, pick(far_moments), *[arrival()] * 8]),
             "visibility_aspects": pick([0, 0, 0, 0, 1, None]),
             "author_id": pick([None, *range(8)]),
             "author_name": pick(names),
@@ -200,9 +202,7 @@ def messy_tables(seed):
     return {
         "articles": [(article, pick(names), pick(titles)) for article in [*ids[:-6], 7, 8]],
         "article_versions": [row for _ in range(220) for row in edits()],
-        "article_visibility": repeated(
-            900, lambda: (some_id(None, 7, 9), pick([*days, None, day("1970-01-01"), day("2099-12-31")]), arrival())
-        ),
+        "article_visibility": repeated(900, lambda: (some_id(None, 7, 9), pick(days + false_days), arrival())),
         "visibility_delivery": repeated(
             120, lambda: (some_id(None, None, None), pick([pick(day_texts), str(pick(days))]), arrival())
         ),

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -17,15 +18,16 @@ from copydesk.operators.ordering import (
     sum_before,
     values_at_ranks,
 )
+from copydesk.queries.copies import duplicate_listing
 from copydesk.session import small_frame
-from tests.compare import assert_rows, assert_same, rows_of
+from tests.compare import assert_rows, assert_same, files_under, rows_of
 
 N_ROWS = 30_000
 
 
 @pytest.fixture
-def rows(spark, settings):
-    """Rows of which half have the key 500, in a session that keeps 16 partitions and broadcasts nothing by itself."""
+def many_partitions(settings):
+    """A session that keeps 16 partitions and broadcasts nothing by itself, as it would on large tables."""
     settings(
         {
             "spark.sql.shuffle.partitions": 16,
@@ -33,6 +35,11 @@ def rows(spark, settings):
             "spark.sql.autoBroadcastJoinThreshold": -1,
         }
     )
+
+
+@pytest.fixture
+def rows(spark, many_partitions):
+    """Rows of which half have the key 500."""
     key = F.when(F.col("id") % 2 == 0, 500).otherwise(F.col("id") % 1000)
     return spark.range(N_ROWS, numPartitions=16).withColumns({"key": key, "value": F.pmod(F.hash("id"), 3000)})
 
@@ -70,6 +77,14 @@ def test_numbered_rows_come_in_order_from_many_tasks(rows):
     assert largest_task_share(numbered) < 0.25
 
 
+def test_the_exported_listing_is_in_order_across_its_files(spark, many_partitions, medium_portal, store):
+    n_groups = duplicate_listing(spark, medium_portal, store_dir=store.root).count()
+    files = sorted(files_under(store.root))
+    positions = [position for path in files for position in pq.read_table(path)["row_position"].to_pylist()]
+    assert len(files) > 1
+    assert positions == list(range(1, n_groups + 1))
+
+
 def test_group_figures_equal_a_window_and_spread_the_hot_key(rows):
     salted = with_group_figures(rows, ["key"], "id", F.max("value").alias("top"), having="top > 2800")
     plain = rows.withColumn("top", F.max("value").over(Window.partitionBy("key"))).where("top > 2800")
