@@ -14,7 +14,6 @@ from copydesk.periods import Grain, Span
 from copydesk.plans.backfill import Backfill
 from copydesk.plans.delivery import MalformedDayError, VisibleDays, validate_delivery
 from copydesk.plans.gates import DEFAULT_MIN_ROWS, GateError, GateMinimums, require_rows
-from copydesk.plans.measurements import refresh_measurements
 from copydesk.plans.publishing import RATES, SCORES, Publication, TableExistsError, refresh_dashboards
 from copydesk.plans.report_run import report_unloaded_days, run_report
 from copydesk.plans.working_tables import WorkingTables, preview
@@ -24,6 +23,8 @@ from copydesk.sources.schemas import SCHEMAS
 from copydesk.sources.store import Store
 from copydesk.sources.tables import Sources
 from copydesk.sources.warehouse import IncompleteImportError, Warehouse, import_table
+from copydesk.streaming.edits import MeasuredVersions
+from copydesk.streaming.runner import Arrivals
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +73,10 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Judge the articles of the previous period, or of given days, and publish their rates and scores."""
     sources, store = _sources(spark, args), _store(spark, args)
     if args.keep_measurements:
-        sources = sources.with_tables(article_versions=refresh_measurements(store, sources.article_versions))
+        if not args.sources:
+            raise CommandError("--keep-measurements watches a folder for new files, so it needs --sources")
+        measured = MeasuredVersions(Arrivals(spark, args.sources), store).catch_up()
+        sources = sources.with_tables(article_versions=measured)
     return run_report(sources, store, _span(args), _minimums(args)).dashboards
 
 
@@ -173,7 +177,7 @@ def build_parser() -> ArgumentParser:
 
     command("ready", _ready, "sources", "grain", "dates")
     report = command("report", _report, *shared)
-    report.add_argument("--keep-measurements", action="store_true", help="read only bodies loaded since the last run")
+    report.add_argument("--keep-measurements", action="store_true", help="read bodies from new files only")
     backfill = command("backfill", _backfill, *shared)
     backfill.add_argument("--stamp", type=datetime.fromisoformat, required=True, help="audit stamp, in UTC")
     command("build", _build, "sources", "store", "grain", "dates").add_argument("which", choices=WORKING_TABLES)

@@ -12,7 +12,6 @@ from copydesk.periods import Span
 from copydesk.plans.current_articles import current_articles, upsert_edits
 from copydesk.plans.delivery import ACCEPTED, VisibleDays, classify_delivery, validate_delivery
 from copydesk.plans.incremental import IncrementalScores, score_changes
-from copydesk.plans.measurements import refresh_measurements
 from copydesk.queries.defaults import MONTHS
 from copydesk.session import materialize
 from copydesk.sources.store import Store
@@ -58,15 +57,6 @@ def upsert_current_articles(
     return current_articles(store).read()
 
 
-def measured_versions(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None, earlier_run: datetime = datetime(2025, 2, 1, 12)
-) -> DataFrame:
-    """Keep the measurements of the edits loaded by an earlier run, then add those of the edits loaded since."""
-    sources, store = Sources.from_folder(spark, source_dir), Store(spark, store_dir)
-    refresh_measurements(store, sources.as_loaded_by(earlier_run).article_versions)
-    return refresh_measurements(store, sources.article_versions)
-
-
 def incremental_score_refresh(
     spark: SparkSession, source_dir: str, span: Span = MONTHS, increment_start: datetime = datetime(2025, 2, 5)
 ) -> DataFrame:

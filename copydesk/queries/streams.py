@@ -6,7 +6,7 @@ from copydesk.periods import Span
 from copydesk.queries.defaults import WEEKS
 from copydesk.sources.store import Store
 from copydesk.streaming.categories import CategoryFlags
-from copydesk.streaming.edits import CriteriaRegressions, EditExposure, LiveStatus
+from copydesk.streaming.edits import CriteriaRegressions, EditExposure, LiveStatus, MeasuredVersions
 from copydesk.streaming.runner import Arrivals
 from copydesk.streaming.scores import LiveScores
 from copydesk.streaming.visibility import DuplicateAlerts, LastVisibleDays, LoadMonitor, VisibilityIngest
@@ -32,6 +32,11 @@ def stream_duplicate_alerts(spark: SparkSession, source_dir: str, store_dir: str
     return DuplicateAlerts(Arrivals(spark, source_dir), Store(spark, store_dir)).catch_up()
 
 
+def stream_measured_versions(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Measure each edit once, as it arrives, so that reports never have to read an old body again."""
+    return MeasuredVersions(Arrivals(spark, source_dir), Store(spark, store_dir)).catch_up()
+
+
 def stream_live_status(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep every article's newest visible version and its five version criteria current."""
     return LiveStatus(Arrivals(spark, source_dir), Store(spark, store_dir)).catch_up()

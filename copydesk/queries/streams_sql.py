@@ -26,6 +26,12 @@ FROM article_visibility JOIN articles ON id = article_id JOIN dim_day ON day_des
 WHERE dup_check <> '' GROUP BY ALL HAVING n_articles >= 2
 """
 
+STREAM_MEASURED_VERSIONS_SQL = f"""
+WITH {MEASURED}
+SELECT id, updated_at, loaded_at, visibility_aspects, author_id, article_source, dup_check, {each("{0}", VERSION_FLAGS)}
+FROM measured
+"""
+
 STREAM_LIVE_STATUS_SQL = f"""
 WITH {MEASURED}
 SELECT id, updated_at AS date_last_status, {each("max({0}) AS {0}", VERSION_FLAGS)}

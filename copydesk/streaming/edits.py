@@ -9,7 +9,7 @@ from copydesk.operators.calendar import days_in
 from copydesk.operators.joins import join_hot_keys, likely_matches, union_all, with_group_figures
 from copydesk.operators.ordering import newest_per_key
 from copydesk.operators.versions import VERSION_KEY, merge_tied_states, version_facts, visible_versions
-from copydesk.streaming.runner import UpsertJob
+from copydesk.streaming.runner import StreamJob, UpsertJob
 
 FOLLOWING_DAYS = 2
 
@@ -18,6 +18,26 @@ def _visible_flags(versions: DataFrame) -> DataFrame:
     return version_facts(visible_versions(versions)).select("id", "updated_at", *VERSION_CRITERIA)
 
 
+class MeasuredVersions(StreamJob):
+    """The change history with measurements in place of bodies, which can stand in for it wherever articles are judged.
+
+    The version that was live on a day can be of any age, so a report on the history itself scans all bodies ever
+    written. This job opens each file once. A filter on `loaded_at` could not do that, because Spark skips no Parquet
+    data by timestamps without zone.
+    """
+
+    name = "measured_versions"
+
+    def changes(self) -> DataFrame:
+        return version_facts(self.arrivals.stream("article_versions"))
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        self.store.log_table(self.name).append(batch, label)
+
+    def result(self) -> DataFrame:
+        return self.store.log_table(self.name, self.changes().schema).read()
+
+
 class LiveStatus(UpsertJob):
     """Each article's newest visible edit and the five criteria that it decides."""
 

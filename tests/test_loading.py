@@ -9,7 +9,6 @@ from copydesk.operators.scoring import article_scores, judge_articles
 from copydesk.plans.current_articles import current_articles, upsert_edits
 from copydesk.plans.delivery import MalformedDayError, VisibleDays, validate_delivery
 from copydesk.plans.incremental import IncrementalScores
-from copydesk.plans.measurements import refresh_measurements
 from copydesk.queries.defaults import MONTHS
 from copydesk.queries.loading_sql import UPSERT_CURRENT_ARTICLES_SQL
 from copydesk.queries.scoring_sql import ARTICLE_SCORES_SQL
@@ -17,7 +16,7 @@ from copydesk.session import materialize, small_frame
 from copydesk.sources import files
 from copydesk.sources.schemas import SCHEMAS
 from tests.compare import assert_rows, assert_same, files_under, rows_of, run_sql
-from tests.portals import day, moment, shown, version, write_portal
+from tests.portals import day, shown, version, write_portal
 
 
 @pytest.fixture
@@ -79,20 +78,6 @@ def test_upserts_do_not_depend_on_batches_or_their_order(messy_portal, messy, st
     assert_same(current_articles(store).read(), run_sql(messy_portal, UPSERT_CURRENT_ARTICLES_SQL))
 
 
-def test_measurements_take_in_the_rest_of_a_load_but_no_older_body(store, edits):
-    def loaded(article, on_day, **columns):
-        return version(article, "2024-01-01", loaded_at=moment(on_day), **columns)
-
-    refresh_measurements(store, edits(loaded(1, "2024-03-01"), loaded(2, "2024-03-10 02:30")))
-    later = edits(
-        loaded(1, "2024-03-01", content="x" * 3000),
-        loaded(2, "2024-03-10 02:30"),
-        loaded(3, "2024-03-10 02:30"),
-        loaded(4, "2024-03-11", content="x" * 3000),
-    )
-    assert rows_of(refresh_measurements(store, later), "id", "is_reasonable_length") == [(1, 0), (2, 0), (3, 0), (4, 1)]
-
-
 def test_an_increment_rescores_namesakes_but_no_bystander_and_counts_once(spark, tmp_path, store, edits, log_rows):
     tables = {
         "articles": [(1, "Ann", "Story 1"), (2, "Ann", "Story 1"), (3, "Ann", "Story 3"), (4, "Ann", "Story 4")],

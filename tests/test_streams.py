@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from copydesk.queries import streams_sql
 from copydesk.queries.defaults import WEEKS
 from copydesk.streaming.categories import CategoryFlags
-from copydesk.streaming.edits import CriteriaRegressions, EditExposure, LiveStatus
+from copydesk.streaming.edits import CriteriaRegressions, EditExposure, LiveStatus, MeasuredVersions
 from copydesk.streaming.runner import Arrivals
 from copydesk.streaming.scores import LiveScores
 from copydesk.streaming.visibility import DuplicateAlerts, LastVisibleDays, LoadMonitor, VisibilityIngest
@@ -22,6 +22,7 @@ JOBS = {
     "visibility_ingest": (VisibilityIngest, [LOG]),
     "last_visible_day": (LastVisibleDays, [LOG]),
     "duplicate_alerts": (DuplicateAlerts, [LOG]),
+    "measured_versions": (MeasuredVersions, [HISTORY]),
     "live_status": (LiveStatus, [HISTORY]),
     "criteria_regressions": (CriteriaRegressions, [HISTORY]),
     "category_flags": (CategoryFlags, ["title_entities", "tag_entities"]),
