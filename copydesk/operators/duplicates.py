@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from copydesk.functions.text import duplicate_key
 from copydesk.operators.calendar import on_calendar_days
-from copydesk.operators.joins import with_group_figures
 from copydesk.periods import Span
 from copydesk.sources.tables import Sources
 
@@ -15,19 +14,20 @@ GROUP = ("day_date", "dup_check")
 def possible_duplicates(articles: DataFrame, visibility: DataFrame) -> DataFrame:
     """One row per article and day that may be in a duplicate group, with its text, `dup_check` and log rows `n_rows`.
 
-    An article that is logged once and has no namesake is in no group. That rules out most of the log by id, before
-    its rows are widened by their keys. Namesakes are found by hash, so a collision only lets a harmless row through.
+    An article that is logged once and is alone with its key is in no group. That rules out most of the log by id,
+    before its rows are widened by their keys. Keys are counted by hash; a collision only lets a harmless row through.
     """
     keyed = articles.withColumnRenamed("id", "article_id").withColumn("dup_check", duplicate_key())
-    hashed = keyed.select("article_id", F.xxhash64("dup_check").alias("key_hash"))
-    namesakes = with_group_figures(
-        hashed, ["key_hash"], "article_id", (F.count("*") > 1).alias("has_namesake"), having="has_namesake"
+    alone = (
+        keyed.groupBy(F.xxhash64("dup_check"))
+        .agg(F.min("article_id").alias("article_id"), (F.count("*") == 1).alias("is_alone"))
+        .where("is_alone")
     )
     return (
         visibility.groupBy("article_id", "day_date")
         .agg(F.count("*").alias("n_rows"))
-        .join(namesakes, "article_id", "left")
-        .where(F.col("has_namesake") | (F.col("n_rows") > 1))
+        .join(alone, "article_id", "left")
+        .where(F.col("is_alone").isNull() | (F.col("n_rows") > 1))
         .select("article_id", "day_date", "n_rows")
         .join(keyed, "article_id")
     )
