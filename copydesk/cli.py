@@ -216,6 +216,7 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         result = args.run(spark or build_session(), args)
     except (CommandError, GateError, IncompleteImportError, MalformedDayError, TableExistsError) as refusal:

@@ -18,7 +18,8 @@ def strip_tags(html: Column | str) -> Column:
     # Cut at every `<`, a piece is the rest of a tag and then text. One without `>` lies wholly inside a tag.
     pieces = F.split(F.concat(F.lit(">"), html), "<")
     texts = F.transform(pieces, lambda piece: F.when(piece.contains(">"), F.substr(piece, F.instr(piece, ">") + 1)))
-    unclosed_end = F.regexp_extract(F.substring_index(html, ">", -1), "(?s)<.*", 0)
+    after_tags = F.substring_index(html, ">", -1)
+    unclosed_end = F.substr(after_tags, F.instr(F.concat(after_tags, F.lit("<")), "<"))
     return F.concat(F.concat_ws("", texts), unclosed_end)
 
 

@@ -14,7 +14,7 @@ from copydesk.sources.tables import Sources
 
 def every_day(spark: SparkSession, span: Span) -> DataFrame:
     """Each date of the span as `day_date`, without asking a calendar table."""
-    offsets = spark.range(span.n_days, numPartitions=1)
+    offsets = spark.range(len(span.days()), numPartitions=1)
     return offsets.select(F.date_add(day_literal(span.start), F.col("id").cast("int")).alias("day_date"))
 
 

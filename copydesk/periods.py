@@ -69,9 +69,8 @@ class Span:
         """The span widened so that it cuts no period."""
         return Span(self.grain, self.grain.first_day(self.start), self.grain.last_day(self.end))
 
-    @property
-    def n_days(self) -> int:
-        return (self.end - self.start).days + 1
+    def days(self) -> list[date]:
+        return [self.start + offset * ONE_DAY for offset in range((self.end - self.start).days + 1)]
 
     def holds(self, day: str = "day_date") -> Column:
         """Whether a date column lies in the span. The bounds are literals, so the test reaches the scan."""

@@ -1,5 +1,6 @@
 """A backfill that publishes period by period and can be stopped and started again at any point."""
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -7,17 +8,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from copydesk.operators.calendar import period_bounds, period_days
-from copydesk.operators.reports import criteria_rates, score_summary
+from copydesk.operators.calendar import period_days
 from copydesk.periods import Span
 from copydesk.plans.gates import OPEN_GATES, GateMinimums
 from copydesk.plans.publishing import RATES, SCORES, Publication, Report, refresh_dashboards
-from copydesk.plans.report_run import report_unloaded_days
+from copydesk.plans.report_run import compute_figures
 from copydesk.plans.working_tables import WorkingTables
-from copydesk.session import concurrently, materialize
 from copydesk.sources.store import Store
 from copydesk.sources.tables import Sources
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Backfill:
@@ -31,8 +32,8 @@ class Backfill:
 
     def run(self) -> DataFrame:
         """Make all appends that are still missing, and return the rebuilt dashboards side by side."""
-        for _ in self.appends():
-            pass
+        for period_id, report in self.appends():
+            log.info("Appended period %s to the %s history", period_id, report.stem)
         return refresh_dashboards(self.store, self.span.grain)
 
     def appends(self) -> Iterator[tuple[int, Report]]:
@@ -49,7 +50,8 @@ class Backfill:
             return
         open_span = replace(self.span, start=missing[0][0].first_day, end=missing[-1][0].last_day)
         # The gates are meant for the whole span. Once anything is appended they have been passed.
-        figures = self._figures(open_span, OPEN_GATES if any(done.values()) else self.minimums)
+        minimums = OPEN_GATES if any(done.values()) else self.minimums
+        figures, _ = compute_figures(WorkingTables(self.sources, self.store, open_span, minimums))
         for period, report in missing:
             of_period = figures[report].where(F.col("period_id") == period.period_id)
             publications[report].append(of_period, self.computed_at)
@@ -61,15 +63,3 @@ class Backfill:
             F.min("day_date").alias("first_day"), F.max("day_date").alias("last_day")
         )
         return sorted(periods.collect(), key=lambda period: period.first_day)
-
-    def _figures(self, span: Span, minimums: GateMinimums) -> dict[Report, DataFrame]:
-        spark = self.store.spark
-        tables = WorkingTables(self.sources, self.store, span, minimums)
-        criteria, _ = concurrently(spark, tables.replace_criteria, lambda: report_unloaded_days(self.sources, span))
-        bounds = period_bounds(self.sources, span.grain)
-        rates, scores = concurrently(
-            spark,
-            lambda: materialize(criteria_rates(criteria, bounds)),
-            lambda: materialize(score_summary(tables.replace_scores(criteria), bounds)),
-        )
-        return {RATES: rates, SCORES: scores}

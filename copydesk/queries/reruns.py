@@ -23,6 +23,7 @@ from copydesk.plans.publishing import (
     STAMP,
     Publication,
     TableExistsError,
+    append_run,
     audit_stamp,
     refresh_dashboards,
 )
@@ -83,7 +84,7 @@ def latest_dashboards(
         return materialize(rates_and_scores(criteria, period_bounds(sources, grain)))
 
     for (stamp, _), figures in zip(runs, concurrently(spark, *[partial(compute, *run) for run in runs])):
-        concurrently(spark, *[partial(each.append, figures, stamp) for each in _publications(store, grain)])
+        append_run(store, grain, {RATES: figures, SCORES: figures}, stamp)
     # Three rows per period.
     position = F.row_number().over(Window.orderBy(F.desc("period_id"), "inv_category"))
     return refresh_dashboards(store, grain).withColumn("row_position", position)

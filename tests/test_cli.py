@@ -69,6 +69,10 @@ def test_ready_fails_until_every_day_is_loaded(run):
     assert run("ready --sources {example} --days 2024-01-31 2024-02-02") == 1
 
 
+def test_ready_fails_beyond_the_end_of_the_calendar(run):
+    assert run("ready --sources {example} --as-of 2031-01-01") == 1
+
+
 def test_build_replaces_one_working_table(run, store):
     assert run("build duplicates --sources {example} --store {store} --grain week --as-of 2024-01-15") == 0
     assert rows_of(store.table("duplicate_groups_weekly").read(), "dup_check") == [("BobBeta",)]
