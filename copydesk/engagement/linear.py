@@ -24,6 +24,8 @@ _NOISE = 1e-20
 
 @dataclass(frozen=True)
 class LinearModel:
+    """An intercept, and a coefficient for each feature column."""
+
     intercept: float
     coefficients: Mapping[str, float]
 
@@ -42,6 +44,7 @@ def save_models(table: Table, models: Mapping[str, LinearModel]) -> None:
 
 
 def load_model(table: Table, target: str) -> LinearModel:
+    """Read back the model that `save_models` stored for a target."""
     terms = {row.term: row.coefficient for row in table.read().where(F.col("target") == target).collect()}
     return LinearModel(terms.pop(INTERCEPT), terms)
 
@@ -71,6 +74,7 @@ class Cells:
         self.total_squares = self._squares_around(self.mean)
 
     def values(self, name: str) -> np.ndarray:
+        """A column's value in each cell."""
         return np.array(self._columns.get(name, ()), dtype=float)
 
     def share(self, name: str) -> float:
@@ -92,6 +96,7 @@ class Cells:
         return LinearModel(self.mean + offset, dict.fromkeys(names, 0.0) | dict(zip(used, slopes)))
 
     def residual_squares(self, model: LinearModel) -> float:
+        """The sum of the model's squared errors over all rows."""
         predictions = model.intercept + sum(self.values(name) * value for name, value in model.coefficients.items())
         squares = self._squares_around(predictions)
         return squares if squares > _NOISE * self.total_squares else 0.0

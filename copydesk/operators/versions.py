@@ -30,6 +30,7 @@ def dated_versions(versions: DataFrame) -> DataFrame:
 
 
 def visible_versions(versions: DataFrame) -> DataFrame:
+    """The edits that were open to readers and can be placed in time."""
     return dated_versions(versions).where(is_visible())
 
 

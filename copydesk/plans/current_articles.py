@@ -17,6 +17,7 @@ RECENCY = ("updated_at", "loaded_at", "title", "author_name", "visibility_aspect
 
 
 def current_articles(store: Store) -> KeyedTable:
+    """The table of each article's newest edit, hidden or not."""
     return store.keyed_table("current_articles", SCHEMA, ["id"])
 
 

@@ -31,12 +31,14 @@ class WorkingTables:
     minimums: GateMinimums = OPEN_GATES
 
     def replace_categories(self) -> DataFrame:
+        """Whether each visible article has a category."""
         sources = self.sources
         visible = visible_articles(sources.articles, sources.article_visibility, self.span)
         categories = category_detected(visible, sources.title_entities, sources.tag_entities)
         return self._replace("category_detected", categories, self.minimums.categories)
 
     def replace_duplicates(self) -> DataFrame:
+        """Each day's duplicate groups."""
         return self._replace("duplicate_groups", duplicate_groups(self.sources, self.span), self.minimums.duplicates)
 
     def replace_snapshot(self) -> DataFrame:
@@ -55,6 +57,7 @@ class WorkingTables:
         return self._replace("article_criteria", criteria, self.minimums.criteria)
 
     def replace_scores(self, criteria: DataFrame) -> DataFrame:
+        """Each article's score per period, from the stored criteria."""
         return self._replace("article_scores", article_scores(criteria))
 
     def _replace(self, stem: str, rows: DataFrame, min_rows: int = 0) -> DataFrame:

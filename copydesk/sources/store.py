@@ -104,17 +104,16 @@ class Table:
 class LogTable(Table):
     """A table that grows by appends, each of which counts in full or not at all."""
 
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add `rows` and return them as stored.
+    def append(self, rows: DataFrame, label: str) -> DataFrame:
+        """Add `rows` unless rows with this label were added before, and return the label's rows as stored.
 
-        Rows with a `label` are added only once: given again, it returns what was stored the first time. A label is
-        remembered until its folder has been superseded and expired.
+        A label is remembered until its folder has been superseded and expired.
         """
         for write in self._writes():
-            if label and write.label == label and self._is_complete(write):
+            if write.label == label and self._is_complete(write):
                 return self._scan([write.path], rows.schema)
         self._fold_if_due()
-        return self._write(rows, "added" if label is None else f"added-{_checked(label)}")
+        return self._write(rows, f"added-{_checked(label)}")
 
 
 class KeyedTable(Table):
@@ -164,7 +163,10 @@ class Store:
     """A folder of tables on shared storage, and the catalog database in which its published tables appear."""
 
     def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None) -> None:
-        """Without a `root`, the store is a new, empty one in the session's shared folder."""
+        """Without a `root`, the store is a new, empty one in the session's shared folder.
+
+        Give a store the same `database` every time, and give that name to no other store.
+        """
         self.spark = spark
         self.root = files.qualified(spark, str(root)) if root else scratch_folder(spark, "store")
         self.database = Database(spark, database or name_after("copydesk", self.root), f"{self.root}/.catalog")

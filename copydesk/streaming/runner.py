@@ -21,6 +21,7 @@ class Arrivals:
     files_per_batch: int = 10_000
 
     def stream(self, name: str) -> DataFrame:
+        """A source table as a stream of its files, with its declared schema."""
         path = table_path(self.folder, name)
         if files.is_file(self.spark, path):
             # The file source wants a folder or a pattern, so a single file is spelled as a pattern.
@@ -57,11 +58,16 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Go on where the job last stopped: at every `interval`, or without one until it has caught up."""
+        spark, progress = self.store.spark, self.store.path(f"{self.name}_progress")
+        # Starting over would number the batches from 0 again, and the tables would take them for replays.
+        has_tables = any(name.startswith(self.name) for name in files.entries(spark, self.store.root))
+        if has_tables and not files.exists(spark, progress):
+            raise RuntimeError(f"The tables of {self.name} have lost their record of progress, {progress}")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.changes()
             .writeStream.outputMode("update")
-            .option("checkpointLocation", self.store.path(f"{self.name}_progress"))
+            .option("checkpointLocation", progress)
             .foreachBatch(lambda batch, number: self.apply(batch, f"batch{number}"))
             .trigger(**trigger)
             .start()

@@ -56,7 +56,7 @@ class VisibilityIngest(StreamJob):
 
     @property
     def quarantine(self) -> LogTable:
-        return self.store.log_table("visibility_quarantine", f"{SCHEMAS['article_visibility']}, reason STRING")
+        return self.store.log_table(f"{self.name}_quarantine", f"{SCHEMAS['article_visibility']}, reason STRING")
 
     def changes(self) -> DataFrame:
         rows = self.arrivals.stream("article_visibility")

@@ -57,10 +57,10 @@ def test_a_label_is_appended_once_unless_its_write_was_cut_short(store, frame, m
     table.append(frame((1, "a"), (1, "a")), "first")
     table.append(frame((2, "b")), "second")
     Path(table.folders()[-1].removeprefix("file:"), "_SUCCESS").unlink()
-    for _ in range(2):
+    for label in ("third", "fourth"):
         assert_rows(table.append(frame((2, "b"), (3, "c")), "second"), [(2, "b"), (3, "c")])
-        table.append(frame((4, "no label")))
-    assert_rows(table.read(), [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (4, "no label"), (4, "no label")])
+        table.append(frame((4, "d")), label)
+    assert_rows(table.read(), [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (4, "d"), (4, "d")])
     assert len(table.folders()) <= max_folders
 
 

@@ -98,6 +98,12 @@ def test_invalid_rows_are_quarantined_once_with_their_reason(spark, tmp_path, st
     assert rows_of(job.quarantine.read(), "reason") == [("bad_day",), ("bad_day",), ("no_article",), ("no_day",)]
 
 
+def test_a_job_refuses_tables_whose_progress_is_unknown(spark, empty_portal, store):
+    store.log_table("duplicate_alerts_sightings").append(spark.range(1), "batch0")
+    with pytest.raises(RuntimeError, match="lost their record of progress"):
+        DuplicateAlerts(Arrivals(spark, empty_portal), store).start()
+
+
 def test_a_job_started_with_an_interval_keeps_taking_in_files(spark, tmp_path, store):
     portal = write_portal(tmp_path / "portal", {LOG: [shown(1, "2025-01-01", "2025-01-02 12:00")]})
     job = LoadMonitor(Arrivals(spark, portal), store)
