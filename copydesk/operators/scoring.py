@@ -27,9 +27,10 @@ def article_snapshot(versions: DataFrame, status: DataFrame, article_types: Data
 
     Tied versions that differ, and conflicting labels, each give a row. An article without a label drops out.
     """
-    chosen = versions_at_status(versions, status, span, _judged_facts)
-    labelled = chosen.join(article_types.distinct(), "article_id")
-    return labelled.select("article_id", "is_premium", *_VERSION_COLUMNS, *VERSION_CRITERIA)
+    # Labels are joined while an article still has one row per period, however many of its versions tie.
+    labelled = status.join(article_types.distinct(), "article_id")
+    chosen = versions_at_status(versions, labelled, span, _judged_facts)
+    return chosen.select("article_id", "is_premium", *_VERSION_COLUMNS, *VERSION_CRITERIA)
 
 
 def authors_with_bio(authors: DataFrame) -> DataFrame:
@@ -50,8 +51,8 @@ def article_criteria(
     )
     copied = duplicates.select(F.col("day_date").alias(LAST_DAY), "dup_check", F.lit(True).alias("is_copied"))
 
-    judged = snapshot.join(categorised, "article_id", "left")
-    # A wire desk can hold a large part of all articles, under one author and a few stock titles.
+    # Any of these keys can be hot: a ticker with many tied versions, a stock title, a wire desk.
+    judged = join_hot_keys(snapshot, categorised, ["article_id"], "left")
     judged = join_hot_keys(judged, copied, [LAST_DAY, "dup_check"], "left")
     judged = join_hot_keys(judged, authors_with_bio(authors), ["author_id"], "left")
     return judged.select(

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from copydesk import Sources
-from copydesk.operators.scoring import judge_articles
+from copydesk.operators.scoring import article_criteria, judge_articles
 from copydesk.queries.defaults import MONTHS
 from copydesk.queries.index import all_queries
 
@@ -79,6 +79,36 @@ def test_a_body_is_cleaned_once_and_only_after_the_bloom_filter(spark, small_por
     assert plan.rindex("bloom_bits") < plan.index("split(")
 
 
+def test_a_hot_article_title_and_author_are_each_split(spark, settings, capsys):
+    settings(
+        {
+            "spark.sql.shuffle.partitions": 32,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    half_hot, on_day = "if(id % 2 = 0, 0, id)", "DATE '2025-01-31'"
+    snapshot = spark.range(60_000, numPartitions=8).selectExpr(
+        "sha2(string(id), 256) AS filler",
+        f"{half_hot} AS article_id",
+        f"{half_hot} AS author_id",
+        f"string({half_hot}) AS dup_check",
+        f"{on_day} AS last_visible_day_in_period",
+    )
+    keys = spark.range(100)
+    judged = article_criteria(
+        snapshot,
+        authors=keys.selectExpr("id AS author_id", "1 AS author_bio_flag"),
+        categories=keys.selectExpr("id", "1 AS article_category_detected"),
+        duplicates=keys.selectExpr(f"{on_day} AS day_date", "string(id) AS dup_check").distinct(),
+    )
+    assert len(judged.collect()) == 60_000
+    judged.explain()
+    assert capsys.readouterr().out.count("SortMergeJoin(skew=true)") == 3
+
+
 def test_the_fix_list_is_cut_before_its_shuffle(spark, small_portal, steps_of):
     limits = named(steps_of(all_queries()["paid_fix_list"](spark, small_portal)), "WindowGroupLimit")
     assert any("Partial" in step for step in limits)
