@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from copydesk.operators.joins import join_hot_keys, with_group_figures
-from copydesk.sources.store import Store
+from copydesk.sources.scratch import stored
 
 
 def clusters_by_shared_key(memberships: DataFrame) -> DataFrame:
@@ -17,14 +17,25 @@ def clusters_by_shared_key(memberships: DataFrame) -> DataFrame:
 
     Returns each node with `cluster_id`, the smallest node of its cluster.
     """
+    held = stored(memberships.distinct())
+    roots = _contract(_edges_to_smallest_holder(held))
+    nodes = held.select("node").distinct()
+    return nodes.join(roots, "node", "left").select("node", F.coalesce("parent", "node").alias("cluster_id"))
+
+
+def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
+    """Each linked `node` with `parent`, the smallest node of its component. That smallest node has no row."""
+    return _contract(
+        _distinct_edges(links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")))
+    )
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     # Each pass is stored as a table, which also gives the planner its true size.
-    scratch = Store(memberships.sparkSession)
-    held = scratch.table("memberships").replace(memberships.distinct())
-    edges = scratch.table("edges").replace(_edges_to_smallest_holder(held))
+    edges = stored(edges)
     while not _are_stars(edges):
-        edges = scratch.table("edges").replace(_large_star(_small_star(edges)))
-    nodes = held.select("node").distinct()
-    return nodes.join(edges, "node", "left").select("node", F.coalesce("parent", "node").alias("cluster_id"))
+        edges = stored(_large_star(_small_star(edges)))
+    return edges
 
 
 def _edges_to_smallest_holder(held: DataFrame) -> DataFrame:

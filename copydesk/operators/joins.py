@@ -16,6 +16,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     """A hash of the keys. Equal values of different types hash differently, and would silently fail to match."""
     for key in keys:
@@ -32,11 +40,8 @@ def join_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     that out. Joining on a hash of the keys as well gives the join a partitioning that no neighbouring step
     shares, and lets it sort long text keys by eight bytes.
     """
-    key_hash = _key_hash(rows, lookup, keys)
-    joined = rows.withColumn("key_hash", key_hash).join(
-        lookup.withColumn("key_hash", key_hash), ["key_hash", *keys], how
-    )
-    return joined.drop("key_hash")
+    name, key_hash = spare_name(rows, "key_hash"), _key_hash(rows, lookup, keys)
+    return rows.withColumn(name, key_hash).join(lookup.withColumn(name, key_hash), [name, *keys], how).drop(name)
 
 
 def with_group_figures(
