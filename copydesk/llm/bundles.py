@@ -1,8 +1,8 @@
 """Keeping records in seekable Zstandard bundles, with a Parquet index from record ids to their places.
 
 Tasks stream the bundles straight into the folder, which may be on any shared file system that Arrow can reach. A
-bundle gets its name, a hash of its seek table, only once it is complete, and it counts only if the index lists it.
-Spark commits the index, so a lost or repeated task can neither lose nor double a record.
+bundle gets its name, which ends in a hash of its seek table, only once it is complete, and it counts only if the index
+lists it. Spark commits the index, so a lost or repeated task can neither lose nor double a record.
 """
 
 import hashlib
@@ -16,6 +16,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from copydesk.llm.seekable import FrameReader, FrameWriter
@@ -80,7 +81,7 @@ def _write(
     file_system, root = _bundle_folder(folder)
     file_system.create_dir(root)
     frames = in_slices(batches, layout.frame_bytes, "record")
-    for first_frame in frames:
+    for serial, first_frame in enumerate(frames):
         unfinished, places = f"{root}/.{uuid.uuid4().hex}.unfinished", []
         with file_system.open_output_stream(unfinished, compression=None) as stream:
             writer = FrameWriter(stream, layout.level)
@@ -90,7 +91,8 @@ def _write(
                 for record_id, record in zip(frame["record_id"].to_pylist(), records):
                     places.append({"record_id": record_id, "frame": number, "offset": offset, "length": len(record)})
                     offset += len(record)
-            name = hashlib.sha256(writer.finish() + places[0]["record_id"].encode()).hexdigest()[:32] + suffix
+            digest = hashlib.sha256(writer.finish()).hexdigest()[:24]
+        name = f"{TaskContext.get().partitionId():06}-{serial:04}-{digest}{suffix}"
         file_system.move(unfinished, f"{root}/{name}")
         yield pa.RecordBatch.from_pylist(places).append_column("bundle", pa.repeat(name, len(places)))
 
