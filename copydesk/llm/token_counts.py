@@ -1,8 +1,9 @@
 """Token counts without token ids.
 
 The tokenizer sees each distinct pre-token of the corpus once. A document's count is the sum, over its pre-tokens, of
-frequency times pieces. The commonest pre-tokens, which would be the hot keys of that join, are broadcast; all others
-are joined by a shuffle, so the size of the broadcast changes the cost and never the result.
+frequency times pieces. The commonest pre-tokens, which would be the hot keys of that join, are broadcast and joined
+in the task that reads the text; all others are joined by a shuffle. The size of the broadcast changes the cost, and
+never the result.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,16 +12,18 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from copydesk.llm.corpus import keyed_texts
 from copydesk.llm.vocabularies import Vocabulary, vocabulary_loader
 from copydesk.llm.words import in_slices
-from copydesk.sources.scratch import stored
+from copydesk.sources.scratch import Scratch, stored
 
 SLICE_BYTES = 4 << 20
 MAX_BROADCAST_BYTES_EACH = 48
+PARTLY_COUNTED_SCHEMA = "n_bytes long, n_common long, rare array<struct<pre_token: string, frequency: long>>"
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str, max_broadcast: int = 1 << 18) -> DataFrame:
@@ -34,31 +37,22 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, max_broadcast: int =
     """
     load = vocabulary_loader(tokenizer_path)
     texts = keyed_texts(documents)
-    pieces = stored(_pieces_per_pre_token(texts, load))
-    common = F.broadcast(_commonest(pieces, max_broadcast))
-    document = ["doc_id", "text_hash", "n_bytes"]
-    n_tokens = F.col("frequency") * F.col("n_pieces")
-
-    # All common pre-tokens of a document shrink to one row before anything is shuffled.
-    partly_counted = (
-        _frequencies(texts, load)
-        .join(common, "pre_token", "left")
-        .groupBy(*document, F.when(F.col("n_pieces").isNull(), F.col("pre_token")).alias("pre_token"))
-        .agg(
-            F.sum(n_tokens).alias("n_common"),
-            F.sum("frequency").alias("frequency"),
-            F.count_if("opens_row").alias("n_copies"),
+    with Scratch(documents.sparkSession) as scratch:
+        pieces = scratch.stored(_pieces_per_pre_token(texts, load))
+        join_common = partial(_join_common, load, _broadcast_commonest(pieces, max_broadcast))
+        schema = f"{texts.select('key').schema.toDDL()}, {PARTLY_COUNTED_SCHEMA}"
+        # A stored row's number is a shorter handle than its key, and stays the same if a task is repeated.
+        row = F.monotonically_increasing_id()
+        partly_counted = stored(texts.mapInArrow(join_common, schema).withColumn("row", row))
+        rare_sums = stored(
+            partly_counted.select("row", F.inline("rare"))
+            .join(pieces, "pre_token")
+            .groupBy("row")
+            .agg(F.sum(F.col("frequency") * F.col("n_pieces")).alias("n_rare"))
         )
-    )
-    # That row has no pre-token left to join on, and is spread by its document instead.
-    spread = F.when(F.col("pre_token").isNull(), F.xxhash64(*document)).otherwise(F.xxhash64("pre_token"))
-    return (
-        partly_counted.withColumn("spread", spread)
-        .join(pieces.withColumn("spread", F.xxhash64("pre_token")), ["spread", "pre_token"], "left")
-        .groupBy(*document)
-        .agg(F.sum(F.coalesce("n_common", n_tokens, F.lit(0))).alias("n_all"), F.sum("n_copies").alias("n_copies"))
-        .select("doc_id", "n_bytes", F.expr("n_all DIV n_copies").alias("n_tokens"))
-    )
+    n_tokens = F.col("n_common") + F.zeroifnull("n_rare")
+    counted = partly_counted.join(rare_sums, "row", "left").select("key", "n_bytes", n_tokens.alias("n_tokens"))
+    return counted.distinct().select("key.doc_id", "n_bytes", "n_tokens")
 
 
 def _pieces_per_pre_token(texts: DataFrame, load: Callable[[], Vocabulary]) -> DataFrame:
@@ -71,7 +65,7 @@ def _pieces_per_pre_token(texts: DataFrame, load: Callable[[], Vocabulary]) -> D
     )
 
 
-def _commonest(pieces: DataFrame, max_rows: int) -> DataFrame:
+def _broadcast_commonest(pieces: DataFrame, max_rows: int) -> Broadcast:
     """The short pre-tokens above the lowest level of use that leaves at most `max_rows` of them."""
     level = F.floor(4 * F.log2("n_uses")).alias("level")
     short = pieces.where(F.octet_length("pre_token") <= MAX_BROADCAST_BYTES_EACH)
@@ -82,18 +76,7 @@ def _commonest(pieces: DataFrame, max_rows: int) -> DataFrame:
         if n_rows > max_rows:
             short = short.where(level > found_level)
             break
-    return short.select("pre_token", "n_pieces")
-
-
-def _frequencies(texts: DataFrame, load: Callable[[], Vocabulary]) -> DataFrame:
-    """A row per input row and distinct pre-token, or one without a pre-token for an empty text."""
-    sized = texts.select("key.*", F.octet_length("text").cast("long").alias("n_bytes"), "text")
-    schema = f"{sized.drop('text').schema.toDDL()}, used array<struct<pre_token: string, frequency: long>>"
-    return (
-        sized.mapInArrow(partial(_list_pre_tokens, load), schema)
-        .select("doc_id", "text_hash", "n_bytes", F.posexplode_outer("used").alias("place", "use"))
-        .select("doc_id", "text_hash", "n_bytes", "use.*", (F.zeroifnull("place") == 0).alias("opens_row"))
-    )
+    return pieces.sparkSession.sparkContext.broadcast(short.select("pre_token", "n_pieces").toArrow().combine_chunks())
 
 
 def _tally_pre_tokens(load: Callable[[], Vocabulary], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,14 +93,28 @@ def _count_pieces(load: Callable[[], Vocabulary], batches: Iterator[pa.RecordBat
         yield batch.append_column("n_pieces", pa.array(n_pieces, pa.int64()))
 
 
-def _list_pre_tokens(load: Callable[[], Vocabulary], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_common(
+    load: Callable[[], Vocabulary], common: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each text's tokens in common pre-tokens, and the frequencies of its `rare` ones, which are still to be joined."""
     vocabulary = load()
     for batch in in_slices(batches, SLICE_BYTES):
         lists = vocabulary.pre_tokens(batch["text"])
-        coded = lists.flatten().dictionary_encode()
+        coded = lists.flatten().cast(pa.string()).dictionary_encode()
         uses = (lists.value_parent_indices().to_numpy() << 32) | coded.indices.to_numpy()
         uses, frequencies = np.unique(uses, return_counts=True)
-        pre_tokens = coded.dictionary.cast(pa.string()).take(uses & 0xFFFFFFFF)
-        used = pa.StructArray.from_arrays([pre_tokens, frequencies], ["pre_token", "frequency"])
-        bounds = np.searchsorted(uses >> 32, np.arange(len(batch) + 1))
-        yield batch.drop_columns("text").append_column("used", pa.ListArray.from_arrays(bounds, used))
+        text, code = uses >> 32, uses & 0xFFFFFFFF
+
+        found = common.value["n_pieces"].take(pc.index_in(coded.dictionary, common.value["pre_token"]))
+        n_pieces = found.fill_null(-1).to_numpy()[code]
+        rare = np.flatnonzero(n_pieces < 0)
+        unjoined = pa.record_batch({"pre_token": coded.dictionary.take(code[rare]), "frequency": frequencies[rare]})
+        rare_bounds = np.searchsorted(text[rare], np.arange(len(batch) + 1))
+        yield pa.record_batch(
+            {
+                "key": batch["key"],
+                "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
+                "n_common": np.bincount(text, frequencies * np.maximum(n_pieces, 0), len(batch)).astype(np.int64),
+                "rare": pa.ListArray.from_arrays(rare_bounds, unjoined.to_struct_array()),
+            }
+        )

@@ -15,9 +15,10 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from copydesk.llm.words import SPACE, behind_spaces, cut_strings
+from copydesk.llm.words import behind_spaces, cut_strings
 
 LINE_FEED = 0x0A
+CONTINUATION_BYTES = slice(0x80, 0xC0)
 SPACE_MARK = "\u2581"
 
 
@@ -30,24 +31,25 @@ class Vocabulary(Protocol):
 
 
 class PieceVocabulary:
-    """A SentencePiece model. A pre-token begins at every line feed and every run of spaces."""
+    """A SentencePiece model. A text is cut between any two characters whose facing bytes are adjacent in no piece."""
 
     def __init__(self, content: bytes) -> None:
         self._model = model = SentencePieceProcessor(model_proto=content)
         pieces = model.id_to_piece(list(range(model.get_piece_size())))
-        spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) or "\n" in piece for piece in pieces)
         probe = " A\ufb01\u00a0\t\n  e\u0301 "
         keeps_text = model.normalize(probe) == f" {probe}".replace(" ", SPACE_MARK)
-        if spans_words or not keeps_text or "<0x0A>" not in pieces:
-            raise ValueError("The model must leave texts unnormalised, fall back to bytes and keep words apart")
+        if not keeps_text or "<0x0A>" not in pieces or any("\n" in piece for piece in pieces):
+            raise ValueError("The model must leave texts unnormalised, fall back to bytes and merge no line feed")
+        self._may_merge = np.zeros((256, 256), bool)
+        self._may_merge.flat[_byte_pairs("\n".join(pieces).replace(SPACE_MARK, " ").encode())] = True
+        self._may_merge[LINE_FEED, :] = self._may_merge[:, LINE_FEED] = False
+        self._may_merge[:, CONTINUATION_BYTES] = True
 
     def pre_tokens(self, texts: pa.Array) -> pa.Array:
         # The model reads its own space mark as a space, and puts a space before any text that is not empty.
         is_filled = pc.binary_length(texts).to_numpy() > 0
         raw, text_bounds = behind_spaces(pc.replace_substring_regex(texts.filter(is_filled), SPACE_MARK, " "))
-        data = np.frombuffer(raw + b"\n", np.uint8)
-        is_cut = data == LINE_FEED
-        is_cut[1:] |= (data[1:] == SPACE) & (data[:-1] != SPACE)
+        is_cut = ~self._may_merge.take(_byte_pairs(b"\n" + raw + b"\n"))
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         list_bounds = np.searchsorted(cuts, text_bounds)[np.cumsum([0, *is_filled])]
@@ -89,6 +91,10 @@ class JsonVocabulary:
         return [1 if text in self._added else len(model.tokenize(text)) for text in pre_tokens]
 
 
+def _byte_pairs(data: bytes) -> np.ndarray:
+    return np.ndarray(len(data) - 1, ">u2", data, strides=(1,))
+
+
 def _any_of(strings: list[str]) -> re.Pattern:
     return re.compile("|".join(map(re.escape, sorted(strings, key=len, reverse=True))) or "(?!)")
 
