@@ -1,5 +1,7 @@
 """The health of the upstream loads: how late rows arrive, and which days came in short or double."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +37,7 @@ def scheduled_run_coverage(versions: DataFrame, visibility: DataFrame, span: Spa
     """For each weekly and monthly run that reports on the span, how many of its rows had arrived when it started.
 
     A run starts at noon on the day after its period. Rows that it missed are the reason to run the period again.
+    The span only chooses the runs: each is counted over its whole period.
     """
     run_days = F.create_map(
         F.lit(Grain.WEEK.value),
@@ -42,11 +45,13 @@ def scheduled_run_coverage(versions: DataFrame, visibility: DataFrame, span: Spa
         F.lit(Grain.MONTH.value),
         F.date_add(F.last_day("day_date"), 1),
     )
+    in_weeks, in_months = (replace(span, grain=grain).whole_periods().holds() for grain in (Grain.WEEK, Grain.MONTH))
     first_day, last_day = previous_period("run_day", F.col("grain"))
     return (
         _arrivals(versions, visibility)
-        .where(span.holds())
-        .select("table_name", "loaded_at", F.explode(run_days).alias("grain", "run_day"))
+        .where(in_weeks | in_months)
+        .select("*", F.explode(run_days).alias("grain", "run_day"))
+        .where(F.when(F.col("grain") == Grain.WEEK.value, in_weeks).otherwise(in_months))
         .groupBy("grain", "run_day", "table_name")
         .agg(
             first_day.alias("period_start_day"),

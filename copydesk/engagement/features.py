@@ -23,15 +23,13 @@ def monthly_engagement(engagement: DataFrame, dim_day: DataFrame, span: Span) ->
     """
     months = span.whole_periods()
     days = calendar_days(dim_day, months).select("day_date", F.col("month_id").alias("period_id"))
-    # One bit per day of the month counts the distinct days without a further shuffle.
-    n_days = F.bit_count(F.bit_or(F.expr("shiftleft(1L, dayofmonth(day_date))"))).cast("long")
     return (
         engagement.dropna()
         .where(months.holds() & (F.least(*COUNTS) >= 0))
         .join(F.broadcast(days), "day_date")
         .distinct()
         .groupBy("article_id", "period_id")
-        .agg(n_days.alias("n_days"), *[F.sum(count).alias(count) for count in COUNTS])
+        .agg(F.count_distinct("day_date").alias("n_days"), *[F.sum(count).alias(count) for count in COUNTS])
     )
 
 

@@ -1,6 +1,6 @@
 """The checks on the source tables in DuckDB's SQL."""
 
-from copydesk.queries.scoring_sql import DATES, IN_RANGE, POINTS, SHOWN, each, steps
+from copydesk.queries.scoring_sql import DATES, FIRST_DAY, LAST_DAY, POINTS, SHOWN, each, steps
 
 CATEGORY_DETECTION_PATHS_SQL = f"""{steps()},
 paths AS (
@@ -155,7 +155,7 @@ WITH {_ARRIVALS},
 scheduled AS (
     SELECT *, date_trunc(grain, day_date)::DATE AS period_start_day, (period_start_day + duration)::DATE AS run_day
     FROM arrivals, (VALUES ('week', INTERVAL 1 WEEK), ('month', INTERVAL 1 MONTH)) grains(grain, duration)
-    WHERE {IN_RANGE}
+    WHERE period_start_day <= DATE '{LAST_DAY}' AND run_day > DATE '{FIRST_DAY}'
 )
 SELECT grain, run_day, table_name, period_start_day, run_day - 1 AS period_end_day, count(*) AS n_rows,
     count(*) FILTER (loaded_at > run_day + INTERVAL 12 HOURS) AS n_missed, max(loaded_at) AS complete_at,
