@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from copydesk.functions.criteria import VERSION_CRITERIA, per_criterion
 from copydesk.functions.dates import hours_between
 from copydesk.functions.text import fingerprint
-from copydesk.operators.joins import union_all, without_matches
+from copydesk.operators.joins import union_all
 from copydesk.operators.ordering import following, previous, scan_in_order, sum_before, values_at_ranks
 from copydesk.operators.versions import (
+    VERSION_KEY,
     dated_versions,
     is_visible,
     state_changes,
@@ -17,6 +18,7 @@ from copydesk.operators.versions import (
     visible_versions,
 )
 from copydesk.session import materialize, small_frame
+from copydesk.sources.scratch import stored
 
 
 def version_intervals(versions: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def _payload(versions: DataFrame) -> Column:
 
 
 def _idle_edits(versions: DataFrame) -> DataFrame:
-    """The `updated_at` and `payload` of each edit that repeats the one before it, neither being tied with another."""
+    """The `id` and `updated_at` of each edit that repeats the one before it, neither being tied with another."""
     instants = (
         dated_versions(versions)
         .select("id", "updated_at", _payload(versions).alias("payload"))
@@ -99,23 +101,18 @@ def _idle_edits(versions: DataFrame) -> DataFrame:
     )
     state = F.struct("payload", "is_tied")
     compared = scan_in_order(instants, "id", "updated_at", before=previous(state))
-    return compared.where(~F.col("is_tied") & (state == F.col("before"))).select("updated_at", "payload")
+    return compared.where(~F.col("is_tied") & (state == F.col("before"))).select(*VERSION_KEY)
 
 
 def compact_versions(versions: DataFrame) -> DataFrame:
     """The history without resent rows and without edits that changed nothing. Scores come out the same from it.
 
-    Versions are compared by fingerprint. Bodies cross a single shuffle, in which resent rows merge, keeping their
-    earliest arrival, and meet the list of idle edits.
+    Idle edits are found by fingerprint, on narrow rows, and then removed by their article and time. So bodies are
+    hashed once, and cross a single shuffle, in which resent rows merge and keep their earliest arrival.
     """
-    version = ["updated_at", "payload"]
-    carried = [name for name in versions.columns if name not in ("updated_at", "loaded_at")]
-    once_each = (
-        versions.withColumn("payload", _payload(versions))
-        .groupBy(*version)
-        .agg(F.min("loaded_at").alias("loaded_at"), *[F.first(name).alias(name) for name in carried])
-    )
-    return without_matches(once_each, _idle_edits(versions), version).select(*versions.columns)
+    wanted = versions.join(stored(_idle_edits(versions)), list(VERSION_KEY), "left_anti")
+    once_each = wanted.groupBy(*versions.drop("loaded_at").columns).agg(F.min("loaded_at").alias("loaded_at"))
+    return once_each.select(*versions.columns)
 
 
 def compaction_summary(versions: DataFrame, kept: DataFrame) -> DataFrame:
