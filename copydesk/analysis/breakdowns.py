@@ -126,7 +126,7 @@ def threshold_sensitivity(
 ) -> DataFrame:
     """The pass rate that each length rule would give in each period. Of tied versions, any may pass."""
     lengths = F.length("title").alias("title_length"), text_length("content").alias("content_length")
-    status = statuses_to_judge(sources, span)
+    status = materialize(statuses_to_judge(sources, span))
     named = {f"rule_{number}": rule for number, rule in enumerate(rules)}
     passes = [
         F.max(within(F.col(f"{measure}_length"), (low, high))).alias(name)

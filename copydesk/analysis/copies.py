@@ -19,6 +19,7 @@ from copydesk.operators.scoring import authors_with_bio
 from copydesk.operators.versions import dated_versions, last_status_asof, versions_at_status, visible_versions
 from copydesk.operators.visibility import visible_days
 from copydesk.periods import Span
+from copydesk.session import materialize
 from copydesk.sources.tables import Sources
 
 
@@ -133,7 +134,7 @@ def historical_duplicate_groups(sources: Sources, span: Span) -> DataFrame:
         return rows.select("id", "updated_at", duplicate_key().alias("dup_check")).dropna()
 
     groups = (
-        versions_at_status(versions, status, span, keys_of)
+        versions_at_status(versions, materialize(status), span, keys_of)
         .groupBy(*GROUP)
         .agg(F.count("*").alias("n_articles"))
         .where(F.col("n_articles") > 1)

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from copydesk.functions.criteria import CRITERIA, article_source, per_criterion, route
 from copydesk.functions.dates import day_literal
 from copydesk.functions.text import duplicate_key, text_length
-from copydesk.operators.scoring import best_scores, days_to_judge, judge_articles
+from copydesk.operators.calendar import period_days
+from copydesk.operators.duplicates import duplicate_groups, under_keys
+from copydesk.operators.scoring import best_scores, days_to_judge, judge_days
+from copydesk.operators.versions import version_facts
 from copydesk.operators.visibility import sightings
 from copydesk.periods import Span
 from copydesk.session import materialize
@@ -19,7 +22,6 @@ SKETCH_BITS = 14
 # The error in rank is at most one over this.
 QUANTILE_ACCURACY = 2_000
 PERCENTILES = (5, 25, 50, 75, 95, 99)
-KEY_BUCKETS = 16_384
 
 
 def daily_sketches(visibility: DataFrame, span: Span) -> DataFrame:
@@ -64,31 +66,30 @@ def length_quantiles(versions: DataFrame, percentiles: Sequence[int] = PERCENTIL
 
 
 def frequent_duplicate_keys(articles: DataFrame, visibility: DataFrame, one_in: int = 500) -> DataFrame:
-    """The keys that hold at least one in `one_in` rows of the log.
+    """The keys that hold at least one in `one_in` rows of the log, and none that hold under half as many.
 
-    Rows are first counted in a fixed number of hash buckets. A frequent key makes its bucket at least as heavy,
-    and no more than `one_in` buckets can be that heavy. Only the keys in those are ever shuffled and counted.
+    After one join, each task folds its keys into heavy-hitter sketches, so no key is shuffled to be counted. Those
+    sketches take no weights, so an article enters one sketch for each binary digit of its row count. Together they are
+    off by less than a quarter of the share asked for.
     """
     logged = visibility.groupBy(F.col("article_id").alias("id")).agg(F.count("*").alias("n_rows"))
-    keyed = (
-        articles.select("id", duplicate_key().alias("dup_check"))
-        .dropna()
-        .withColumn("bucket", F.pmod(F.xxhash64("dup_check"), KEY_BUCKETS))
-    )
-    is_frequent = F.col("approx_rows") * one_in >= F.col("total_rows")
-    heavy_buckets = (
+    keyed = articles.select("id", duplicate_key().alias("dup_check")).dropna()
+    heaviest = F.call_function("approx_top_k", "dup_check", F.lit(8 * one_in), F.lit(24 * one_in))
+    worth = F.expr("shiftleft(1L, digit)")
+    # One row per binary digit.
+    sketches = (
         keyed.join(logged, "id")
-        .groupBy("bucket")
-        .agg(F.sum("n_rows").alias("approx_rows"))
-        .withColumn("total_rows", F.sum("approx_rows").over(Window.partitionBy()))
-        .where(is_frequent)
+        .withColumn("digit", F.explode(F.sequence(F.lit(0), F.ceil(F.log2("n_rows")).cast("int"))))
+        .where(F.bit_get("n_rows", "digit") == 1)
+        .groupBy("digit")
+        .agg(heaviest.alias("heaviest"), (F.count("*") * worth).alias("n_rows"))
     )
     return (
-        keyed.join(F.broadcast(heavy_buckets), "bucket")
-        .join(logged, "id")
+        sketches.withColumn("total_rows", F.sum("n_rows").over(Window.partitionBy()))
+        .select("digit", "total_rows", F.inline("heaviest").alias("dup_check", "n_articles"))
         .groupBy("dup_check")
-        .agg(F.sum("n_rows").alias("approx_rows"), F.max("total_rows").alias("total_rows"))
-        .where(is_frequent)
+        .agg(F.sum(F.col("n_articles") * worth).alias("approx_rows"), F.max("total_rows").alias("total_rows"))
+        .where(4 * one_in * F.col("approx_rows") >= 3 * F.col("total_rows"))
     )
 
 
@@ -98,12 +99,16 @@ def _lot(seed: int, *columns: str) -> Column:
 
 
 def sampled_criteria_rates(sources: Sources, span: Span, fraction: float = 0.1, seed: int = 0) -> DataFrame:
-    """Estimate each period's pass rates from a random fraction of the articles; only their bodies are cleaned."""
-    last_days = days_to_judge(sources, span)
-    drawn_history = sources.with_tables(article_versions=sources.article_versions.where(_lot(seed, "id") < fraction))
-    drawn = judge_articles(drawn_history, span, last_days.where(_lot(seed, "article_id") < fraction))
+    """Estimate each period's pass rates from a random fraction of the articles.
+
+    Every table is cut to the drawn articles where it is read. Only for duplicates do others count: their namesakes.
+    """
+    sample = sources.of_articles(lambda rows, column: rows.where(_lot(seed, column) < fraction))
+    rivals = under_keys(sources, version_facts(sample.article_versions))
+    drawn = judge_days(sample, span, days_to_judge(sample, span), duplicate_groups(rivals, span))
     rates = drawn.groupBy("period_id").agg(F.count("*").alias("n"), *[F.avg(name).alias(name) for name in CRITERIA])
-    periods = last_days.select("period_id").distinct()
+    shown = sources.article_visibility.where(span.holds())
+    periods = shown.join(F.broadcast(period_days(sources, span.grain)), "day_date").select("period_id").distinct()
     return periods.join(F.broadcast(rates), "period_id", "left").select(
         "period_id", per_criterion(lambda name: {"n_sampled": F.zeroifnull("n"), "estimated_rate": F.col(name)})
     )

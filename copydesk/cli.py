@@ -10,21 +10,22 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from copydesk.analysis.intake import source_intake
 from copydesk.periods import Grain, Span
 from copydesk.plans.backfill import Backfill
-from copydesk.plans.delivery import MalformedDayError, VisibleDays, validate_delivery
-from copydesk.plans.gates import DEFAULT_MIN_ROWS, GateError, GateMinimums, require_rows
-from copydesk.plans.publishing import RATES, SCORES, Publication, TableExistsError, refresh_dashboards
+from copydesk.plans.delivery import MalformedDayError, VisibleDays, validate_delivery, visibility_log
+from copydesk.plans.export import export_dashboards
+from copydesk.plans.gates import DEFAULT_MIN_ROWS, GateError, GateMinimums, require_rows, require_warehouse_rows
+from copydesk.plans.publishing import RATES, SCORES, Publication, TableExistsError, refresh_dashboards, withdraw_run
 from copydesk.plans.report_run import report_unloaded_days, run_report
 from copydesk.plans.working_tables import WorkingTables, preview
 from copydesk.queries.index import all_queries
 from copydesk.session import build_session
+from copydesk.sources.conforming import SourceError, read_source
 from copydesk.sources.schemas import SCHEMAS
 from copydesk.sources.store import Store
 from copydesk.sources.tables import Sources
 from copydesk.sources.warehouse import IncompleteImportError, Warehouse, import_table
-from copydesk.streaming.edits import MeasuredVersions
-from copydesk.streaming.runner import Arrivals
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +34,7 @@ WORKING_TABLES = {
     "duplicates": WorkingTables.replace_duplicates,
     "criteria": WorkingTables.replace_criteria,
 }
+RUN_OPTIONS = ("sources", "store", "grain", "dates", "gates")
 REPORTS = {"rates": RATES, "scores": SCORES}
 
 
@@ -40,6 +42,9 @@ class CommandError(Exception):
     """The command cannot go on; the message says why."""
 
 
+REFUSALS = (CommandError, GateError, IncompleteImportError, MalformedDayError, SourceError, TableExistsError)
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name.strip(), value.strip()
@@ -55,6 +60,13 @@ def _store(spark: SparkSession, args: Namespace) -> Store:
     return Store(spark, args.store, args.database)
 
 
+def _warehouse(args: Namespace) -> Warehouse:
+    if not args.url:
+        raise CommandError("The warehouse's JDBC address must be given with --url")
+    lines = args.properties.read_text().splitlines() if args.properties else []
+    return Warehouse(args.url, dict(_pair(line) for line in lines if line.strip()))
+
+
 def _span(args: Namespace) -> Span:
     return Span(args.grain, *args.days) if args.days else Span.previous(args.grain, args.as_of)
 
@@ -71,13 +83,7 @@ def _ready(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Judge the articles of the previous period, or of given days, and publish their rates and scores."""
-    sources, store = _sources(spark, args), _store(spark, args)
-    if args.keep_measurements:
-        if not args.sources:
-            raise CommandError("--keep-measurements watches a folder for new files, so it needs --sources")
-        measured = MeasuredVersions(Arrivals(spark, args.sources), store).catch_up()
-        sources = sources.with_tables(article_versions=measured)
-    return run_report(sources, store, _span(args), _minimums(args)).dashboards
+    return run_report(_sources(spark, args), _store(spark, args), _span(args), _minimums(args)).dashboards
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -100,9 +106,39 @@ def _copy_history(spark: SparkSession, args: Namespace) -> None:
     Publication(_store(spark, args), REPORTS[args.which], args.grain).copy_history(args.name)
 
 
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take a run out of both histories, after a safety copy, and rebuild the dashboards from the other runs."""
+    withdraw_run(_store(spark, args), args.grain, args.stamp)
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Replace both dashboard tables in an SQL warehouse, and fail unless all their rows arrived."""
+    warehouse, tables = _warehouse(args), {RATES: args.rates_table, SCORES: args.scores_table}
+    for table, n_sent in export_dashboards(_store(spark, args), args.grain, warehouse, tables).items():
+        require_warehouse_rows(spark, warehouse, table, n_sent)
+
+
 def _gate(spark: SparkSession, args: Namespace) -> None:
-    """Fail unless a catalog table has enough rows."""
-    require_rows(spark.table(args.name), args.name, args.min_rows)
+    """Fail unless a table of the catalog, or with --url of an SQL warehouse, has enough rows."""
+    if args.url:
+        require_warehouse_rows(spark, _warehouse(args), args.name, args.min_rows)
+    else:
+        require_rows(spark.table(args.name), args.name, args.min_rows)
+
+
+def _intake(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load and type the sources as a report would, and show their rows by day or the column that they lack."""
+    return source_intake(_sources(spark, args))
+
+
+def _append_log(spark: SparkSession, args: Namespace) -> None:
+    """Append Parquet files to the stored visibility log as a named increment, unless that name was applied before."""
+    visibility_log(_store(spark, args)).append(read_source(spark, "article_visibility", args.path), args.name)
+
+
+def _compact_log(spark: SparkSession, args: Namespace) -> None:
+    """Merge the files of each day that several increments of the stored visibility log have rows for."""
+    log.info("Compacted %d days", len(visibility_log(_store(spark, args)).compact()))
 
 
 def _load_delivery(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -115,9 +151,8 @@ def _load_delivery(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _import_table(spark: SparkSession, args: Namespace) -> DataFrame:
     """Import a source table from an SQL warehouse, and check its row count."""
-    lines = args.properties.read_text().splitlines() if args.properties else []
-    warehouse = Warehouse(args.url, dict(_pair(line) for line in lines if line.strip()))
-    return import_table(warehouse, args.warehouse_table, _store(spark, args), args.name, args.slice_by, args.slices)
+    store = _store(spark, args)
+    return import_table(_warehouse(args), args.warehouse_table, store, args.name, args.slice_by, args.slices)
 
 
 def _superseded(spark: SparkSession, args: Namespace) -> None:
@@ -143,7 +178,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
 
 
 def _shared_options() -> dict[str, ArgumentParser]:
-    options = {name: ArgumentParser(add_help=False) for name in ("sources", "store", "grain", "dates", "gates")}
+    options = {name: ArgumentParser(add_help=False) for name in (*RUN_OPTIONS, "warehouse")}
 
     where = options["sources"].add_mutually_exclusive_group()
     where.add_argument("--sources", metavar="FOLDER", help="folder of Parquet tables (default: the catalog)")
@@ -151,7 +186,7 @@ def _shared_options() -> dict[str, ArgumentParser]:
         "--table", type=_pair, action="append", default=[], metavar="NAME=DB.TABLE", help="catalog name of a source"
     )
     options["store"].add_argument("--store", required=True, metavar="FOLDER", help="where the job's tables are kept")
-    options["store"].add_argument("--database", help="catalog database for the histories and dashboards")
+    options["store"].add_argument("--database", help="catalog database for the tables that others read")
     options["store"].add_argument(
         "--from-store", nargs="+", default=[], metavar="NAME", help="sources imported into, or generated in, the store"
     )
@@ -162,6 +197,11 @@ def _shared_options() -> dict[str, ArgumentParser]:
     when.add_argument("--days", type=date.fromisoformat, nargs=2, metavar=("START", "END"), help="both included")
     for gate in fields(GateMinimums):
         options["gates"].add_argument(f"--min-{gate.name}", type=int, default=gate.default, help="default: %(default)s")
+
+    options["warehouse"].add_argument("--url", help="JDBC address")
+    options["warehouse"].add_argument(
+        "--properties", type=Path, metavar="FILE", help="lines of NAME=VALUE, such as user and password"
+    )
     return options
 
 
@@ -176,9 +216,9 @@ def build_parser() -> ArgumentParser:
         return subparser
 
     command("ready", _ready, "sources", "grain", "dates")
-    report = command("report", _report, *shared)
-    report.add_argument("--keep-measurements", action="store_true", help="read bodies from new files only")
-    backfill = command("backfill", _backfill, *shared)
+    command("intake", _intake, "sources")
+    command("report", _report, *RUN_OPTIONS)
+    backfill = command("backfill", _backfill, *RUN_OPTIONS)
     backfill.add_argument("--stamp", type=datetime.fromisoformat, required=True, help="audit stamp, in UTC")
     command("build", _build, "sources", "store", "grain", "dates").add_argument("which", choices=WORKING_TABLES)
     command("dashboards", _dashboards, "store", "grain")
@@ -187,20 +227,30 @@ def build_parser() -> ArgumentParser:
     copy.add_argument("which", choices=REPORTS)
     copy.add_argument("name")
 
-    gate = command("gate", _gate)
+    withdraw = command("withdraw", _withdraw, "store", "grain")
+    withdraw.add_argument("--stamp", type=datetime.fromisoformat, required=True, help="audit stamp of the run")
+
+    export = command("export", _export, "store", "grain", "warehouse")
+    export.add_argument("--rates-table", required=True)
+    export.add_argument("--scores-table", required=True)
+
+    increment = command("append-log", _append_log, "store")
+    increment.add_argument("name")
+    increment.add_argument("path", metavar="FOLDER")
+    command("compact-log", _compact_log, "store")
+
+    gate = command("gate", _gate, "warehouse")
     gate.add_argument("name")
     gate.add_argument("--min-rows", type=int, default=DEFAULT_MIN_ROWS)
 
     delivery = command("load-delivery", _load_delivery, "sources", "store")
     delivery.add_argument("--strict", action="store_true", help="fail on a malformed day, and write nothing")
 
-    jdbc = command("import-table", _import_table, "store")
+    jdbc = command("import-table", _import_table, "store", "warehouse")
     jdbc.add_argument("name", choices=SCHEMAS, metavar="NAME", help="the source table that it is")
-    jdbc.add_argument("--url", required=True, help="JDBC address")
     jdbc.add_argument("--warehouse-table", required=True)
     jdbc.add_argument("--slice-by", required=True, metavar="COLUMN", help="whole-number column to read in ranges")
     jdbc.add_argument("--slices", type=int, default=8)
-    jdbc.add_argument("--properties", type=Path, metavar="FILE", help="lines of NAME=VALUE, such as user and password")
 
     command("superseded", _superseded, "store")
 
@@ -220,7 +270,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         result = args.run(spark or build_session(), args)
-    except (CommandError, GateError, IncompleteImportError, MalformedDayError, TableExistsError) as refusal:
+    except REFUSALS as refusal:
         log.error("%s", refusal)
         return 1
     if result is not None:

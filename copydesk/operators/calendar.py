@@ -11,6 +11,9 @@ from copydesk.functions.dates import day_id, day_literal, month_id, week_id
 from copydesk.periods import Grain, Span
 from copydesk.sources.tables import Sources
 
+# About ten years of whole weeks.
+DAY_CYCLE = 7 * 512
+
 
 def every_day(spark: SparkSession, span: Span) -> DataFrame:
     """Each date of the span as `day_date`, without asking a calendar table."""
@@ -31,14 +34,19 @@ def on_calendar_days(rows: DataFrame, dim_day: DataFrame, span: Span | None = No
 
 
 def days_in(dated: DataFrame) -> Column:
-    """Whether `day_date` is one of the days in `dated`.
+    """Whether `day_date` is one of the days in `dated`, or a whole number of `DAY_CYCLE`s away from one.
 
-    The days go into the plan as literals, one per distinct date, so that a scan skips the files of other days.
+    The days go into the plan as literals, so that a scan skips the partitions of other days. Counting them around a
+    cycle bounds their number, however many false dates the rows hold.
     """
-    # As day numbers, because false days such as the one after 9999-12-31 are beyond Python's dates.
-    numbers = dated.select(F.unix_date("day_date")).dropna().distinct().collect()
-    days = ", ".join(f"date_from_unix_date({number})" for (number,) in numbers)
-    return F.expr(f"day_date IN ({days})") if days else F.lit(False)
+    in_cycle = f"pmod(unix_date(day_date), {DAY_CYCLE})"
+    days = ", ".join(str(day) for (day,) in dated.selectExpr(in_cycle).dropna().distinct().collect())
+    return F.expr(f"{in_cycle} IN ({days})") if days else F.lit(False)
+
+
+def week_in_cycle(day: Column | str) -> Column:
+    """A number for each week of the `DAY_CYCLE`: a bounded way to partition a table by time."""
+    return F.floor(F.pmod(F.unix_date(day), F.lit(DAY_CYCLE)) / 7)
 
 
 def period_bounds(sources: Sources, grain: Grain) -> DataFrame:
@@ -59,12 +67,6 @@ def period_days(sources: Sources, grain: Grain) -> DataFrame:
     return known.select("day_date", F.col(f"{grain}_id").alias("period_id"))
 
 
-def in_periods_of(rows: DataFrame, sources: Sources, span: Span) -> DataFrame:
-    """The rows whose `period_id` is that of a period which the span touches."""
-    periods = period_days(sources, span.grain).where(span.holds()).select("period_id")
-    return rows.join(F.broadcast(periods), "period_id", "left_semi")
-
-
 def generate_calendar(dates: DataFrame, column: str) -> dict[str, DataFrame]:
     """Day, week and month tables for every date from the least to the greatest in a column, by table name."""
     days = dates.agg(F.explode(F.sequence(F.min(column), F.max(column))).alias("day_desc"))

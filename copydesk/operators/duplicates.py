@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from copydesk.functions.text import duplicate_key
 from copydesk.operators.calendar import on_calendar_days
+from copydesk.operators.joins import likely_matches
+from copydesk.operators.visibility import sighting_counts
 from copydesk.periods import Span
 from copydesk.sources.tables import Sources
 
@@ -24,8 +26,7 @@ def possible_duplicates(articles: DataFrame, visibility: DataFrame) -> DataFrame
         .where("is_alone")
     )
     return (
-        visibility.groupBy("article_id", "day_date")
-        .agg(F.count("*").alias("n_rows"))
+        sighting_counts(visibility)
         .join(alone, "article_id", "left")
         .where(F.col("is_alone").isNull() | (F.col("n_rows") > 1))
         .select("article_id", "day_date", "n_rows")
@@ -33,6 +34,16 @@ def possible_duplicates(articles: DataFrame, visibility: DataFrame) -> DataFrame
     )
 
 
+def under_keys(sources: Sources, keys: DataFrame) -> Sources:
+    """The sources without most of the articles, and their log rows, whose present `dup_check` is not in `keys`.
+
+    Nothing is shuffled, and every duplicate group that remains is whole.
+    """
+    holders = likely_matches(sources.articles.withColumn("dup_check", duplicate_key()), keys, ["dup_check"])
+    shown = likely_matches(sources.article_visibility, holders.withColumnRenamed("id", "article_id"), ["article_id"])
+    return sources.with_tables(articles=holders.drop("dup_check"), article_visibility=shown)
+
+
 def possible_duplicates_in(sources: Sources, span: Span) -> DataFrame:
     """`possible_duplicates` on the calendar days of a span."""
     return possible_duplicates(sources.articles, on_calendar_days(sources.article_visibility, sources.dim_day, span))

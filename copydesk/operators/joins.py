@@ -6,9 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Both are powers of two. The filter's words have 64 bits, which makes 16 MiB.
+# Both are powers of two. A full filter has 16 MiB of bits, and takes 80 MiB as a broadcast hash table.
 FILTER_WORDS = 1 << 21
 SALTS = 1 << 8
+BITS_PER_KEY = 4
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -61,14 +62,16 @@ def with_group_figures(
 def likely_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop, without shuffling them, most of the rows whose keys do not occur in `others`, and never one whose do.
 
-    `others` is reduced to a Bloom filter of `FILTER_WORDS` rows at most. Beyond some hundred million keys it fills
-    up and lets everything through, so an exact join must follow.
+    `others` is reduced to a Bloom filter of `FILTER_WORDS` rows at most. It passes about 1% of the other rows at ten
+    million keys and most of them at a hundred million, so it only saves work and an exact join must follow.
     """
     key_hash = _key_hash(rows, others, keys)
     word = key_hash.bitwiseAND(FILTER_WORDS - 1)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(key_hash, 58).cast("int"))
-    bloom = others.groupBy(word.alias("bloom_word")).agg(F.bit_or(bit).alias("bloom_bits"))
-    is_set = (word == F.col("bloom_word")) & (bit.bitwiseAND(F.col("bloom_bits")) != 0)
+    places = [F.shiftrightunsigned(key_hash, 58 - 6 * number).cast("int") for number in range(BITS_PER_KEY)]
+    # A shift uses only the lowest six bits of its distance.
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places])
+    bloom = others.groupBy(word.alias("bloom_word")).agg(F.bit_or(bits).alias("bloom_bits"))
+    is_set = (word == F.col("bloom_word")) & (bits.bitwiseAND(F.bitwise_not("bloom_bits")) == 0)
     return rows.join(F.broadcast(bloom), is_set, "left_semi")
 
 

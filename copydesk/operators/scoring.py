@@ -1,5 +1,7 @@
 """Judging each article, as it stood on its last visible day of a period, against the eight criteria."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,26 +13,30 @@ from copydesk.operators.joins import join_hot_keys
 from copydesk.operators.versions import last_status_asof, version_facts, versions_at_status
 from copydesk.operators.visibility import LAST_DAY, last_visible_day
 from copydesk.periods import Span
+from copydesk.session import materialize
 from copydesk.sources.tables import Sources
 
 SCORE = "article_completeness_score"
 
 _VERSION_COLUMNS = ("date_last_status", LAST_DAY, "period_id", "author_id", "dup_check", "article_source")
+_SNAPSHOT = ("article_id", "is_premium", *_VERSION_COLUMNS, *VERSION_CRITERIA)
 
 
 def _judged_facts(versions: DataFrame) -> DataFrame:
     return version_facts(versions).drop("loaded_at", "visibility_aspects")
 
 
+def _labelled(status: DataFrame, article_types: DataFrame) -> DataFrame:
+    """Labels are joined while an article still has one row per period, however many of its versions tie."""
+    return status.join(article_types.distinct(), "article_id")
+
+
 def article_snapshot(versions: DataFrame, status: DataFrame, article_types: DataFrame, span: Span) -> DataFrame:
-    """The version behind each row of `status`, with its five criteria and the article's paid label.
+    """The version behind each row of the stored `status`, with its five criteria and the article's paid label.
 
     Tied versions that differ, and conflicting labels, each give a row. An article without a label drops out.
     """
-    # Labels are joined while an article still has one row per period, however many of its versions tie.
-    labelled = status.join(article_types.distinct(), "article_id")
-    chosen = versions_at_status(versions, labelled, span, _judged_facts)
-    return chosen.select("article_id", "is_premium", *_VERSION_COLUMNS, *VERSION_CRITERIA)
+    return versions_at_status(versions, _labelled(status, article_types), span, _judged_facts).select(*_SNAPSHOT)
 
 
 def authors_with_bio(authors: DataFrame) -> DataFrame:
@@ -46,17 +52,23 @@ def article_criteria(
     Biographies and categories have no history, so today's count. A duplicate counts on the last visible day only,
     and is looked up by the byline and title that the article had then.
     """
-    categorised = categories.where(F.col("article_category_detected") == 1).select(
-        F.col("id").alias("article_id"), F.lit(True).alias("has_category")
-    )
-    copied = duplicates.select(F.col("day_date").alias(LAST_DAY), "dup_check", F.lit(True).alias("is_copied"))
+    # A ticker with many tied versions is a hot key here.
+    judged = join_hot_keys(snapshot, _categorised(categories), ["article_id"], "left")
+    return _with_other_criteria(judged, snapshot.columns, authors, duplicates)
+
 
-    # Any of these keys can be hot: a ticker with many tied versions, a stock title, a wire desk.
-    judged = join_hot_keys(snapshot, categorised, ["article_id"], "left")
-    judged = join_hot_keys(judged, copied, [LAST_DAY, "dup_check"], "left")
+def _categorised(categories: DataFrame) -> DataFrame:
+    found = categories.where(F.col("article_category_detected") == 1)
+    return found.select(F.col("id").alias("article_id"), F.lit(True).alias("has_category"))
+
+
+def _with_other_criteria(rows: DataFrame, kept: Sequence[str], authors: DataFrame, duplicates: DataFrame) -> DataFrame:
+    copied = duplicates.select(F.col("day_date").alias(LAST_DAY), "dup_check", F.lit(True).alias("is_copied"))
+    # Both keys can be hot: a stock title, a wire desk.
+    judged = join_hot_keys(rows, copied, [LAST_DAY, "dup_check"], "left")
     judged = join_hot_keys(judged, authors_with_bio(authors), ["author_id"], "left")
     return judged.select(
-        *snapshot.columns,
+        *kept,
         flag(F.col("has_bio")).alias("author_bio_shown"),
         flag(F.col("has_category")).alias("article_category_detected"),
         flag(F.col("is_copied").isNull()).alias("no_duplicates"),
@@ -90,14 +102,19 @@ def statuses_to_judge(sources: Sources, span: Span) -> DataFrame:
     return last_status_asof(sources.article_versions, days_to_judge(sources, span), LAST_DAY, span)
 
 
-def judge_articles(sources: Sources, span: Span, last_days: DataFrame | None = None) -> DataFrame:
-    """All steps from the source tables to `article_criteria`, as one lazy plan.
+def judge_articles(sources: Sources, span: Span) -> DataFrame:
+    """All steps from the source tables to `article_criteria`."""
+    return judge_days(sources, span, days_to_judge(sources, span), duplicate_groups(sources, span))
+
+
+def judge_days(sources: Sources, span: Span, last_days: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """The criteria for any part of `days_to_judge`, given the duplicate groups that those articles could be in.
 
-    `last_days` narrows the work to a part of `days_to_judge`; duplicates are still sought among all articles.
+    Everything that is looked up by article is joined to the status while it is partitioned that way, and computed once.
     """
-    last_days = days_to_judge(sources, span) if last_days is None else last_days
     status = last_status_asof(sources.article_versions, last_days, LAST_DAY, span)
-    snapshot = article_snapshot(sources.article_versions, status, sources.article_types, span)
-    # The snapshot holds visible articles only, so the categories need no pass over the log of their own.
+    # The status holds visible articles only, so the categories need no pass over the log of their own.
     categories = category_detected(sources.articles, sources.title_entities, sources.tag_entities)
-    return article_criteria(snapshot, sources.authors, categories, duplicate_groups(sources, span))
+    known = materialize(_labelled(status, sources.article_types).join(_categorised(categories), "article_id", "left"))
+    chosen = versions_at_status(sources.article_versions, known, span, _judged_facts)
+    return _with_other_criteria(chosen, _SNAPSHOT, sources.authors, duplicates)

@@ -18,6 +18,13 @@ from copydesk.periods import Span
 
 VERSION_KEY = ("id", "updated_at")
 STATUS_TIME = "date_last_article_status"
+FACTS_SCHEMA = ", ".join(
+    [
+        "id BIGINT, updated_at TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ, visibility_aspects INT, author_id BIGINT",
+        "article_source STRING, dup_check STRING",
+        *[f"{name} INT" for name in VERSION_CRITERIA],
+    ]
+)
 
 
 def is_visible() -> Column:
@@ -38,8 +45,8 @@ def _labels() -> dict[str, Column]:
     return {"article_source": article_source(F.col("source")), "dup_check": duplicate_key()}
 
 
-def version_facts(versions: DataFrame) -> DataFrame:
-    """All that scoring needs to know of each edit, without its body.
+def version_facts(versions: DataFrame, *carried: str) -> DataFrame:
+    """All that scoring needs to know of each edit, without its body, and the `carried` columns.
 
     Edits that are already in this form pass unchanged, so stored facts can stand in for the change history.
     """
@@ -47,7 +54,7 @@ def version_facts(versions: DataFrame) -> DataFrame:
         return versions
     facts = {**_labels(), **version_criteria()}
     kept = ["id", "updated_at", "loaded_at", "visibility_aspects", "author_id"]
-    return versions.select(*kept, *[fact.alias(name) for name, fact in facts.items()])
+    return versions.select(*kept, *[fact.alias(name) for name, fact in facts.items()], *carried)
 
 
 def version_flags(versions: DataFrame) -> DataFrame:
@@ -103,6 +110,7 @@ def versions_at_status(
     """Pair each row of `status` with each distinct row that `measure` makes of the versions at its article and time.
 
     A span needs a small part of a history of years. Most of the rest is dropped where it is read, unmeasured.
+    `status` is read twice, so it should be a table or a checkpoint.
     """
     wanted = status.withColumnsRenamed({"article_id": "id", STATUS_TIME: "updated_at"})
     candidates = likely_matches(versions.where(span.reaches()), wanted, VERSION_KEY)

@@ -18,6 +18,12 @@ def sightings(visibility: DataFrame, span: Span) -> DataFrame:
     return visibility.where(span.holds() & F.col("article_id").isNotNull()).select("article_id", "day_date")
 
 
+def sighting_counts(visibility: DataFrame) -> DataFrame:
+    """Each `article_id` and `day_date` with its log rows `n_rows`. Rows that are already counted add up."""
+    n_rows = F.sum("n_rows") if "n_rows" in visibility.columns else F.count("*")
+    return visibility.groupBy("article_id", "day_date").agg(n_rows.alias("n_rows"))
+
+
 def visible_days(visibility: DataFrame, span: Span) -> DataFrame:
     """Each article with each day of the span on which it was shown, once."""
     return sightings(visibility, span).distinct()

@@ -2,16 +2,16 @@
 
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from copydesk.operators.calendar import period_days
+from copydesk.operators.reports import REPORT_HEAD
 from copydesk.periods import Span
-from copydesk.plans.gates import OPEN_GATES, GateMinimums
-from copydesk.plans.publishing import RATES, SCORES, Publication, Report, refresh_dashboards
+from copydesk.plans.gates import GateMinimums
+from copydesk.plans.publishing import RATES, SCORES, Publication, Report, refresh_dashboards, stamp_name
 from copydesk.plans.report_run import compute_figures
 from copydesk.plans.working_tables import WorkingTables
 from copydesk.sources.store import Store
@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Backfill:
-    """A backfill is known by its audit stamp; the histories themselves record how far it has come."""
+    """A backfill is known by its audit stamp and span; the histories themselves record how far it has come."""
 
     sources: Sources
     store: Store
@@ -39,27 +39,21 @@ class Backfill:
     def appends(self) -> Iterator[tuple[int, Report]]:
         """Make the missing appends, oldest period first and rates before scores, yielding after each.
 
-        All open periods are judged together, so the change history is read once and not once per period.
+        All periods are judged together, so the change history is read once and not once per period.
         """
+        figures = self._gated_figures()
         publications = {report: Publication(self.store, report, self.span.grain) for report in (RATES, SCORES)}
         done = {report: publication.periods_of_run(self.computed_at) for report, publication in publications.items()}
-        missing = [
-            (period, report) for period in self._periods() for report in done if period.period_id not in done[report]
-        ]
-        if not missing:
-            return
-        open_span = replace(self.span, start=missing[0][0].first_day, end=missing[-1][0].last_day)
-        # The gates are meant for the whole span. Once anything is appended they have been passed.
-        minimums = OPEN_GATES if any(done.values()) else self.minimums
-        figures, _ = compute_figures(WorkingTables(self.sources, self.store, open_span, minimums))
-        for period, report in missing:
-            of_period = figures[report].where(F.col("period_id") == period.period_id)
-            publications[report].append(of_period, self.computed_at)
-            yield period.period_id, report
-
-    def _periods(self) -> list[Row]:
-        days = period_days(self.sources, self.span.grain).where(self.span.holds())
-        periods = days.groupBy("period_id").agg(
-            F.min("day_date").alias("first_day"), F.max("day_date").alias("last_day")
-        )
-        return sorted(periods.collect(), key=lambda period: period.first_day)
+        for _, period_id in sorted(set(figures.select("period_start_day", "period_id").collect())):
+            for report, publication in publications.items():
+                if period_id not in done[report]:
+                    publication.append(figures.where(F.col("period_id") == period_id), self.computed_at)
+                    yield period_id, report
+
+    def _gated_figures(self) -> DataFrame:
+        """Both reports for the whole span, stored once they have passed the gates. A restart reads no source."""
+        table = self.store.table(self.span.table_name(f"backfill_{stamp_name(self.computed_at)}"))
+        if table.exists():
+            return table.read()
+        figures, _ = compute_figures(WorkingTables(self.sources, self.store, self.span, self.minimums))
+        return table.replace(figures[RATES].join(figures[SCORES], list(REPORT_HEAD)))

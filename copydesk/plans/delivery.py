@@ -8,7 +8,8 @@ from copydesk.operators.calendar import calendar_days, days_in
 from copydesk.operators.joins import without_matches
 from copydesk.session import concurrently
 from copydesk.sources import files
-from copydesk.sources.store import Store
+from copydesk.sources.schemas import SCHEMAS
+from copydesk.sources.store import LogTable, Store, add_files
 
 ACCEPTED = "accepted"
 DAY_FORMAT = "yyyy-MM-dd"
@@ -77,4 +78,9 @@ class VisibleDays:
         if files.exists(self.store.spark, self.store.path(self.NAME)):
             absent = without_matches(absent, self.read().where(days_in(pairs)), pairs.columns)
         # Rebalancing gathers a small day into one file and spreads a large day over several.
-        self.store.append_to_folder(self.NAME, absent.hint("rebalance", "day_date"), "day_date")
+        add_files(absent.hint("rebalance", "day_date"), self.store.path(self.NAME), "day_date")
+
+
+def visibility_log(store: Store) -> LogTable:
+    """The visibility log as it was loaded, repeats and nulls included: named increments, kept by day."""
+    return store.log_table("visibility_log", SCHEMAS["article_visibility"], F.col("day_date"))

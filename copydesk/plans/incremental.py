@@ -1,87 +1,121 @@
 """Article scores that are kept current increment by increment, without reading any body twice."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from copydesk.functions.dates import day_literal
 from copydesk.functions.text import duplicate_key
-from copydesk.operators.calendar import in_periods_of
+from copydesk.operators.calendar import period_days
+from copydesk.operators.duplicates import duplicate_groups, under_keys
 from copydesk.operators.joins import join_hot_keys, likely_matches, union_all
-from copydesk.operators.scoring import SCORE, article_scores, days_to_judge, judge_articles
-from copydesk.operators.versions import version_facts
-from copydesk.operators.visibility import sightings
+from copydesk.operators.scoring import SCORE, article_scores, days_to_judge, judge_articles, judge_days
+from copydesk.operators.versions import FACTS_SCHEMA, version_facts
+from copydesk.operators.visibility import LAST_DAY, sighting_counts, sightings
 from copydesk.periods import Span
 from copydesk.session import concurrently, materialize
-from copydesk.sources.store import Store
+from copydesk.sources.store import GrowingTable, Store
 from copydesk.sources.tables import Sources
 
 SCORE_SCHEMA = f"period_id BIGINT, article_id BIGINT, is_premium INT, {SCORE} INT"
+SIGHTING_SCHEMA = "period_id BIGINT, article_id BIGINT, day_date DATE, n_rows BIGINT"
+PAIR = ["period_id", "article_id"]
 
 
 class IncrementalScores:
-    """The scores of a span, with the measured edits and the visibility rows that they rest on.
+    """The scores of a span, with the measured edits and the counted sightings that they rest on.
 
     Edits and visibility rows come in through `apply`; the other tables are read from `sources`. A change in
-    those tables reaches an article's score when an increment next touches the article.
+    those tables reaches a score when an increment next touches it. Scores and sightings are kept by period.
     """
 
     def __init__(self, sources: Sources, store: Store, span: Span, name: str = "running") -> None:
         self.sources = sources
         self.span = span
-        self._facts = store.log_table(span.table_name(f"{name}_version_facts"))
-        self._sightings = store.log_table(span.table_name(f"{name}_sightings"))
-        self._scores = store.keyed_table(
-            span.table_name(f"{name}_scores"), SCORE_SCHEMA, ["period_id", "article_id", "is_premium", SCORE]
-        )
+        by_period, key = F.col("period_id"), [*PAIR, "is_premium", SCORE]
+        self._facts = store.log_table(span.table_name(f"{name}_version_facts"), FACTS_SCHEMA)
+        self._sightings = store.log_table(span.table_name(f"{name}_sightings"), SIGHTING_SCHEMA, by_period)
+        self._scores = store.keyed_table(span.table_name(f"{name}_scores"), SCORE_SCHEMA, key, by_period)
 
-    def read(self) -> DataFrame:
-        return self._scores.read()
+    def tables(self) -> list[GrowingTable]:
+        """What there is to compact between increments."""
+        return [self._facts, self._sightings, self._scores]
 
-    def apply(self, label: str, versions: DataFrame, visibility: DataFrame) -> Span | None:
-        """Take in new rows and rescore the articles they can affect. Returns the days they can bear on, if any.
+    def read(self, periods: set[int] | None = None) -> DataFrame:
+        return self._scores.read(None if periods is None else set(map(str, periods)))
+
+    def apply(self, label: str, versions: DataFrame, visibility: DataFrame) -> set[int]:
+        """Take in new rows, rescore each article in the periods where they can affect it, and return those periods.
 
         Rows are taken in once per `label`, so an increment may be applied again, whether or not it was finished.
         """
+        days = period_days(self.sources, self.span.grain).where(self.span.holds())
+        counted = sighting_counts(sightings(visibility, self.span)).join(F.broadcast(days), "day_date")
         new_facts, new_sightings = concurrently(
             self.sources.spark,
             lambda: self._facts.append(version_facts(versions.where(self.span.reaches())), label),
-            lambda: self._sightings.append(sightings(visibility, self.span), label),
+            lambda: self._sightings.append(counted, label),
         )
-        known = self.sources.with_tables(article_versions=self._facts.read(), article_visibility=self._sightings.read())
         if not self._scores.exists():
-            self._scores.replace(article_scores(judge_articles(known, self.span)))
-            return self.span
-
-        span = self._reopened_span(new_facts, new_sightings)
-        if span:
-            self._rescore(known, span, materialize(_affected_articles(known, new_facts, new_sightings)))
-        return span
-
-    def _rescore(self, known: Sources, span: Span, affected: DataFrame) -> None:
-        history = likely_matches(known.article_versions, affected, ["id"])
-        articles = affected.withColumnRenamed("id", "article_id")
-        last_days = days_to_judge(known, span).join(articles, "article_id")
-        fresh = article_scores(judge_articles(known.with_tables(article_versions=history), span, last_days))
-        self._scores.exchange(in_periods_of(self.read(), known, span).join(articles, "article_id"), fresh)
-
-    def _reopened_span(self, new_facts: DataFrame, new_sightings: DataFrame) -> Span | None:
-        """No row bears on a period that ended before its own date, so earlier periods stay closed."""
-        dates = new_sightings.select("day_date").union(new_facts.select(F.to_date("updated_at")))
-        (earliest,) = dates.agg(F.min(F.greatest("day_date", day_literal(self.span.start)))).first()
-        if earliest is None:
-            return None
-        return replace(self.span, start=max(self.span.start, self.span.grain.first_day(earliest)))
-
-
-def _affected_articles(known: Sources, new_facts: DataFrame, new_sightings: DataFrame) -> DataFrame:
-    """The articles with new rows, and those that a newly shown article may have turned into duplicates."""
-    shown = new_sightings.select(F.col("article_id").alias("id")).distinct()
-    shown_keys = known.articles.join(shown, "id").select(duplicate_key().alias("dup_check")).distinct()
+            self._scores.upsert(article_scores(judge_articles(self._known(None), self.span)))
+            return set(map(int, self._scores.folders()))
+
+        known = self._known(self._sightings.parts_of(_open_periods(days, new_facts, new_sightings)))
+        affected = materialize(_affected_days(known, self.span, new_facts, new_sightings))
+        periods = self._scores.parts_of(affected)
+        if periods:
+            stored = likely_matches(self._scores.read(periods), affected, ["article_id"])
+            fresh = _scores_on(affected, self._known(periods), self.span)
+            self._scores.exchange(stored.join(affected, PAIR, "left_semi"), fresh)
+        return set(map(int, periods))
+
+    def _known(self, periods: set[str] | None) -> Sources:
+        counted = self._sightings.read(periods).drop("period_id")
+        return self.sources.with_tables(article_versions=self._facts.read(), article_visibility=counted)
+
+
+def _open_periods(days: DataFrame, new_facts: DataFrame, new_sightings: DataFrame) -> DataFrame:
+    """A sighting bears on its own period, and an edit on every period that has not ended before it."""
+    first_edit = new_facts.agg(F.min(F.to_date("updated_at"))).scalar()
+    return days.where(F.col("day_date") >= first_edit).select("period_id").union(new_sightings.select("period_id"))
+
+
+def _around(known: Sources, wanted: DataFrame) -> Sources:
+    """The sources without most rows of articles that are not `wanted`; those are dropped before any shuffle."""
+    ids = wanted.select("article_id")
+    return known.of_articles(lambda rows, column: likely_matches(rows, ids.toDF(column), [column]))
+
+
+def _affected_days(known: Sources, span: Span, new_facts: DataFrame, new_sightings: DataFrame) -> DataFrame:
+    """The rows of `days_to_judge` whose scores the new rows can change.
+
+    An article is judged on its last visible day of a period alone. So an edit matters if it is not later than that
+    day, and a sighting, of the article itself or of a namesake, only if it is on that very day.
+    """
+    shown = new_sightings.select(F.col("article_id").alias("id"), "day_date")
+    shown_keys = (
+        likely_matches(known.articles, shown, ["id"])
+        .join(shown, "id")
+        .select(duplicate_key().alias("dup_check"), "day_date")
+        .distinct()
+    )
     past_keys = likely_matches(known.article_versions, shown_keys, ["dup_check"]).select("id", "dup_check").distinct()
-    namesakes = join_hot_keys(past_keys, shown_keys, ["dup_check"])
-    return union_all(rows.select("id") for rows in (new_facts, shown, namesakes)).distinct()
+    namesakes = join_hot_keys(past_keys, shown_keys, ["dup_check"]).drop("dup_check")
+    suspects = materialize(
+        union_all([shown, namesakes, new_facts.select("id", F.to_date("updated_at").alias("edited_on"))])
+        .groupBy(F.col("id").alias("article_id"))
+        .agg(F.collect_set("day_date").alias("days"), F.min("edited_on").alias("edited_on"))
+    )
+    is_affected = F.array_contains("days", F.col(LAST_DAY)) | (F.col("edited_on") <= F.col(LAST_DAY))
+    last_days = days_to_judge(_around(known, suspects), span)
+    return last_days.join(suspects, "article_id").where(is_affected).select(*last_days.columns)
+
+
+def _scores_on(last_days: DataFrame, known: Sources, span: Span) -> DataFrame:
+    """The scores of these articles and days. Only groups under their keys and on their days are counted again."""
+    narrowed = _around(known, last_days)
+    days = last_days.select(F.col(LAST_DAY).alias("day_date")).distinct()
+    on_days = known.article_visibility.join(F.broadcast(days), "day_date", "left_semi")
+    rivals = under_keys(known.with_tables(article_visibility=on_days), narrowed.article_versions)
+    return article_scores(judge_days(narrowed, span, last_days, duplicate_groups(rivals, span)))
 
 
 def score_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,19 +1,38 @@
-"""The seven tables that a report run replaces, so that any published figure can be traced to its articles."""
+"""The seven tables that a report run replaces, so that any published figure can be traced to its articles.
 
+Each keeps its name in the store's catalog database, where it always shows the latest run of its grain.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from copydesk.operators.calendar import period_days
 from copydesk.operators.categories import category_detected
 from copydesk.operators.duplicates import duplicate_groups
+from copydesk.operators.joins import union_all
 from copydesk.operators.scoring import article_criteria, article_scores, article_snapshot, days_to_judge
 from copydesk.operators.versions import last_status_asof
 from copydesk.operators.visibility import LAST_DAY, visible_articles
-from copydesk.periods import Span
+from copydesk.periods import Grain, Span
 from copydesk.plans.gates import OPEN_GATES, GateMinimums, require_rows
+from copydesk.plans.measured_history import MeasuredHistory
 from copydesk.session import concurrently
 from copydesk.sources.store import Store
-from copydesk.sources.tables import Sources
+from copydesk.sources.tables import ARTICLE_COLUMNS, Sources
+
+CONTENTS = {
+    "category_detected": "Whether each visible article has a category",
+    "duplicate_groups": "Bylines and titles that were logged more than once on a day",
+    "last_visible_day": "The day on which each article is judged in each period",
+    "last_status_asof": "The time of the version that was live on each last visible day",
+    "article_snapshot": "That version, with its paid label and five criteria",
+    "article_criteria": "All eight criteria of each article and period",
+    "article_scores": "The number of criteria that each article meets in each period",
+}
 
 
 def preview(table: DataFrame, n_rows: int = 20) -> None:
@@ -21,6 +40,24 @@ def preview(table: DataFrame, n_rows: int = 20) -> None:
     table.orderBy(*table.columns).show(n_rows)
 
 
+def describe_working_tables(spark: SparkSession, database: str, grain: Grain) -> DataFrame:
+    """The rows, articles and days of each working table of a grain, as a reader finds it by its name alone."""
+
+    def describe(name: str) -> DataFrame:
+        table = spark.table(f"`{database}`.`{name}`")
+        article = next((column for column in ("id", "article_id") if column in table.columns), None)
+        day = next((column for column in ("day_date", LAST_DAY) if column in table.columns), F.lit(None).cast("date"))
+        return table.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            (F.count_distinct(article) if article else F.lit(None).cast("long")).alias("n_articles"),
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
+        )
+
+    return union_all(describe(grain.table_name(stem)) for stem in CONTENTS)
+
+
 @dataclass(frozen=True)
 class WorkingTables:
     """Each method replaces tables of the span's grain, applies their gates, and returns the last one as stored."""
@@ -41,17 +78,22 @@ class WorkingTables:
         """Each day's duplicate groups."""
         return self._replace("duplicate_groups", duplicate_groups(self.sources, self.span), self.minimums.duplicates)
 
-    def replace_snapshot(self) -> DataFrame:
+    def replace_snapshot(self, versions: Callable[[], DataFrame]) -> DataFrame:
         """The last visible days, the times of the versions live on them, and those versions."""
-        versions, types, span = self.sources.article_versions, self.sources.article_types, self.span
-        last_days = self._replace("last_visible_day", days_to_judge(self.sources, span))
-        status = self._replace("last_status", last_status_asof(versions, last_days, LAST_DAY, span))
-        return self._replace("article_snapshot", article_snapshot(versions, status, types, span))
+        sources, span = self.sources, self.span
+        history, last_days = concurrently(
+            self.store.spark, versions, lambda: self._replace("last_visible_day", days_to_judge(sources, span))
+        )
+        status = last_status_asof(history, last_days.drop("period_id"), LAST_DAY, span)
+        periods = F.broadcast(period_days(sources, span.grain).withColumnRenamed("day_date", LAST_DAY))
+        dated = self._replace("last_status_asof", status).join(periods, LAST_DAY)
+        return self._replace("article_snapshot", article_snapshot(history, dated, sources.article_types, span))
 
     def replace_criteria(self) -> DataFrame:
         """The criteria and the five tables they are made from. The three branches do not wait for each other."""
+        versions = self.checked_history()
         snapshot, categories, duplicates = concurrently(
-            self.store.spark, self.replace_snapshot, self.replace_categories, self.replace_duplicates
+            self.store.spark, partial(self.replace_snapshot, versions), self.replace_categories, self.replace_duplicates
         )
         criteria = article_criteria(snapshot, self.sources.authors, categories, duplicates)
         return self._replace("article_criteria", criteria, self.minimums.criteria)
@@ -60,9 +102,23 @@ class WorkingTables:
         """Each article's score per period, from the stored criteria."""
         return self._replace("article_scores", article_scores(criteria))
 
+    def checked_history(self) -> Callable[[], DataFrame]:
+        """Check the columns of all sources, and return the step that gives the change history.
+
+        A history in a folder of files is measured into the store, so that no later run opens those files again.
+        """
+        sources = self.sources
+        needed = [*ARTICLE_COLUMNS, "authors", "dim_day", f"dim_{self.span.grain}"]
+        sources.require(name for name in needed if name != "article_versions")
+        if sources.history_files:
+            return MeasuredHistory(sources.history_files, self.store).update
+        versions = sources.article_versions
+        return lambda: versions
+
     def _replace(self, stem: str, rows: DataFrame, min_rows: int = 0) -> DataFrame:
         name = self.span.grain.table_name(stem)
         stored = self.store.table(name).replace(rows)
+        self.store.show_in_catalog(name, stored.schema.toDDL(), CONTENTS[stem])
         if min_rows > 0:
             require_rows(stored, name, min_rows)
         return stored

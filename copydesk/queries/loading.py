@@ -8,15 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copydesk.functions.dates import wall_clock
+from copydesk.operators.joins import union_all
 from copydesk.periods import Span
 from copydesk.plans.current_articles import current_articles, upsert_edits
-from copydesk.plans.delivery import ACCEPTED, VisibleDays, classify_delivery, validate_delivery
+from copydesk.plans.delivery import ACCEPTED, VisibleDays, classify_delivery, validate_delivery, visibility_log
 from copydesk.plans.incremental import IncrementalScores, score_changes
 from copydesk.queries.defaults import MONTHS
 from copydesk.session import materialize
 from copydesk.sources.store import Store
 from copydesk.sources.tables import Sources
 
+BATCH_STARTS = (datetime(2025, 1, 1), datetime(2025, 2, 1))
+
+
+def _by_arrival(rows: DataFrame, batch_starts: Sequence[datetime]) -> list[DataFrame]:
+    has_started = [F.lit(True), *[F.col("loaded_at") >= wall_clock(start) for start in batch_starts], F.lit(False)]
+    return [rows.where(this_batch & ~next_batch) for this_batch, next_batch in pairwise(has_started)]
+
 
 def validate_visibility_delivery(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, strict: bool = False
@@ -43,17 +51,38 @@ def merge_visibility_delivery(spark: SparkSession, source_dir: str, store_dir: s
     return days.select("day_date", "rows_before", inserted.alias("rows_inserted"), "rows_after")
 
 
+def compact_visibility_store(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, batch_starts: Sequence[datetime] = BATCH_STARTS
+) -> DataFrame:
+    """Append the visibility log in increments, compact the days that several share, and deliver the second again."""
+    log = visibility_log(Store(spark, store_dir))
+    batches = _by_arrival(Sources.from_folder(spark, source_dir).article_visibility, batch_starts)
+    increments = {f"increment{number}": batch for number, batch in enumerate(batches, start=1)}
+    appended = union_all([log.append(rows, name).groupBy("day_date").count() for name, rows in increments.items()])
+    n_increments, rows_before = F.count("*").cast("int").alias("n_increments"), F.sum("count").alias("rows_before")
+    before = materialize(appended.groupBy("day_date").agg(n_increments, rows_before))
+
+    was_compacted = log.part.isin(log.compact()).alias("was_compacted")
+    log.append(increments["increment2"], "increment2")
+    after = log.read().groupBy(F.col("day_date").alias("day_after")).agg(
+        F.count("*").alias("rows_after"),
+        F.count_distinct("article_id").alias("n_articles"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    )
+    days = before.join(after, F.col("day_date").eqNullSafe(F.col("day_after")))
+    return days.select("day_date", "n_increments", was_compacted, "rows_before", *after.columns[1:])
+
+
 def upsert_current_articles(
     spark: SparkSession,
     source_dir: str,
     store_dir: str | None = None,
-    batch_starts: Sequence[datetime] = (datetime(2025, 1, 1), datetime(2025, 2, 1)),
+    batch_starts: Sequence[datetime] = BATCH_STARTS,
 ) -> DataFrame:
     """Apply the change history, in batches by time of arrival, to a table that keeps each article's newest edit."""
     versions, store = Sources.from_folder(spark, source_dir).article_versions, Store(spark, store_dir)
-    has_started = [F.lit(True), *[F.col("loaded_at") >= wall_clock(start) for start in batch_starts], F.lit(False)]
-    for this_batch, next_batch in pairwise(has_started):
-        upsert_edits(store, versions.where(this_batch & ~next_batch))
+    for batch in _by_arrival(versions, batch_starts):
+        upsert_edits(store, batch)
     return current_articles(store).read()
 
 

@@ -21,6 +21,13 @@ SELECT day_date, count(*) FILTER (NOT is_new) AS rows_before, count(*) FILTER (i
 FROM (SELECT *, false AS is_new FROM kept UNION ALL SELECT *, true FROM inserted) GROUP BY day_date
 """
 
+COMPACT_VISIBILITY_STORE_SQL = """
+SELECT day_date, count(DISTINCT (loaded_at >= '2025-01-01', loaded_at >= '2025-02-01'))::INT AS n_increments,
+    n_increments > 1 AS was_compacted, count(*) AS rows_before, count(*) AS rows_after,
+    count(DISTINCT article_id) AS n_articles, max(loaded_at) AS last_loaded_at
+FROM article_visibility GROUP BY day_date
+"""
+
 UPSERT_CURRENT_ARTICLES_SQL = """
 SELECT id, updated_at, loaded_at, author_name, title, visibility_aspects FROM article_versions WHERE updated_at NOTNULL
 QUALIFY 1 = row_number() OVER (

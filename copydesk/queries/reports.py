@@ -1,20 +1,24 @@
 """The published reports, and the checks that stand before them."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from copydesk.operators import reports, visibility
 from copydesk.operators.calendar import period_bounds
 from copydesk.operators.categories import category_detected
 from copydesk.operators.duplicates import duplicate_groups
+from copydesk.operators.joins import union_all
 from copydesk.operators.scoring import judge_articles
 from copydesk.periods import Grain, Span
-from copydesk.plans.gates import DEFAULT_MIN_ROWS, SCHEDULED_MIN_ROWS, GateMinimums, gate_results
+from copydesk.plans.gates import DEFAULT_MIN_ROWS, OPEN_GATES, SCHEDULED_MIN_ROWS, GateMinimums, gate_results
 from copydesk.plans.publishing import RATES, SCORES, Publication, audit_stamp
 from copydesk.plans.report_run import run_report
-from copydesk.plans.working_tables import WorkingTables
+from copydesk.plans.working_tables import WorkingTables, describe_working_tables
 from copydesk.queries.defaults import DAYS, MONTHLY_RUN_DAY, MONTHS, WEEKLY_RUN_DAY, WEEKS
+from copydesk.session import materialize
 from copydesk.sources.store import Store
 from copydesk.sources.tables import Sources
 
@@ -54,6 +58,22 @@ def weekly_report(
     return backfill_report(spark, source_dir, Span.previous(Grain.WEEK, as_of), store_dir, minimums)
 
 
+def named_working_tables(
+    spark: SparkSession,
+    source_dir: str,
+    run_days: Sequence[date] = (date(2025, 1, 1), MONTHLY_RUN_DAY),
+    store_dir: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Run month after month, and describe what a reader then finds under the seven working tables' catalog names."""
+    sources, store, found = Sources.from_folder(spark, source_dir), Store(spark, store_dir, database), []
+    for number, run_day in enumerate(run_days, start=1):
+        run_report(sources, store, Span.previous(Grain.MONTH, run_day), OPEN_GATES)
+        overview = describe_working_tables(spark, store.database.name, Grain.MONTH)
+        found.append(materialize(overview.select(F.lit(number).alias("run_no"), "*")))
+    return union_all(found)
+
+
 def criteria_rates(
     spark: SparkSession, source_dir: str, span: Span = MONTHS, store_dir: str | None = None
 ) -> DataFrame:

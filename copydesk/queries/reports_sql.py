@@ -11,6 +11,24 @@ WEEKLY_REPORT_SQL = f"{steps('week', '2024-12-30', '2025-01-05')} {DASHBOARDS}"
 CRITERIA_RATES_SQL = f"{steps()} FROM rates"
 SCORE_SUMMARY_SQL = f"{steps()} FROM summary"
 
+_DESCRIBED_STEPS = """
+SELECT 'category_detected' AS stem, count(*) AS row_count, count(DISTINCT id) AS n_articles, NULL::DATE AS first_day,
+    NULL::DATE AS last_day FROM categories
+UNION ALL SELECT 'duplicate_groups', count(*), NULL, min(day_date), max(day_date) FROM duplicates
+UNION ALL SELECT 'last_visible_day', {0} FROM last_days
+UNION ALL SELECT 'last_status_asof', {0} FROM statuses
+UNION ALL SELECT 'article_snapshot', {0} FROM snapshots
+UNION ALL SELECT 'article_criteria', {0} FROM criteria
+UNION ALL SELECT 'article_scores', count(*), count(DISTINCT article_id), NULL, NULL FROM scores
+""".format("count(*), count(DISTINCT article_id), min(last_visible_day_in_period), max(last_visible_day_in_period)")
+
+NAMED_WORKING_TABLES_SQL = f"""
+SELECT run_no, stem || '_monthly' AS table_name, * EXCLUDE (run_no, stem) FROM (
+    SELECT 1 AS run_no, * FROM ({steps("month", "2024-12-01", "2024-12-31")} {_DESCRIBED_STEPS})
+    UNION ALL SELECT 2, * FROM ({steps(*JANUARY)} {_DESCRIBED_STEPS})
+)
+"""
+
 DAILY_COMPLETENESS_SQL = f"""{steps("day")}
 SELECT period_start_day AS day_date, * EXCLUDE (period_id, period_start_day, period_end_day) {DASHBOARDS}
 """

@@ -10,13 +10,15 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from copydesk.functions.dates import wall_clock
 from copydesk.operators.calendar import period_bounds
 from copydesk.operators.joins import union_all
-from copydesk.operators.reports import REPORT_HEAD, REPORT_KEY, rates_and_scores
-from copydesk.operators.scoring import judge_articles
+from copydesk.operators.reports import REPORT_HEAD, REPORT_KEY, SCORE_COLUMNS, rates_and_scores
+from copydesk.operators.scoring import article_snapshot, judge_articles, statuses_to_judge
 from copydesk.periods import ONE_DAY, Grain, Span
 from copydesk.plans.backfill import Backfill
 from copydesk.plans.gates import OPEN_GATES, GateError
+from copydesk.plans.measured_history import MeasuredHistory
 from copydesk.plans.publishing import (
     RATES,
     SCORES,
@@ -26,6 +28,7 @@ from copydesk.plans.publishing import (
     append_run,
     audit_stamp,
     refresh_dashboards,
+    withdraw_run,
 )
 from copydesk.plans.report_run import run_report
 from copydesk.queries.defaults import MONTHLY_RUN_DAY, MONTHS
@@ -72,22 +75,57 @@ def restated_figures(
     return union_all(publication.restatements() for publication in _run_at_each(spark, source_dir, as_of, stamps))
 
 
-def latest_dashboards(
-    spark: SparkSession, source_dir: str, runs: Sequence[tuple[datetime, Span]] = OVERLAPPING_RUNS
-) -> DataFrame:
-    """Append several overlapping runs of one grain, then rebuild the dashboards; rows are numbered newest first."""
+def _append_runs(spark: SparkSession, source_dir: str, runs: Sequence[tuple[datetime, Span]]) -> tuple[Store, Grain]:
     sources, store = Sources.from_folder(spark, source_dir), Store(spark)
     (grain,) = {span.grain for _, span in runs}
+    measured = sources.with_tables(article_versions=MeasuredHistory(sources.history_files, store).update())
 
     def compute(stamp: datetime, span: Span) -> DataFrame:
-        criteria = judge_articles(sources.as_loaded_by(stamp), span)
+        criteria = judge_articles(measured.as_loaded_by(stamp), span)
         return materialize(rates_and_scores(criteria, period_bounds(sources, grain)))
 
     for (stamp, _), figures in zip(runs, concurrently(spark, *[partial(compute, *run) for run in runs])):
         append_run(store, grain, {RATES: figures, SCORES: figures}, stamp)
+    return store, grain
+
+
+def latest_dashboards(
+    spark: SparkSession, source_dir: str, runs: Sequence[tuple[datetime, Span]] = OVERLAPPING_RUNS
+) -> DataFrame:
+    """Append several overlapping runs of one grain, then rebuild the dashboards; rows are numbered newest first."""
     # Three rows per period.
     position = F.row_number().over(Window.orderBy(F.desc("period_id"), "inv_category"))
-    return refresh_dashboards(store, grain).withColumn("row_position", position)
+    return refresh_dashboards(*_append_runs(spark, source_dir, runs)).withColumn("row_position", position)
+
+
+def withdraw_published_run(
+    spark: SparkSession,
+    source_dir: str,
+    runs: Sequence[tuple[datetime, Span]] = OVERLAPPING_RUNS,
+    withdrawn: datetime = datetime(2025, 2, 3, 12),
+) -> DataFrame:
+    """Publish overlapping runs, withdraw one after a safety copy, and show what became of each dashboard row."""
+    store, grain = _append_runs(spark, source_dir, runs)
+    rates, scores = _publications(store, grain)
+    shown_before = refresh_dashboards(store, grain).select(*REPORT_KEY)
+    copies = withdraw_run(store, grain, withdrawn)
+
+    def summary(tables: Sequence[DataFrame], newest: str, n_rows: str) -> DataFrame:
+        return union_all(tables).groupBy(*REPORT_KEY).agg(F.max(STAMP).alias(newest), F.count("*").alias(n_rows))
+
+    outcome = (
+        F.when(F.col("stamp_before") != wall_clock(withdrawn), "kept")
+        .when(F.col(STAMP).isNotNull(), "reverted")
+        .otherwise("removed")
+    )
+    shown, key = [STAMP, "nr_articles_total", *SCORE_COLUMNS], list(REPORT_KEY)
+    return (
+        shown_before.join(summary(copies, "stamp_before", "copied_rows"), key)
+        .join(summary([rates.history(), scores.history()], STAMP, "history_rows"), key, "left")
+        .join(rates.dashboard().join(scores.dashboard(), list(REPORT_HEAD)), key, "left")
+        .select(*key, outcome.alias("outcome"), *shown, "copied_rows", "history_rows")
+        .fillna({"history_rows": 0})
+    )
 
 
 def resume_stopped_backfill(
@@ -112,7 +150,10 @@ def gate_holds_publish(spark: SparkSession, source_dir: str, as_of: date = MONTH
     """Attempt a month with the criteria gate one row too high, then exactly right, and count what each published."""
     sources, store, span = Sources.from_folder(spark, source_dir), Store(spark), Span.previous(Grain.MONTH, as_of)
     rates, scores = _publications(store, span.grain)
-    row_count = judge_articles(sources, span).count()
+    # The criteria have the snapshot's rows. Counting those also measures the bodies for both attempts.
+    history = MeasuredHistory(sources.history_files, store).update()
+    status = materialize(statuses_to_judge(sources.with_tables(article_versions=history), span))
+    row_count = article_snapshot(history, status, sources.article_types, span).count()
 
     def attempt(number: int, min_rows: int) -> tuple:
         try:
@@ -138,10 +179,10 @@ def history_safety_copy(
     store, copy_name = Store(spark), "score_history_copy"
     scores = Publication(store, SCORES, span.grain)
     score_summary(spark, source_dir, replace(span, end=copy_after), store.root)
-    scores.copy_history(copy_name)
+    copy = scores.copy_history(copy_name)
     score_summary(spark, source_dir, replace(span, start=copy_after + ONE_DAY), store.root)
     with suppress(TableExistsError):
         scores.copy_history(copy_name)
 
-    tables = {"history": scores.history(), "copy": store.read_folder(copy_name, SCORES.history_schema)}
+    tables = {"history": scores.history(), "copy": copy}
     return union_all(rows.select(F.lit(name).alias("table_name"), *SCORES.columns) for name, rows in tables.items())

@@ -23,20 +23,41 @@ WITH figures AS (
 )
 SELECT inv_category, period_id, later.etl_computed_at_datetime, figure, later.amount AS new_value,
     earlier.amount AS old_value
-FROM figures later JOIN figures earlier USING (inv_category, period_id, figure)
-WHERE later.is_latest AND new_value <> old_value
+FROM (FROM figures WHERE etl_computed_at_datetime > '2025-03-01') later
+LEFT JOIN (FROM figures WHERE etl_computed_at_datetime < '2025-03-01') earlier USING (inv_category, period_id, figure)
+WHERE new_value IS DISTINCT FROM old_value AND EXISTS (FROM figures WHERE etl_computed_at_datetime < '2025-03-01')
 """
 
-LATEST_DASHBOARDS_SQL = f"""
-WITH histories AS (
+_OVERLAPPING_RUNS = f"""histories AS (
     {_run("2025-01-06", "week", "2024-11-01", "2025-01-05")}
     UNION ALL {_run("2025-03-03", "week", "2025-01-20", "2025-02-28")}
     UNION ALL {_run("2025-02-03", "week", "2024-12-23", "2025-02-02")}
-)
+)"""
+
+LATEST_DASHBOARDS_SQL = f"""
+WITH {_OVERLAPPING_RUNS}
 SELECT * EXCLUDE etl_computed_at_datetime, (row_number() OVER (ORDER BY -period_id, inv_category))::INT AS row_position
 FROM (FROM histories QUALIFY {_IS_LATEST})
 """
 
+WITHDRAW_PUBLISHED_RUN_SQL = f"""
+WITH {_OVERLAPPING_RUNS},
+marked AS (SELECT *, etl_computed_at_datetime = '2025-02-03 12:00:00' AS is_withdrawn FROM histories),
+earlier AS (
+    SELECT inv_category, period_id, is_withdrawn, 2 * count(*) OVER (PARTITION BY period_id, inv_category) AS n_rows
+    FROM marked QUALIFY {_IS_LATEST}
+),
+later AS (
+    SELECT *, 2 * count(*) OVER (PARTITION BY period_id, inv_category) AS n_rows
+    FROM marked WHERE NOT is_withdrawn QUALIFY {_IS_LATEST}
+)
+SELECT inv_category, period_id,
+    CASE WHEN later.n_rows ISNULL THEN 'removed' WHEN earlier.is_withdrawn THEN 'reverted' ELSE 'kept' END AS outcome,
+    etl_computed_at_datetime, nr_articles_total, mean_score, median_score, earlier.n_rows AS copied_rows,
+    coalesce(later.n_rows, 0) AS history_rows
+FROM earlier LEFT JOIN later USING (inv_category, period_id)
+"""
+
 RESUME_STOPPED_BACKFILL_SQL = f"""{steps()}
 SELECT *, 1::BIGINT AS rate_history_rows, 1::BIGINT AS score_history_rows {DASHBOARDS}
 """

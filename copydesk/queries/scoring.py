@@ -9,7 +9,7 @@ from copydesk.operators import calendar, scoring, versions, visibility
 from copydesk.periods import Span
 from copydesk.plans.working_tables import WorkingTables, preview
 from copydesk.queries.defaults import MONTHS
-from copydesk.session import concurrently
+from copydesk.session import concurrently, materialize
 from copydesk.sources.store import Store
 from copydesk.sources.tables import Sources, register_sources
 
@@ -71,7 +71,7 @@ def last_status_asof(spark: SparkSession, source_dir: str, span: Span = MONTHS)
 def article_snapshot(spark: SparkSession, source_dir: str, span: Span = MONTHS) -> DataFrame:
     """Each article as it stood on its last visible day of each period, with its paid label and version criteria."""
     sources = Sources.from_folder(spark, source_dir)
-    status = scoring.statuses_to_judge(sources, span)
+    status = materialize(scoring.statuses_to_judge(sources, span))
     return scoring.article_snapshot(sources.article_versions, status, sources.article_types, span)
 
 

@@ -22,11 +22,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark reports average block sizes only, which would hide a hot key from the above.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Streams keep a record per article, which outgrows the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression costs more than building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -42,14 +37,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings to a session that someone else may have built, and put the earlier values back."""
-    earlier = {name: spark.conf.get(name) for name in settings}
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in earlier.items():
-            if value != settings[name]:
+            if value is None:
+                spark.conf.unset(name)
+            elif value != settings[name]:
                 spark.conf.set(name, value)
 
 

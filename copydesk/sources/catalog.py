@@ -39,6 +39,9 @@ class Database:
         )
         return self.qualify(table)
 
-    def relocate(self, table: str, location: str) -> None:
-        """Switch a table to other files in one step; readers see either the old rows or the new."""
-        self.spark.sql(f"ALTER TABLE {self.qualify(table)} SET LOCATION {quoted(location)}")
+    def point(self, table: str, location: str, schema: str, comment: str) -> None:
+        """Create a table over these files, or switch it to them in one step: readers see the old rows or the new."""
+        if self.has(table):
+            self.spark.sql(f"ALTER TABLE {self.qualify(table)} SET LOCATION {quoted(location)}")
+        else:
+            self.register(table, location, schema, comment)

@@ -1,10 +1,16 @@
 """Looking at paths on whichever file system the cluster uses. Nothing here changes a file."""
 
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class DataFile(NamedTuple):
+    path: str
+    size: int
+    modified_ms: int
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects for a path."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -27,9 +33,32 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def _statuses(spark: SparkSession, path: str) -> list[Any]:
+    file_system, hadoop_path = resolve(spark, path)
+    return list(file_system.listStatus(hadoop_path)) if file_system.exists(hadoop_path) else []
+
+
 def entries(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder; none if the folder is missing."""
-    file_system, hadoop_path = resolve(spark, path)
-    if not file_system.exists(hadoop_path):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
+    return [status.getPath().getName() for status in _statuses(spark, path)]
+
+
+def data_files(spark: SparkSession, path: str) -> list[DataFile]:
+    """The file at a path, or all files below it that Spark would read."""
+    found = []
+    for status in _statuses(spark, path):
+        inner = status.getPath().toString()
+        if inner.rpartition("/")[2].startswith(("_", ".")) or inner.endswith("._COPYING_"):
+            continue
+        if status.isFile():
+            found.append(DataFile(inner, status.getLen(), status.getModificationTime()))
+        else:
+            found += data_files(spark, inner)
+    return sorted(found)
+
+
+def parquet_layout(spark: SparkSession, path: str) -> str:
+    """The columns and types in a Parquet file's footer, as text. No rows are read and no job is started."""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), resolve(spark, path)[1])
+    return footer.getFileMetaData().getSchema().toString()

@@ -8,10 +8,10 @@ one writer at a time.
 
 import re
 import secrets
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,13 +19,14 @@ from copydesk.session import scratch_folder, small_frame
 from copydesk.sources import files
 from copydesk.sources.catalog import Database, name_after
 
-_WRITE_FOLDER = re.compile(r"(\d+)-(whole|added)(?:-(.+))?")
+_WRITE_FOLDER = re.compile(r"(\d+)-(whole|added|merged)(?:-(.+))?")
 _PLAIN_NAME = re.compile(r"\w[\w.-]*")
+_PART = "store_part"
 
 
 class _Write(NamedTuple):
     number: int
-    is_whole: bool
+    kind: str
     label: str | None
     path: str
 
@@ -36,11 +37,16 @@ def _checked(name: str) -> str:
     return name
 
 
-class Table:
-    """A table that is replaced in one step. With a `schema`, it reads as empty until it is written."""
+def add_files(rows: DataFrame, folder: str, *partition_by: str) -> None:
+    """Add files to a plain Parquet folder, which any tool can read."""
+    # Jobs stage their output under an attempt number that is always 0 by default, so the next job would
+    # publish whatever a killed one left there along with its own rows.
+    writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer.mode("append").partitionBy(*partition_by).parquet(folder)
 
-    max_folders = 64
-    """How many folders a table that is added to may spread over before they are folded into one."""
+
+class _NumberedFolders:
+    """The writes below one path. With a `schema`, they read as empty until there is one."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType | None = None) -> None:
         self.spark = spark
@@ -48,90 +54,141 @@ class Table:
         self.schema = schema
 
     def exists(self) -> bool:
-        return bool(self._current_writes())
-
-    def folders(self) -> list[str]:
-        """The folders that hold the table now, oldest first."""
-        return [write.path for write in self._current_writes()]
-
-    def superseded_folders(self) -> list[str]:
-        """Folders from before the last replacement, which the owner of the store may expire."""
-        current = self._current_writes()
-        return [write.path for write in self._writes() if current and write.number < current[0].number]
+        return any(map(self._is_complete, reversed(self._writes())))
 
-    def read(self) -> DataFrame:
-        return self._scan(self.folders(), self.schema)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
-        return self._write(rows, "whole")
+    def is_vacant(self) -> bool:
+        """Whether the path holds nothing, or only writes that were cut short."""
+        return not self.exists() and len(self._writes()) == len(files.entries(self.spark, self.path))
 
     def _writes(self) -> list[_Write]:
         found = filter(None, map(_WRITE_FOLDER.fullmatch, files.entries(self.spark, self.path)))
-        return sorted(_Write(int(name[1]), name[2] == "whole", name[3], f"{self.path}/{name[0]}") for name in found)
+        return sorted(_Write(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in found)
 
     def _is_complete(self, write: _Write) -> bool:
         return files.exists(self.spark, f"{write.path}/_SUCCESS")
 
-    def _current_writes(self) -> list[_Write]:
-        current = []
-        for write in filter(self._is_complete, reversed(self._writes())):
-            current.insert(0, write)
-            if write.is_whole:
-                break
-        return current
-
     def _next_number(self) -> int:
         return max((write.number for write in self._writes()), default=0) + 1
 
-    def _fold_if_due(self) -> None:
-        if len(self.folders()) >= self.max_folders:
-            self.replace(self.read())
-
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, *partition_by: str) -> DataFrame:
         folder = f"{self.path}/{self._next_number():08d}-{kind}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        return self._scan([folder], rows.schema)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*partition_by).parquet(folder)
+        return self._scan([folder], StructType([field for field in rows.schema if field.name not in partition_by]))
 
     def _scan(self, folders: Sequence[str], schema: str | StructType | None) -> DataFrame:
         if folders:
-            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)
+            reader = self.spark.read.schema(schema) if schema else self.spark.read
+            return reader.parquet(*folders, recursiveFileLookup=True)
         if schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return small_frame(self.spark, [], schema)
 
 
-class LogTable(Table):
+class Table(_NumberedFolders):
+    """A table that is replaced in one step."""
+
+    def folders(self) -> list[str]:
+        """The folder that holds the table now, if there is one."""
+        wholes = [write for write in reversed(self._writes()) if write.kind == "whole"]
+        return next(([write.path] for write in wholes if self._is_complete(write)), [])
+
+    def superseded_folders(self) -> list[str]:
+        """Folders from before the last replacement, which the owner of the store may expire."""
+        return [write.path for current in self.folders() for write in self._writes() if write.path < current]
+
+    def read(self) -> DataFrame:
+        return self._scan(self.folders(), self.schema)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table, and return them as stored."""
+        return self._write(rows, "whole")
+
+
+class GrowingTable(_NumberedFolders):
+    """A table whose writes only ever add folders, one for each value of `part` that they have rows for.
+
+    A reader that names its parts opens no others. Nothing is rewritten unless `compact` is called.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | StructType | None = None, part: Column | None = None
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self._is_parted = part is not None
+        self.part = F.lit("all") if part is None else F.coalesce(part.cast("string"), F.lit("none"))
+
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts that these rows belong in."""
+        return {part for (part,) in rows.select(self.part).distinct().collect()}
+
+    def folders(self, parts: Collection[str] | None = None) -> dict[str, list[str]]:
+        """The folders that hold each part now, oldest first."""
+        return {part: folders for part, folders in self._listing()[0].items() if parts is None or part in parts}
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that compaction has merged into others, which the owner of the store may expire."""
+        return self._listing()[1]
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        return self._scan([folder for folders in self.folders(parts).values() for folder in folders], self.schema)
+
+    def compact(self) -> list[str]:
+        """Merge the folders of each part that has several, in one step, and return those parts."""
+        scattered = sorted(part for part, folders in self.folders().items() if len(folders) > 1)
+        if scattered:
+            self._write_parts(self.read(scattered), "merged")
+        return scattered
+
+    def _listing(self) -> tuple[dict[str, list[str]], list[str]]:
+        current, superseded = {}, []
+        for write in filter(self._is_complete, self._writes()):
+            for name in files.entries(self.spark, write.path):
+                column, _, part = name.partition("=")
+                if column == _PART:
+                    superseded += current.pop(part, []) if write.kind == "merged" else []
+                    current.setdefault(part, []).append(f"{write.path}/{name}")
+        return current, superseded
+
+    def _write_parts(self, rows: DataFrame, kind: str) -> DataFrame:
+        parted = rows.withColumn(_PART, self.part)
+        # Rebalancing gathers a small part into one file and spreads a large one over several.
+        return self._write(parted.hint("rebalance", _PART) if self._is_parted else parted, kind, _PART)
+
+
+class LogTable(GrowingTable):
     """A table that grows by appends, each of which counts in full or not at all."""
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
-        """Add `rows` unless rows with this label were added before, and return the label's rows as stored.
+        """Add `rows` and return them as stored; if rows with this label were added before, only return them.
 
-        A label is remembered until its folder has been superseded and expired.
+        The record of a label is its write's mark of success, which is never among the superseded folders.
         """
-        for write in self._writes():
-            if write.label == label and self._is_complete(write):
-                return self._scan([write.path], rows.schema)
-        self._fold_if_due()
-        return self._write(rows, f"added-{_checked(label)}")
+        if any(write.label == label and self._is_complete(write) for write in self._writes()):
+            return rows
+        return self._write_parts(rows, f"added-{_checked(label)}")
 
 
-class KeyedTable(Table):
+class KeyedTable(GrowingTable):
     """A table with one row per key, where a change costs what it touches rather than a rewrite of the table.
 
-    Changes are written beside the table and laid over it on reading. Null is a key value like any other.
+    Changes are laid over each part's first folder on reading. Null is a key value like any other, and a row's part
+    must follow from its key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], part: Column | None = None
+    ) -> None:
+        super().__init__(spark, path, schema, part)
         self.keys = list(keys)
 
-    def read(self) -> DataFrame:
-        folders = self.folders()
-        base = self._scan(folders[:1], self.schema)
-        if len(folders) < 2:
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        by_part = self.folders(parts).values()
+        base = self._scan([folders[0] for folders in by_part], self.schema)
+        later = [folder for folders in by_part for folder in folders[1:]]
+        if not later:
             return base
-        changes = self._scan(folders[1:], f"{self.schema}, is_deleted BOOLEAN, write_number INT")
+        changes = self._scan(later, f"{self.schema}, is_deleted BOOLEAN, write_number INT")
         key = F.struct(*self.keys).alias("key")
         newest = changes.groupBy(key).agg(F.max_by(F.struct("*"), "write_number").alias("row"))
         untouched = base.select("*", key).join(changes.select(key), "key", "left_anti").drop("key")
@@ -139,15 +196,12 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, which hold each key once, in place of any stored rows with their keys."""
-        if self.exists():
-            self._add_changes(rows.withColumn("is_deleted", F.lit(False)))
-        else:
-            self.replace(rows)
+        self._add_changes(rows.withColumn("is_deleted", F.lit(False)))
 
     def exchange(self, stale: DataFrame, fresh: DataFrame) -> None:
         """Put `fresh` in the place of the stored rows `stale`, writing only insertions, updates and deletions."""
         if not self.exists():
-            self.replace(fresh)
+            self.upsert(fresh)
             return
         key, row = F.struct(*self.keys).alias("key"), F.struct(*fresh.columns)
         paired = stale.select(key, row.alias("old")).join(fresh.select(key, row.alias("new")), "key", "full")
@@ -155,8 +209,7 @@ class KeyedTable(Table):
         self._add_changes(changed.select("row.*", F.col("new").isNull().alias("is_deleted")))
 
     def _add_changes(self, changes: DataFrame) -> None:
-        self._fold_if_due()
-        self._write(changes.withColumn("write_number", F.lit(self._next_number())), "added")
+        self._write_parts(changes.withColumn("write_number", F.lit(self._next_number())), "added")
 
 
 class Store:
@@ -177,18 +230,16 @@ class Store:
     def table(self, name: str, schema: str | StructType | None = None) -> Table:
         return Table(self.spark, self.path(name), schema)
 
-    def log_table(self, name: str, schema: str | StructType | None = None) -> LogTable:
-        return LogTable(self.spark, self.path(name), schema)
+    def log_table(self, name: str, schema: str | StructType | None = None, part: Column | None = None) -> LogTable:
+        return LogTable(self.spark, self.path(name), schema, part)
 
-    def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), schema, keys)
+    def keyed_table(self, name: str, schema: str, keys: Sequence[str], part: Column | None = None) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), schema, keys, part)
 
-    def append_to_folder(self, name: str, rows: DataFrame, *partition_by: str) -> None:
-        """Add files to a plain Parquet folder, which any tool can read."""
-        # Jobs stage their output under an attempt number that is always 0 by default, so the next job would
-        # publish whatever a killed one left there along with its own rows.
-        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.mode("append").partitionBy(*partition_by).parquet(self.path(name))
+    def show_in_catalog(self, name: str, schema: str, comment: str) -> None:
+        """Let the catalog table `name` show the present rows of the replaced table of that name."""
+        (folder,) = self.table(name).folders()
+        self.database.point(name, folder, schema, comment)
 
     def read_folder(self, name: str, schema: str) -> DataFrame:
         """Read a plain Parquet folder; it is empty until the first append."""
@@ -199,4 +250,5 @@ class Store:
     def superseded_folders(self) -> list[str]:
         """All folders that no table of the store reads any more."""
         names = sorted(filter(_PLAIN_NAME.fullmatch, files.entries(self.spark, self.root)))
-        return [folder for name in names for folder in self.table(name).superseded_folders()]
+        tables = [table for name in names for table in (self.table(name), self.log_table(name))]
+        return [folder for table in tables for folder in table.superseded_folders()]

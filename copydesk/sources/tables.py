@@ -4,19 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from copydesk.functions.dates import wall_clock
 from copydesk.session import scratch_folder
 from copydesk.sources import files
 from copydesk.sources.catalog import Database, name_after
+from copydesk.sources.conforming import SourceError, conform, read_source, stored_schemas
 from copydesk.sources.schemas import SCHEMAS
 
 # The tables that grow by daily loads and record each row's arrival in `loaded_at`.
 LOADED_TABLES = ("article_versions", "article_visibility")
+# The tables on which an article is judged, with the column that names it.
+ARTICLE_COLUMNS = {
+    **dict.fromkeys(["articles", "article_versions"], "id"),
+    **dict.fromkeys(["article_visibility", "article_types", "title_entities", "tag_entities"], "article_id"),
+}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -24,31 +30,45 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
-def conform(rows: DataFrame, name: str) -> DataFrame:
-    """Pick the declared columns of a source table by name and cast them to their declared types."""
-    fields = StructType.fromDDL(SCHEMAS[name])
-    return rows.select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in fields])
+def sole_schema(spark: SparkSession, name: str, path: str) -> str:
+    """The stored schema of a source table, for readers that need the same one in all its files."""
+    schemas = stored_schemas(spark, name, [file.path for file in files.data_files(spark, path)])
+    if len(schemas) > 1:
+        raise SourceError(f"The files of source table {name} differ in their types: {' and '.join(schemas)}")
+    return next(iter(schemas), SCHEMAS[name])
 
 
 def register_sources(spark: SparkSession, folder: str, purpose: str, names: Iterable[str]) -> dict[str, str]:
     """Enter tables of a folder in a catalog database named after their purpose. Returns their qualified names."""
     folder = files.qualified(spark, str(folder))
     database = Database(spark, name_after(purpose, folder), scratch_folder(spark, purpose))
-    return {name: database.register(name, table_path(folder, name), SCHEMAS[name]) for name in names}
+    paths = {name: table_path(folder, name) for name in names}
+    return {name: database.register(name, path, sole_schema(spark, name, path)) for name, path in paths.items()}
+
+
+class HistoryFiles(NamedTuple):
+    """The Parquet files behind `article_versions`, and the condition on `loaded_at` that its rows meet."""
+
+    path: str
+    is_loaded: Column
 
 
 class Sources:
     """The tables of `SCHEMAS` as attributes. Each is opened on first use, so a job needs only those it reads."""
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(
+        self, spark: SparkSession, open_table: Callable[[str], DataFrame], history_files: HistoryFiles | None = None
+    ) -> None:
         self.spark = spark
+        self.history_files = history_files
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
         """Parquet tables named `<table>.parquet` in one folder."""
-        return cls(spark, lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)))
+        history_files = HistoryFiles(table_path(folder, "article_versions"), F.lit(True))
+        return cls(spark, lambda name: read_source(spark, name, table_path(folder, name)), history_files)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, names: Mapping[str, str]) -> Sources:
@@ -71,13 +91,31 @@ class Sources:
             raise AttributeError(f"There is no source table named {name}")
         return self[name]
 
+    def require(self, names: Iterable[str]) -> None:
+        """Open these tables now, so that one that lacks a column is refused before a job writes anything."""
+        self._opened.update({name: self[name] for name in names})
+
     def with_tables(self, **tables: DataFrame) -> Sources:
         """The same sources with some tables exchanged."""
-        return Sources(self.spark, lambda name: tables[name] if name in tables else self[name])
+        history_files = None if "article_versions" in tables else self.history_files
+        return Sources(self.spark, lambda name: tables[name] if name in tables else self[name], history_files)
+
+    def of_articles(self, keep: Callable[[DataFrame, str], DataFrame]) -> Sources:
+        """The sources with each table of `ARTICLE_COLUMNS` narrowed by `keep`, which is told the article's column."""
+
+        def open_table(name: str) -> DataFrame:
+            return keep(self[name], ARTICLE_COLUMNS[name]) if name in ARTICLE_COLUMNS else self[name]
+
+        return Sources(self.spark, open_table)
 
     def where_loaded(self, condition: Column) -> Sources:
         """The sources with only those edits and visibility rows that meet a condition on `loaded_at`."""
-        return Sources(self.spark, lambda name: self[name].where(condition) if name in LOADED_TABLES else self[name])
+
+        def open_table(name: str) -> DataFrame:
+            return self[name].where(condition) if name in LOADED_TABLES else self[name]
+
+        history = self.history_files
+        return Sources(self.spark, open_table, history and HistoryFiles(history.path, history.is_loaded & condition))
 
     def as_loaded_by(self, moment: datetime) -> Sources:
         """What a run at `moment` would have seen. Tables without arrival times stay whole."""

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from copydesk.analysis.edits import criteria_regressions
 from copydesk.functions.criteria import VERSION_CRITERIA, flag
-from copydesk.operators.calendar import days_in
+from copydesk.operators.calendar import week_in_cycle
 from copydesk.operators.joins import join_hot_keys, likely_matches, union_all, with_group_figures
 from copydesk.operators.ordering import newest_per_key
-from copydesk.operators.versions import VERSION_KEY, merge_tied_states, version_facts, visible_versions
-from copydesk.streaming.runner import StreamJob, UpsertJob
+from copydesk.operators.versions import FACTS_SCHEMA, VERSION_KEY, merge_tied_states, version_facts, visible_versions
+from copydesk.sources.store import GrowingTable, LogTable
+from copydesk.streaming.runner import LoggingJob, StreamJob, UpsertJob
 
 FOLLOWING_DAYS = 2
+_FLAG_COLUMNS = ", ".join(f"{name} INT" for name in VERSION_CRITERIA)
 
 
 def _visible_flags(versions: DataFrame) -> DataFrame:
@@ -21,28 +23,33 @@ def _visible_flags(versions: DataFrame) -> DataFrame:
 class MeasuredVersions(StreamJob):
     """The change history with measurements in place of bodies, which can stand in for it wherever articles are judged.
 
-    The version that was live on a day can be of any age, so a report on the history itself scans all bodies ever
-    written. This job opens each file once. A filter on `loaded_at` could not do that, because Spark skips no Parquet
-    data by timestamps without zone.
+    It serves those who want the measurements as they arrive; a report run keeps its own (`MeasuredHistory`).
     """
 
     name = "measured_versions"
 
+    @property
+    def table(self) -> LogTable:
+        return self.store.log_table(self.name, FACTS_SCHEMA)
+
     def changes(self) -> DataFrame:
         return version_facts(self.arrivals.stream("article_versions"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.store.log_table(self.name).append(batch, label)
+        self.table.append(batch, label)
 
     def result(self) -> DataFrame:
-        return self.store.log_table(self.name, self.changes().schema).read()
+        return self.table.read()
+
+    def tables(self) -> list[GrowingTable]:
+        return [self.table]
 
 
 class LiveStatus(UpsertJob):
     """Each article's newest visible edit and the five criteria that it decides."""
 
     name = "live_status"
-    schema = ", ".join(["id BIGINT, date_last_status TIMESTAMP_NTZ", *[f"{name} INT" for name in VERSION_CRITERIA]])
+    schema = f"id BIGINT, date_last_status TIMESTAMP_NTZ, {_FLAG_COLUMNS}"
     keys = ("id",)
 
     def changes(self) -> DataFrame:
@@ -56,28 +63,34 @@ class LiveStatus(UpsertJob):
         return edits.groupBy("id").agg(newest.alias("date_last_status"), *map(is_met_now, VERSION_CRITERIA))
 
 
-class CriteriaRegressions(UpsertJob):
+class CriteriaRegressions(LoggingJob):
     """An alert for each edit that breaks a criterion. A late edit can add, alter or withdraw alerts after it."""
 
     name = "criteria_regressions"
     schema = "id BIGINT, updated_at TIMESTAMP_NTZ, criterion STRING, previous_updated_at TIMESTAMP_NTZ"
     keys = ("id", "updated_at", "criterion")
+    log_schema = f"id BIGINT, updated_at TIMESTAMP_NTZ, {_FLAG_COLUMNS}, label STRING"
+    n_buckets = 16
+    """Part of the tables' layout: a store must keep the number that it began with."""
+
+    def part(self) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(self.n_buckets))
 
     def changes(self) -> DataFrame:
         return _visible_flags(self.arrivals.stream("article_versions"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Judge each touched article anew from its earliest new edit on, starting at the state just before that."""
-        log = self.store.log_table(f"{self.name}_edits")
-        new = log.append(merge_tied_states(batch).withColumn("label", F.lit(label)), label)
+        new = self.log.append(merge_tied_states(batch).withColumn("label", F.lit(label)), label)
+        buckets = self.log.parts_of(new)
         since = F.min(F.when(F.col("label") == label, F.col("updated_at"))).alias("since")
-        touched = likely_matches(log.read(), new, ["id"])
+        touched = likely_matches(self.log.read(buckets), new, ["id"])
         edits = with_group_figures(touched, ["id"], "updated_at", since, having="since IS NOT NULL")
 
         is_open = F.col("updated_at") >= F.col("since")
         reopened = merge_tied_states(edits.where(is_open))
         start = newest_per_key(merge_tied_states(edits.where(~is_open)), ["id"], ["updated_at"])
-        stale = likely_matches(self.table.read(), new, ["id"]).join(reopened, list(VERSION_KEY))
+        stale = likely_matches(self.table.read(buckets), new, ["id"]).join(reopened, list(VERSION_KEY))
         self.table.exchange(stale, criteria_regressions(start.unionByName(reopened)))
 
 
@@ -91,6 +104,14 @@ class EditExposure(UpsertJob):
     schema = "id BIGINT, updated_at TIMESTAMP_NTZ, n_days_shown INT, first_shown_day DATE"
     keys = ("id", "updated_at")
 
+    @property
+    def log(self) -> LogTable:
+        schema = "id BIGINT, day_date DATE, updated_at TIMESTAMP_NTZ, label STRING"
+        return self.store.log_table(f"{self.name}_log", schema, week_in_cycle("day_date"))
+
+    def tables(self) -> list[GrowingTable]:
+        return [self.table, self.log]
+
     def changes(self) -> DataFrame:
         """Edits and sightings as rows of `id` and `day_date`; only edits have an `updated_at`."""
         edits = visible_versions(self.arrivals.stream("article_versions"))
@@ -98,11 +119,10 @@ class EditExposure(UpsertJob):
         return union_all([edits.select("id", F.to_date("updated_at").alias("day_date"), "updated_at"), shown])
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        """Match again each edit whose window holds a row of this batch, reading only the days around those rows."""
-        log = self.store.log_table(f"{self.name}_events")
-        new = log.append(batch.withColumn("label", F.lit(label)).sortWithinPartitions("day_date"), label)
+        """Match again each edit whose window holds a row of this batch, reading only the weeks around those rows."""
+        new = self.log.append(batch.distinct().withColumn("label", F.lit(label)), label)
         around = F.explode(F.sequence(F.date_sub("day_date", FOLLOWING_DAYS), F.date_add("day_date", FOLLOWING_DAYS)))
-        nearby = log.read().where(days_in(new.select("day_date").distinct().select(around.alias("day_date"))))
+        nearby = self.log.read(self.log.parts_of(new.select("day_date").distinct().select(around.alias("day_date"))))
 
         article_day, is_edit = ["id", "day_date"], F.col("updated_at").isNotNull()
         window = Window.partitionBy("id").orderBy(F.unix_date("day_date")).rangeBetween(0, FOLLOWING_DAYS)

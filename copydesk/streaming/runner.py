@@ -1,39 +1,76 @@
 """Reading source tables as streams, and running a job on them."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from copydesk.session import changed_settings
 from copydesk.sources import files
-from copydesk.sources.schemas import SCHEMAS
-from copydesk.sources.store import KeyedTable, Store
-from copydesk.sources.tables import Sources, table_path
+from copydesk.sources.conforming import SourceError, conform, stored_schemas
+from copydesk.sources.store import GrowingTable, KeyedTable, LogTable, Store
+from copydesk.sources.tables import Sources, sole_schema, table_path
+
+# Streams keep a record per article, which would outgrow the executors' heaps. A stream copies these when it starts.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = Lock()
 
 
-@dataclass(frozen=True)
 class Arrivals:
     """A folder of source tables to which new Parquet files keep being added."""
 
-    spark: SparkSession
-    folder: str
-    files_per_batch: int = 10_000
+    def __init__(self, spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> None:
+        self.spark = spark
+        self.folder = folder
+        self.files_per_batch = files_per_batch
+        self._streamed: dict[str, StructType] = {}
+        self._checked: set[files.DataFile] = set()
 
     def stream(self, name: str) -> DataFrame:
-        """A source table as a stream of its files, with its declared schema."""
+        """A source table as a stream of its files, in its declared types. All its files must be stored alike."""
         path = table_path(self.folder, name)
+        present = files.data_files(self.spark, path)
+        self._streamed[name] = StructType.fromDDL(sole_schema(self.spark, name, path).lower())
+        self._checked.update(present)
         if files.is_file(self.spark, path):
             # The file source wants a folder or a pattern, so a single file is spelled as a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", self.files_per_batch)
+        reader = self.spark.readStream.schema(self._streamed[name]).option("maxFilesPerTrigger", self.files_per_batch)
         # By default Spark skips files that were last modified a week before the newest it has seen.
-        return reader.option("maxFileAge", "36500d").parquet(path)
+        return conform(reader.option("maxFileAge", "36500d").parquet(path), name)
 
     def static(self) -> Sources:
         """The tables of the folder as they stand now. A job that asks anew for each batch sees their changes."""
         return Sources.from_folder(self.spark, self.folder)
 
+    def check_new_files(self) -> None:
+        """Raise if a file that has arrived since lacks a column, or stores one otherwise than its stream reads it."""
+        for name, streamed in self._streamed.items():
+            new = set(files.data_files(self.spark, table_path(self.folder, name))) - self._checked
+            for schema, paths in stored_schemas(self.spark, name, [file.path for file in new]).items():
+                if StructType.fromDDL(schema.lower()) != streamed:
+                    raise SourceError(f"{paths[0]} differs in its types from the other files of source table {name}")
+            self._checked.update(new)
+
+    def refuse_replaced_files(self, notes: str) -> None:
+        """A stream opens a path only once. So note each table that is a single file, and raise if it has changed."""
+        for name in self._streamed:
+            path = table_path(self.folder, name)
+            if files.is_file(self.spark, path):
+                (file,) = files.data_files(self.spark, path)
+                state = f"{file.size}-{file.modified_ms}"
+                if set(files.entries(self.spark, f"{notes}/{name}")) - {state}:
+                    raise SourceError(f"{path} was replaced after it had been streamed; new rows need new files")
+                file_system, note = files.resolve(self.spark, f"{notes}/{name}/{state}")
+                file_system.createNewFile(note)
+
 
 class StreamJob(ABC):
     """A stream and what is done with each of its batches. Its progress is kept in the store, beside its tables."""
@@ -56,22 +93,37 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as it is stored now."""
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Go on where the job last stopped: at every `interval`, or without one until it has caught up."""
+    @abstractmethod
+    def tables(self) -> list[GrowingTable]:
+        """The tables to which each batch adds folders."""
+
+    def compact(self) -> None:
+        """Merge the folders that batches have left. A running job must do this itself: see `start`."""
+        for table in self.tables():
+            table.compact()
+
+    def start(self, interval: str | None = None, compact_every: int | None = None) -> StreamingQuery:
+        """Go on where the job last stopped: at every `interval`, or without one until it has caught up.
+
+        With `compact_every`, the job compacts its tables after each so many batches, which changes no row.
+        """
         spark, progress = self.store.spark, self.store.path(f"{self.name}_progress")
         # Starting over would number the batches from 0 again, and the tables would take them for replays.
         has_tables = any(name.startswith(self.name) for name in files.entries(spark, self.store.root))
         if has_tables and not files.exists(spark, progress):
             raise RuntimeError(f"The tables of {self.name} have lost their record of progress, {progress}")
+
+        def take_in(batch: DataFrame, number: int) -> None:
+            self.arrivals.check_new_files()
+            self.apply(batch, f"batch{number}")
+            if compact_every and (number + 1) % compact_every == 0:
+                self.compact()
+
+        writer = self.changes().writeStream.outputMode("update").option("checkpointLocation", progress)
+        self.arrivals.refuse_replaced_files(f"{progress}/single_files")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.changes()
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", progress)
-            .foreachBatch(lambda batch, number: self.apply(batch, f"batch{number}"))
-            .trigger(**trigger)
-            .start()
-        )
+        with _starting, changed_settings(spark, STATE_SETTINGS):
+            return writer.foreachBatch(take_in).trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, and return the result."""
@@ -94,3 +146,27 @@ class UpsertJob(StreamJob):
 
     def result(self) -> DataFrame:
         return self.table.read()
+
+    def tables(self) -> list[GrowingTable]:
+        return [self.table]
+
+
+class LoggingJob(UpsertJob):
+    """A job that needs earlier rows. It logs each batch, reduced, and keeps log and result in the same parts."""
+
+    log_schema: str
+
+    @abstractmethod
+    def part(self) -> Column:
+        """The part of a row, of the log as of the result; a batch reads only the parts that it bears on."""
+
+    @property
+    def table(self) -> KeyedTable:
+        return self.store.keyed_table(self.name, self.schema, self.keys, self.part())
+
+    @property
+    def log(self) -> LogTable:
+        return self.store.log_table(f"{self.name}_log", self.log_schema, self.part())
+
+    def tables(self) -> list[GrowingTable]:
+        return [self.table, self.log]

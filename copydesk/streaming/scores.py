@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from copydesk.operators.calendar import in_periods_of, period_bounds
+from copydesk.operators.calendar import period_bounds
 from copydesk.operators.joins import union_all
 from copydesk.operators.reports import REPORT_KEY, score_summary
 from copydesk.operators.versions import version_facts
@@ -12,7 +12,7 @@ from copydesk.periods import Span
 from copydesk.plans.incremental import IncrementalScores
 from copydesk.plans.publishing import SCORES
 from copydesk.session import materialize
-from copydesk.sources.store import Store
+from copydesk.sources.store import GrowingTable, Store
 from copydesk.streaming.runner import Arrivals, UpsertJob
 
 
@@ -37,10 +37,14 @@ class LiveScores(UpsertJob):
         # Taking the batch apart reads it twice; the checkpoint keeps the bodies from being measured twice.
         batch = materialize(batch)
         facts, shown = (batch.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in ("edit", "sighting"))
-        sources = self.arrivals.static()
-        scores = IncrementalScores(sources, self.store, self.span, name="live")
-        reopened = scores.apply(label, facts, shown)
-        if reopened:
-            bounds = period_bounds(sources, reopened.grain)
-            fresh = score_summary(in_periods_of(scores.read(), sources, reopened), bounds)
-            self.table.exchange(in_periods_of(self.table.read(), sources, reopened), fresh)
+        scores = self._scores()
+        periods = scores.apply(label, facts, shown)
+        if periods:
+            fresh = score_summary(scores.read(periods), period_bounds(scores.sources, self.span.grain))
+            self.table.exchange(self.table.read().where(F.col("period_id").isin(periods)), fresh)
+
+    def tables(self) -> list[GrowingTable]:
+        return [self.table, *self._scores().tables()]
+
+    def _scores(self) -> IncrementalScores:
+        return IncrementalScores(self.arrivals.static(), self.store, self.span, name="live")

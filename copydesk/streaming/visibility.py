@@ -1,17 +1,19 @@
 """Jobs on the arriving visibility log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from copydesk.functions.dates import report_time
-from copydesk.operators.calendar import calendar_days, days_in, on_calendar_days, period_days
-from copydesk.operators.duplicates import GROUP, possible_duplicates
+from copydesk.functions.text import duplicate_key
+from copydesk.operators.calendar import calendar_days, days_in, on_calendar_days, period_days, week_in_cycle
+from copydesk.operators.duplicates import GROUP, possible_duplicates, under_keys
+from copydesk.operators.joins import likely_matches
 from copydesk.operators.visibility import LAST_DAY, last_visible_day
 from copydesk.periods import Grain
 from copydesk.plans.delivery import VisibleDays
 from copydesk.sources.schemas import SCHEMAS
-from copydesk.sources.store import LogTable
-from copydesk.streaming.runner import StreamJob, UpsertJob
+from copydesk.sources.store import GrowingTable, LogTable
+from copydesk.streaming.runner import LoggingJob, StreamJob, UpsertJob
 
 
 class LoadMonitor(UpsertJob):
@@ -75,28 +77,37 @@ class VisibilityIngest(StreamJob):
     def result(self) -> DataFrame:
         return VisibleDays(self.store).read()
 
+    def tables(self) -> list[GrowingTable]:
+        return [self.quarantine]
 
-class DuplicateAlerts(UpsertJob):
+
+class DuplicateAlerts(LoggingJob):
     """Each day and key under which two or more articles were shown, however far apart their rows arrive."""
 
     name = "duplicate_alerts"
     schema = "day_date DATE, dup_check STRING, n_articles BIGINT, first_article_id BIGINT"
     keys = GROUP
+    log_schema = "article_id BIGINT, day_date DATE"
+
+    def part(self) -> Column:
+        return week_in_cycle("day_date")
 
     def changes(self) -> DataFrame:
         rows = self.arrivals.stream("article_visibility").where(F.col("article_id").isNotNull())
         return on_calendar_days(rows, self.arrivals.static().dim_day).select("article_id", "day_date")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        """Count the groups of the batch's days again, and write those that are new or have grown."""
-        log = self.store.log_table(f"{self.name}_sightings")
-        # Sorted files let later batches skip the other days by Parquet's statistics.
-        is_touched = days_in(log.append(batch.sortWithinPartitions("day_date"), label))
+        """Count again the groups of the batch's keys on its days, and write those that are new or have grown."""
+        new, sources = self.log.append(batch.distinct(), label), self.arrivals.static()
+        weeks, on_days = self.log.parts_of(new), days_in(new)
+        shown = likely_matches(sources.articles, new.select(F.col("article_id").alias("id")), ["id"])
+        keys = shown.select(duplicate_key().alias("dup_check")).dropna()
+        touched = under_keys(sources.with_tables(article_visibility=self.log.read(weeks).where(on_days)), keys)
         groups = (
-            possible_duplicates(self.arrivals.static().articles, log.read().where(is_touched))
+            possible_duplicates(touched.articles, touched.article_visibility)
             .where(F.col("dup_check").isNotNull())
             .groupBy(*GROUP)
             .agg(F.count("*").alias("n_articles"), F.min("article_id").alias("first_article_id"))
             .where(F.col("n_articles") > 1)
         )
-        self.table.exchange(self.table.read().where(is_touched), groups)
+        self.table.exchange(likely_matches(self.table.read(weeks).where(on_days), keys, ["dup_check"]), groups)

@@ -1,5 +1,6 @@
 """Comparing results as bags of rows."""
 
+import os
 from pathlib import Path
 
 import duckdb
@@ -49,3 +50,13 @@ def assert_same(result, expected):
 def files_under(folder):
     """The Parquet files below a folder of a store, with their contents."""
     return {path: path.read_bytes() for path in Path(folder.removeprefix("file:")).rglob("*.parquet")}
+
+
+def spoil(folder):
+    """Corrupt the Parquet files below a folder on purpose, keeping size and time: whatever opens them will fail."""
+    found = files_under(str(folder))
+    assert found
+    for path, content in found.items():
+        earlier = path.stat()
+        path.write_bytes(bytes(len(content)))
+        os.utime(path, ns=(earlier.st_atime_ns, earlier.st_mtime_ns))

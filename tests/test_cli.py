@@ -1,16 +1,10 @@
-from pathlib import Path
-
 import pytest
 
-from copydesk import Grain
 from copydesk.cli import main
-from copydesk.plans.delivery import VisibleDays
-from copydesk.plans.publishing import refresh_dashboards
-from copydesk.queries.reports_sql import MONTHLY_REPORT_SQL
+from copydesk.plans.delivery import VisibleDays, visibility_log
 from copydesk.sources.schemas import SCHEMAS
 from copydesk.sources.tables import register_sources
-from tests.compare import assert_same, rows_of, run_sql
-from tests.portals import add_file, messy_tables, write_portal
+from tests.compare import rows_of
 
 
 @pytest.fixture
@@ -43,25 +37,25 @@ def test_the_default_gates_hold_back_a_small_portal(run, caplog):
     assert "category_detected_monthly has 8 rows, but needs at least 100000" in caplog.text
 
 
-def test_kept_measurements_give_the_same_report_without_opening_old_files(run, store, messy_portal, tmp_path):
-    tables = messy_tables(seed=1)
-    edits = tables["article_versions"]
-    portal = write_portal(tmp_path / "portal", tables | {"article_versions": edits[::2]})
-    command = f"report --sources {portal} --store {{store}} --as-of 2025-02-01 --min-categories 1 --min-criteria 1"
-    assert run(f"{command} --keep-measurements") == 0
+def test_increments_of_the_log_are_appended_once_and_compacted(run, store):
+    append = "append-log {} {{example}}/article_visibility.parquet --store {{store}}"
+    for command in (append.format("monday"), append.format("tuesday"), "compact-log --store {store}") * 2:
+        assert run(command) == 0
+    assert visibility_log(store).read().count() == 24
+    assert {len(folders) for folders in visibility_log(store).folders().values()} == {1}
+
 
-    # The old file is spoiled on purpose: a run that opened it would fail.
-    (old_file,) = Path(portal, "article_versions.parquet").iterdir()
-    old_file.write_text("not Parquet")
-    add_file(portal, "article_versions", edits[1::2])
-    assert run(f"{command} --keep-measurements") == 0
-    assert_same(refresh_dashboards(store, Grain.MONTH), run_sql(messy_portal, MONTHLY_REPORT_SQL))
+def test_intake_shows_the_sources_by_day(run, capsys):
+    assert run("intake --sources {example}") == 0
+    assert "2023-11-30|loaded" in capsys.readouterr().out
 
 
-def test_backfill(run, store):
+def test_backfill_and_its_withdrawal(run, store):
     options = "--grain week --days 2024-01-01 2024-01-14 --stamp 2024-02-01T12:00 --min-categories 0 --min-criteria 0"
     assert run("backfill --sources {example} --store {store} " + options) == 0
     assert set(rows_of(store.table("rate_dashboard_weekly").read(), "period_id")) == {(202401,), (202402,)}
+    assert run("withdraw --store {store} --grain week --stamp 2024-02-01T12:00") == 0
+    assert store.table("rate_dashboard_weekly").read().isEmpty()
 
 
 def test_ready_fails_until_every_day_is_loaded(run):

@@ -60,16 +60,23 @@ def test_length_quantiles(spark, portal):
         assert np.mean(values < length) - 0.005 <= percentile / 100 <= np.mean(values <= length) + 0.005
 
 
-@pytest.mark.parametrize("n_buckets", [estimates.KEY_BUCKETS, 3])
-def test_frequent_keys_are_found_however_their_buckets_collide(spark, portal, monkeypatch, n_buckets):
-    monkeypatch.setattr(estimates, "KEY_BUCKETS", n_buckets)
+def test_frequent_keys_are_exact_while_they_fit_into_the_sketches(spark, portal):
     sql = """
         SELECT concat(author_name, title) AS dup_check, count(*) AS n, (sum(n) OVER ())::BIGINT AS total
         FROM article_visibility JOIN articles ON id = article_id WHERE dup_check <> ''
-        GROUP BY dup_check QUALIFY 500 * n >= total"""
+        GROUP BY dup_check QUALIFY 2000 * n >= 3 * total"""
     assert_rows(queries.approx_frequent_duplicate_keys(spark, portal), rows_of(run_sql(portal, sql)))
 
 
+def test_frequent_keys_stay_within_their_error_among_far_more_keys_than_fit(spark):
+    title = "CASE WHEN id % 250 = 1 THEN 'at the limit' WHEN id % 600 = 2 THEN 'too rare' ELSE string(id) END AS title"
+    articles = spark.range(300_000).selectExpr("id", "'' AS author_name", title)
+    log = spark.range(600_000).selectExpr("if(id < 300000, id, 0) AS article_id")
+    found = rows_of(estimates.frequent_duplicate_keys(articles, log))
+    assert {total for _, _, total in found} == {600_000}
+    assert {key: n_rows for key, n_rows, _ in found} == pytest.approx({"0": 300_001, "at the limit": 1200}, abs=600)
+
+
 def test_sampled_rates(spark, medium_portal):
     exact, sampled = exact_rates(medium_portal), rows_of(queries.sampled_criteria_rates(spark, medium_portal))
     assert {row[:2] for row in sampled} == exact.keys()

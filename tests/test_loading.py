@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from copydesk import Grain, Sources, Span
+from copydesk import Sources
 from copydesk.analysis.edits import compact_versions
 from copydesk.operators.scoring import article_scores, judge_articles
 from copydesk.plans.current_articles import current_articles, upsert_edits
@@ -15,7 +15,7 @@ from copydesk.queries.scoring_sql import ARTICLE_SCORES_SQL
 from copydesk.session import materialize, small_frame
 from copydesk.sources import files
 from copydesk.sources.schemas import SCHEMAS
-from tests.compare import assert_rows, assert_same, files_under, rows_of, run_sql
+from tests.compare import assert_rows, assert_same, files_under, rows_of, run_sql, spoil
 from tests.portals import day, shown, version, write_portal
 
 
@@ -95,13 +95,37 @@ def test_an_increment_rescores_namesakes_but_no_bystander_and_counts_once(spark,
     scores = IncrementalScores(with_bio, store, MONTHS)
     assert rows_of(scores.read(), "article_id", "article_completeness_score") == [(1, 3), (3, 3)]
     for _ in range(2):
-        reopened = scores.apply("second", edits(), log_rows(shown(2, "2025-01-09"), shown(4, "2025-01-20")))
-        assert reopened == Span(Grain.MONTH, day("2025-01-01"), MONTHS.end)
+        assert scores.apply("second", edits(), log_rows(shown(2, "2025-01-09"), shown(4, "2025-01-20"))) == {202501}
         assert rows_of(scores.read(), "article_id", "article_completeness_score") == [(1, 3), (3, 3), (4, 4)]
-    assert scores.apply("third", edits(), log_rows(shown(1, "2099-12-31"))) is None
-
-    IncrementalScores(sources, store, MONTHS).apply("fourth", edits(), log_rows(shown(2, "2025-01-02")))
-    assert rows_of(scores.read(), "article_id", "article_completeness_score") == [(1, 2), (3, 3), (4, 4)]
+        for table in scores.tables():
+            table.compact()
+        for folder in store.superseded_folders():
+            spoil(folder)
+    assert not scores.apply("third", edits(), log_rows(shown(1, "2099-12-31")))
+
+    # Both articles are judged on the 9th, so neither an earlier sighting nor a later edit concerns them.
+    too_early = log_rows(shown(2, "2025-01-02"), shown(3, "2025-01-02"))
+    assert not IncrementalScores(sources, store, MONTHS).apply("fourth", edits(version(1, "2025-01-10")), too_early)
+    assert rows_of(scores.read(), "article_id", "article_completeness_score") == [(1, 3), (3, 3), (4, 4)]
+
+
+def test_an_increment_opens_only_the_periods_that_it_bears_on(spark, tmp_path, store, edits, log_rows):
+    tables = {"articles": [(1, "Ann", "Story 1")], "article_types": [(1, 0)]}
+    scores = IncrementalScores(Sources.from_folder(spark, write_portal(tmp_path / "portal", tables)), store, MONTHS)
+    every_month = [shown(1, f"{month}-15") for month in ("2024-11", "2024-12", "2025-01", "2025-02")]
+    scores.apply("first", edits(version(1, "2024-10-01")), log_rows(*every_month))
+
+    def spoil_period(period):
+        for folder in tmp_path.glob(f"store/*/*/*={period}"):
+            spoil(folder)
+
+    spoil_period(202411)
+    assert scores.apply("edit", edits(version(1, "2024-12-20", prominence=5)), log_rows()) == {202501, 202502}
+    spoil_period(202412)
+    spoil_period(202502)
+    assert scores.apply("sighting", edits(), log_rows(shown(1, "2025-01-15"))) == {202501}
+    # Title, format and front page count; logged twice on its day, the article is its own duplicate.
+    assert_rows(scores.read({202501}), [(202501, 1, 0, 3)])
 
 
 def test_a_compacted_history_gives_the_same_scores_and_keeps_first_arrivals(messy_portal, messy):

@@ -5,9 +5,12 @@ import re
 import pytest
 
 from copydesk import Sources
+from copydesk.analysis.edits import compact_versions
+from copydesk.operators import scoring
 from copydesk.operators.scoring import article_criteria, judge_articles
 from copydesk.queries.defaults import MONTHS
 from copydesk.queries.index import all_queries
+from copydesk.session import materialize
 
 READ_BODIES = [
     "article_snapshot",
@@ -59,20 +62,48 @@ def test_bodies_are_read_once_at_most_and_never_moved(spark, small_portal, steps
     assert not named(steps, "CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
 
-def test_the_span_reaches_the_scans(spark, small_portal, steps_of):
-    scans = named(steps_of(judge_articles(Sources.from_folder(spark, small_portal), MONTHS)), "Scan")
-    of_log = [scan for scan in scans if "article_visibility" in scan]
-    of_history = [scan for scan in scans if "article_versions" in scan]
-    assert of_log and all("GreaterThanOrEqual(day_date,2024-11-01)" in scan for scan in of_log)
-    assert of_history and all("LessThan(updated_at,2025-03-01T00:00)" in scan for scan in of_history)
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans that judging computes ahead of its result."""
+    plans = []
+    monkeypatch.setattr(scoring, "materialize", lambda rows: plans.append(rows) or materialize(rows.select("*")))
+    return plans
+
+
+@pytest.fixture
+def all_steps_of(spark, small_portal, steps_of, stored_plans):
+    def explain(name):
+        result = all_queries()[name](spark, small_portal)
+        return [step for plan in [*stored_plans, result] for step in steps_of(plan)]
+
+    return explain
 
 
-def test_judging_broadcasts_only_the_calendar_and_the_bloom_filter(spark, small_portal, steps_of):
-    steps = steps_of(judge_articles(Sources.from_folder(spark, small_portal), MONTHS))
-    columns = {name for step in named(steps, "BroadcastExchange") for name in re.findall(r"(\w+)#", step)}
+def test_the_span_reaches_the_scans_of_the_log(all_steps_of):
+    of_log = [scan for scan in named(all_steps_of("article_scores"), "Scan") if "article_visibility" in scan]
+    assert len(of_log) == 2
+    assert all("GreaterThanOrEqual(day_date,2024-11-01)" in scan for scan in of_log)
+
+
+def test_judging_broadcasts_only_the_calendar_and_the_bloom_filter(all_steps_of):
+    broadcasts = named(all_steps_of("article_scores"), "BroadcastExchange")
+    columns = {name for step in broadcasts for name in re.findall(r"(\w+)#", step)}
     assert columns == {"day_date", "period_id", "month_id", "bloom_word", "bloom_bits"}
 
 
+@pytest.mark.parametrize(("name", "max_shuffles"), [("article_scores", 23), ("daily_completeness", 24)])
+def test_the_as_of_step_runs_once(all_steps_of, name, max_shuffles):
+    steps = all_steps_of(name)
+    assert len(named(steps, "Window")) == 1
+    assert len(named(steps, "Exchange")) <= max_shuffles
+
+
+def test_compaction_shuffles_and_sorts_bodies_once_at_most(spark, small_portal, steps_of):
+    steps = steps_of(compact_versions(Sources.from_folder(spark, small_portal).article_versions))
+    assert len(list(filter(carries_bodies, named(steps, "Exchange")))) == 1
+    assert len(list(filter(carries_bodies, named(steps, "Sort")))) <= 1
+
+
 def test_a_body_is_cleaned_once_and_only_after_the_bloom_filter(spark, small_portal, steps_of):
     plan = "\n".join(steps_of(judge_articles(Sources.from_folder(spark, small_portal), MONTHS)))
     assert plan.count("split(") == 1

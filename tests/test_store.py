@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,8 @@ from pyspark.sql import functions as F
 
 from copydesk import Store
 from copydesk.session import small_frame
+from copydesk.sources import files
+from copydesk.sources.scratch import Scratch, stored
 from tests.compare import assert_rows, files_under
 
 SCHEMA = "id BIGINT, label STRING"
@@ -41,8 +44,8 @@ def test_replacing_deletes_nothing_and_names_what_may_go(store, frame):
 
 @pytest.mark.parametrize("write", ["replace", "upsert"])
 def test_a_stopped_write_leaves_the_table_as_it_was(store, frame, failing_rows, write):
-    table = store.keyed_table("t", SCHEMA, ["id"])
-    table.upsert(frame((1, "old")))
+    table = store.keyed_table("t", SCHEMA, ["id"]) if write == "upsert" else store.table("t")
+    getattr(table, write)(frame((1, "old")))
     with pytest.raises(PySparkException, match="the job stops here"):
         getattr(table, write)(failing_rows)
     assert_rows(table.read(), [(1, "old")])
@@ -50,38 +53,84 @@ def test_a_stopped_write_leaves_the_table_as_it_was(store, frame, failing_rows,
     assert_rows(table.read(), [(1, "new")])
 
 
-@pytest.mark.parametrize("max_folders", [2, 10])
-def test_a_label_is_appended_once_unless_its_write_was_cut_short(store, frame, max_folders):
+def cut_last_write_short(table):
+    max(Path(table.path.removeprefix("file:")).glob("*/_SUCCESS")).unlink()
+
+
+def expire(store):
+    for folder in store.superseded_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+
+
+def test_a_label_is_appended_once_unless_its_write_was_cut_short(store, frame):
     table = store.log_table("t")
-    table.max_folders = max_folders
     table.append(frame((1, "a"), (1, "a")), "first")
     table.append(frame((2, "b")), "second")
-    Path(table.folders()[-1].removeprefix("file:"), "_SUCCESS").unlink()
+    cut_last_write_short(table)
     for label in ("third", "fourth"):
         assert_rows(table.append(frame((2, "b"), (3, "c")), "second"), [(2, "b"), (3, "c")])
         table.append(frame((4, "d")), label)
     assert_rows(table.read(), [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (4, "d"), (4, "d")])
-    assert len(table.folders()) <= max_folders
-
-
-@pytest.mark.parametrize("max_folders", [2, 10])
-def test_keyed_changes_apply_in_order_with_or_without_folding(store, frame, max_folders):
-    table = store.keyed_table("t", SCHEMA, ["id"])
-    table.max_folders = max_folders
+    assert not store.superseded_folders()
+
+
+def test_compaction_merges_only_scattered_parts_and_labels_outlive_expiry(store, frame):
+    table, rows = store.log_table("t", SCHEMA, F.col("label")), [(1, "a"), (2, None), (3, "b"), (4, None), (3, "b")]
+    table.append(frame(*rows[:3]), "first")
+    table.append(frame(*rows[3:]), "second")
+    untouched = table.folders(["a"])
+    assert table.compact() == ["b", "none"]
+    assert len(store.superseded_folders()) == 4
+    expire(store)
+
+    as_compacted = files_under(store.root)
+    assert_rows(table.append(frame(*rows[3:]), "second"), rows[3:])
+    assert table.compact() == []
+    assert files_under(store.root) == as_compacted
+    assert table.folders(["a"]) == untouched
+    assert_rows(table.read(), rows)
+
+
+def test_a_stopped_compaction_leaves_every_row_once(store, frame):
+    table = store.log_table("t", SCHEMA, F.col("label"))
+    for label in ("first", "second"):
+        table.append(frame((1, "a")), label)
+    table.compact()
+    cut_last_write_short(table)
+    assert not store.superseded_folders()
+    assert_rows(table.read(), [(1, "a")] * 2)
+    assert table.compact() == ["a"]
+    assert_rows(table.read(), [(1, "a")] * 2)
+
+
+@pytest.mark.parametrize("compacts", [False, True])
+def test_keyed_changes_apply_in_order_with_or_without_compaction(store, frame, compacts):
+    table = store.keyed_table("t", SCHEMA, ["id"], F.col("id") % 3)
     table.upsert(frame((1, "a"), (2, "b"), (None, "c")))
     table.upsert(frame((None, "d"), (3, "e")))
     table.exchange(table.read().where("id > 1"), frame((3, None), (4, "f")))
+    if compacts:
+        table.compact()
+        expire(store)
     assert_rows(table.read(), [(1, "a"), (3, None), (4, "f"), (None, "d")])
-    table.upsert(frame((2, "back")))
-    assert_rows(table.read().where("id = 2"), [(2, "back")])
-    assert len(table.folders()) <= max_folders
+    table.upsert(frame((2, "back"), (4, "g")))
+    assert_rows(table.read(["1", "2"]), [(1, "a"), (2, "back"), (4, "g")])
 
 
 def test_an_exchange_writes_only_what_changed(spark, store, frame):
     table = store.keyed_table("t", SCHEMA, ["id"])
     table.upsert(frame((1, "same"), (2, "gone")))
     table.exchange(table.read(), frame((1, "same"), (3, "new")))
-    assert_rows(spark.read.parquet(table.folders()[-1]).select("id", "is_deleted"), [(2, True), (3, False)])
+    (folders,) = table.folders().values()
+    assert_rows(spark.read.parquet(folders[-1]).select("id", "is_deleted"), [(2, True), (3, False)])
+
+
+def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark, frame):
+    with Scratch(spark) as scratch:
+        passing = scratch.stored(frame((1, "a")))
+        lasting, (path,) = stored(passing), passing.inputFiles()
+    assert not files.exists(spark, path)
+    assert_rows(lasting, [(1, "a")])
 
 
 @pytest.mark.parametrize("name", ["", "..", "../other", "a/b"])

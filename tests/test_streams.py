@@ -13,7 +13,7 @@ from copydesk.streaming.edits import CriteriaRegressions, EditExposure, LiveStat
 from copydesk.streaming.runner import Arrivals
 from copydesk.streaming.scores import LiveScores
 from copydesk.streaming.visibility import DuplicateAlerts, LastVisibleDays, LoadMonitor, VisibilityIngest
-from tests.compare import assert_rows, assert_same, rows_of, run_sql
+from tests.compare import assert_rows, assert_same, rows_of, run_sql, spoil
 from tests.portals import add_file, day, messy_tables, moment, shown, version, write_portal
 
 LOG, HISTORY = "article_visibility", "article_versions"
@@ -116,3 +116,40 @@ def test_a_job_started_with_an_interval_keeps_taking_in_files(spark, tmp_path, s
     finally:
         running.stop()
     assert rows_of(job.result(), "row_count", "n_late") == [(2, 1)]
+
+
+@pytest.mark.parametrize("make_job", [DuplicateAlerts, CriteriaRegressions, EditExposure])
+def test_a_late_batch_opens_no_unrelated_part_of_a_reduced_log(spark, tmp_path, store, make_job):
+    portal = write_portal(tmp_path / "portal", {"articles": [(n, "Ann", f"Story {n // 2}") for n in range(24)]})
+    for month in range(12):
+        twins, on_day = (2 * month, 2 * month + 1), f"2024-{month + 1:02}-15"
+        add_file(portal, LOG, [shown(article, on_day) for article in twins] * 5)
+        add_file(portal, HISTORY, [version(article, on_day, prominence=5) for article in twins] * 5)
+    job = make_job(Arrivals(spark, portal), store)
+    job.catch_up()
+    log = job.log.read()
+    assert log.count() == log.distinct().count()
+
+    touched = job.log.parts_of(log.where(log[0] == 0))
+    unrelated = job.log.folders().keys() - touched
+    assert len(unrelated) > 8
+    for part in unrelated:
+        for folder in tmp_path.glob(f"store/*/*/*={part}"):
+            spoil(folder)
+    n_logged = job.log.read(touched).count()
+    add_file(portal, LOG, [shown(0, "2024-01-15")])
+    add_file(portal, HISTORY, [version(0, "2024-01-15 08:00")])
+    job.start().awaitTermination()
+    assert job.log.read(touched).count() > n_logged
+
+
+def test_state_is_off_the_heap_in_a_plain_session_and_compaction_changes_no_row(spark, tmp_path, store):
+    portal = write_portal(tmp_path / "portal", {LOG: [shown(1, "2025-01-01")]})
+    add_file(portal, LOG, [shown(1, "2025-01-02"), shown(2, "2025-01-01")])
+    job = LastVisibleDays(Arrivals(spark, portal, files_per_batch=1), store)
+    running = job.start(compact_every=2)
+    running.awaitTermination()
+    assert "rocksdbSstFileSize" in running.lastProgress.stateOperators[0].customMetrics
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert [len(folders) for folders in job.table.folders().values()] == [1]
+    assert_rows(job.result(), [(1, 202501, day("2025-01-02")), (2, 202501, day("2025-01-01"))])
