@@ -7,8 +7,8 @@
    sampled, which can only raise the chance that two texts meet.
 4. Every member of a bucket is verified against the bucket's pivot, which links a group of near copies with one
    comparison per member.
-5. Members that still share a bucket but not a class are compared too, unless their weights rule out a match. The
-   classes are thus those of verifying every pair in every bucket, without listing the pairs within a class.
+5. A bucket whose members are then in one class is settled. In the others, two members may be alike although neither is
+   like the pivot. Their pairs are not listed either: an exact prefix filter finds the few that can still be links.
 """
 
 from collections.abc import Iterator
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from copydesk.llm.corpus import document_key, keyed_rows, keyed_texts
 from copydesk.llm.shingle_vectors import shared_vectors, unpack
 from copydesk.llm.weighted_minhash import common_weight, draw_samples
-from copydesk.llm.words import in_slices
+from copydesk.llm.words import bounds_of, in_slices, owners
 from copydesk.operators.components import component_roots
 from copydesk.operators.joins import join_hot_keys, with_group_figures
 from copydesk.sources.scratch import Scratch, stored
@@ -107,7 +107,8 @@ def _link(vectors: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame
 
     links = _verified(members.where("text_id != other_id"), vectors, likeness, scratch)
     roots = component_roots(links, "text_id", "other_id")
-    further_links = _verified(_pairs_across_classes(members, roots, likeness, scratch), vectors, likeness, scratch)
+    prefixes = scratch.stored(_prefixes(vectors.join(_unsettled(members, roots), "text_id"), likeness))
+    further_links = _verified(_pairs_across_classes(prefixes), vectors, likeness, scratch)
     return roots if further_links.isEmpty() else component_roots(roots.union(further_links), "node", "parent")
 
 
@@ -120,29 +121,56 @@ def _buckets(vectors: DataFrame, likeness: Likeness) -> DataFrame:
             members = batch.drop_columns(["shingles", "weights"]).take(np.arange(len(buckets)) // likeness.n_bands)
             yield members.append_column("bucket", pa.array(buckets))
 
-    return vectors.mapInArrow(name_buckets, "text_id long, weight double, shared_weight double, bucket long")
+    schema = "text_id long, weight double, shared_weight double, bucket long"
+    return vectors.drop("n_texts").mapInArrow(name_buckets, schema)
 
 
-def _pairs_across_classes(members: DataFrame, roots: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
-    """The pairs that share a bucket, are in different classes, and could be similar by their weights.
+def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The `text_id` and `class` of each text that shares a bucket with a text of another class."""
+    labelled = members.join(roots, F.col("text_id") == F.col("node"), "left").select(
+        "bucket", "text_id", F.coalesce("parent", "text_id").alias("class")
+    )
+    is_mixed = (F.min("class") != F.max("class")).alias("is_mixed")
+    mixed = with_group_figures(labelled, ["bucket"], "text_id", is_mixed, having="is_mixed")
+    return mixed.select("text_id", "class").distinct()
+
+
+def _prefixes(vectors: DataFrame, likeness: Likeness) -> DataFrame:
+    """The shingles that can be the rarest one that a text has in common with a similar text.
 
-    Two texts have at most the smaller shared weight in common, which bounds the weight of a text's partners. A text is
-    first held against the extremes of each other class in its bucket, and only then against that class's members.
+    The two then share at most the weight from that shingle on, so the other text weighs at most `reach`.
     """
-    reach = F.col("shared_weight") * (1 + 1 / likeness.least_similarity) - F.col("weight")
-    labelled = scratch.stored(
-        members.join(roots, F.col("text_id") == F.col("node"), "left").select(
-            "bucket", F.coalesce("parent", "text_id").alias("class"), "text_id", "weight", reach.alias("reach")
-        )
-    )
-    others = labelled.toDF("bucket", "other_class", "other_id", "other_weight", "other_reach")
-    extremes = others.groupBy("bucket", "other_class").agg(
+
+    def list_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, SLICE_BYTES, "shingles"):
+            (shingles, bounds), (weights, _) = unpack(batch["shingles"], "<i8"), unpack(batch["weights"], "<f4")
+            text = owners(bounds)
+            by_rarity = np.lexsort([shingles, unpack(batch["n_texts"], "<i8")[0], text])
+            passed, weight = bounds_of(weights[by_rarity].astype(float)), batch["weight"].to_numpy()[text]
+            reach = (passed[bounds[text + 1]] - passed[:-1]) * (1 + 1 / likeness.least_similarity) - weight
+            prefix = np.flatnonzero(reach >= likeness.least_similarity * weight)
+            entries = batch.select(["text_id", "class", "weight"]).take(text[prefix])
+            yield entries.append_column("reach", pa.array(reach[prefix])).append_column(
+                "shingle", pa.array(shingles[by_rarity[prefix]])
+            )
+
+    return vectors.mapInArrow(list_prefixes, "text_id long, class long, weight double, reach double, shingle long")
+
+
+def _pairs_across_classes(prefixes: DataFrame) -> DataFrame:
+    """Each text with the lighter texts of other classes that are within its reach at some shingle, and it in theirs.
+
+    The lighter text is then within its own reach, which rules out most texts that only quote a common passage. A text
+    is first held against the extremes of each other class, and only then against that class's members.
+    """
+    others = prefixes.toDF("other_id", "other_class", "other_weight", "other_reach", "shingle")
+    lighter = others.where("other_weight <= other_reach")
+    extremes = lighter.groupBy("shingle", "other_class").agg(
         F.min("other_weight").alias("other_weight"), F.max("other_reach").alias("other_reach")
     )
-    could_match = F.expr("weight <= other_reach AND other_weight <= reach")
-    hopeful = join_hot_keys(labelled, extremes, ["bucket"]).where(F.expr("class < other_class") & could_match)
-    hopeful = hopeful.drop("other_weight", "other_reach")
-    return join_hot_keys(hopeful, others, ["bucket", "other_class"]).where(could_match)
+    could_match = "class != other_class AND other_weight <= least(weight, reach) AND weight <= other_reach"
+    hopeful = join_hot_keys(prefixes, extremes, ["shingle"]).where(could_match).drop("other_weight", "other_reach")
+    return join_hot_keys(hopeful, lighter, ["shingle", "other_class"]).where(could_match)
 
 
 def _verified(pairs: DataFrame, vectors: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:

@@ -24,7 +24,7 @@ from copydesk.sources.scratch import Scratch
 
 BLOCK_BYTES = 4 << 20
 COUNTS_SCHEMA = "block long, shingles binary, n_texts binary"
-VECTOR_SCHEMA = "text_id long, weight double, shared_weight double, shingles binary, weights binary"
+VECTOR_SCHEMA = "text_id long, weight double, shared_weight double, shingles binary, weights binary, n_texts binary"
 
 
 def shared_vectors(texts: DataFrame, shingle_words: int, min_shared: float, scratch: Scratch) -> DataFrame:
@@ -32,7 +32,8 @@ def shared_vectors(texts: DataFrame, shingle_words: int, min_shared: float, scra
 
     `texts` is a stored table of `text`, `n_bytes` and `text_id`, which must be consecutive within each file. Returns
     `text_id`, the whole `weight`, the `shared_weight`, and the shared `shingles` (64-bit hashes, ascending) with their
-    `weights` (32-bit floats), packed. A shingle of one text alone can match nothing, so only its weight is kept.
+    `weights` (32-bit floats) and `n_texts`, packed. A shingle of one text alone can match nothing, so only its weight
+    is kept.
     """
     n_texts, n_bytes = texts.agg(F.count("*"), F.zeroifnull(F.sum("n_bytes"))).first()
     n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -121,5 +122,6 @@ def _weigh(block: pa.Table, counts: pa.Table, shingle_words: int, n_texts: int,
         "shared_weight": shared_weight,
         "shingles": pack(shingles[entries], bounds),
         "weights": pack(weights[entries].astype("<f4"), bounds),
+        "n_texts": pack(n_holders[entries].astype("<i8"), bounds),
     }
     return pa.table(vectors).filter(is_kept)
