@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from copydesk.operators.joins import spare_name
+from copydesk.operators.ordering import scan_in_order, sum_before
 from copydesk.session import small_frame
+from copydesk.sources.scratch import stored
 
 ROUTE_SCHEMA = "position long, first_rank long, end_rank long, shard int, first_slot long"
+MAX_HOT_POSITIONS = 1_000
 
 
 @dataclass(frozen=True)
@@ -82,18 +85,31 @@ def assign_shards(documents: DataFrame, ring: Ring = Ring()) -> DataFrame:
 
     position, rank, route = (spare_name(documents, name) for name in ("position", "rank", "route"))
     routes = small_frame(documents.sparkSession, ring.routes(rows_at), ROUTE_SCHEMA).select(F.struct("*").alias(route))
-    in_position = Window.partitionBy(position).orderBy("doc_id", F.xxhash64("text"))
     taken = F.col(route)
     is_taken = (F.col(position) == taken["position"]) & F.col(rank).between(taken["first_rank"], taken["end_rank"] - 1)
     return (
-        documents.withColumn(position, F.when(has_id, by_id).otherwise(by_text))
-        .withColumn(rank, F.row_number().over(in_position) - 1)
+        _ranked(documents.withColumn(position, F.when(has_id, by_id).otherwise(by_text)), position, rank, rows_at)
         .join(F.broadcast(routes), is_taken)
         .withColumns({"shard": taken["shard"], "slot": taken["first_slot"] + F.col(rank) - taken["first_rank"]})
         .drop(position, rank, route)
     )
 
 
+def _ranked(rows: DataFrame, position: str, rank: str, rows_at: Mapping[int, int]) -> DataFrame:
+    """Add each row's rank in its position. A position that a repeated key makes hot is sorted by many tasks."""
+    in_position = Window.partitionBy(position).orderBy("doc_id", F.xxhash64("text"))
+    most_in_one_task = max(sum(rows_at.values()) // MAX_HOT_POSITIONS, MAX_HOT_POSITIONS)
+    hot = [place for place, n_rows in rows_at.items() if n_rows > most_in_one_task]
+    ranked = rows.where(~F.col(position).isin(hot)).withColumn(rank, F.row_number().over(in_position) - 1)
+    if not hot:
+        return ranked
+    # Equal rows are told apart by a serial number, which is stored before anything is partitioned by it.
+    order = F.struct("doc_id", F.xxhash64("text"), F.monotonically_increasing_id()).alias("order")
+    packed = stored(rows.where(F.col(position).isin(hot)).select(position, order, F.struct("*").alias("row")))
+    scanned = scan_in_order(packed, position, "order", n_before=sum_before(F.lit(1)))
+    return ranked.unionByName(scanned.select("row.*", F.col("n_before").alias(rank)))
+
+
 def write_shards(sharded: DataFrame, folder: str) -> None:
     """Write a new folder with a Parquet subfolder per shard, whose files, taken by name, hold its slots in order."""
     sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.parquet(

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from copydesk.llm.queries import shard_assignments
 from copydesk.llm.sharding import Ring, assign_shards, write_shards
@@ -48,14 +49,21 @@ def test_loads_are_level_and_one_more_shard_moves_few_rows(documents):
     assert len(before - after) < 2 * len(before) / 17
 
 
-def test_odd_rows_and_a_hot_id_are_all_placed(spark):
-    rows = [*[(None, text) for text in ODD_TEXTS], *[(7, "hot")] * 60, *enumerate(ODD_TEXTS)]
+@pytest.mark.parametrize("n_repeats", [60, 3_000])
+def test_odd_rows_and_a_hot_id_are_all_placed(spark, n_repeats):
+    rows = [*[(None, text) for text in ODD_TEXTS], *[(7, "hot")] * n_repeats, *enumerate(ODD_TEXTS)]
     documents = with_clashing_columns(small_frame(spark, rows, DOCUMENTS))
     sharded = assign_shards(documents, Ring(4))
-    assert [len(slots) for slots in slots_by_shard(sharded).values()] == [21] * 4
+    assert [len(slots) for slots in slots_by_shard(sharded).values()] == [len(rows) // 4] * 4
     assert_same(sharded.drop("shard", "slot"), documents.drop("shard", "slot"))
 
 
+def test_a_row_that_makes_up_half_the_table_is_spread_over_tasks(spark, settings):
+    settings({"spark.sql.shuffle.partitions": 24, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    sharded = assign_shards(spark.range(20_000).selectExpr("id * (id % 2) AS doc_id", "'' AS text"))
+    assert max(Counter(rows_of(sharded.select("slot", F.spark_partition_id().alias("task")), "task")).values()) < 3_000
+
+
 def test_written_shards_hold_their_slots_in_order(documents, tmp_path):
     write_shards(assign_shards(documents, Ring(2)), f"{tmp_path}/shards")
     paths = sorted(tmp_path.glob("shards/shard=1/*.parquet"))
