@@ -1,6 +1,6 @@
 """Finding and redacting personal data: generators propose spans, a model judges them, and overlaps are resolved.
 
-The texts are scanned once and only the spans are shuffled.
+The texts are scanned once and only the spans are shuffled, those of repeated rows once for each task.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,6 +51,8 @@ def _spans(documents: DataFrame, model: SpanModel | None) -> DataFrame:
     span = F.struct(kind_number, F.struct("kind", "start", "end", "is_base").alias("span"))
     return (
         judged.where(F.col("kind").isNull() | F.col("is_base") | F.col("is_accepted"))
+        .select("key", "kind", "start", "end", "is_base", "probability")
+        .distinct()
         .withColumn("reach_before", reach_before)
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.when(stays, span)))["span"].alias("spans"))
