@@ -101,4 +101,4 @@ def shard_assignments(spark: SparkSession, source_dir: str, n_shards: int = 16)
 
 def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, and whether it is the one to keep."""
-    return find_classes(read_table(spark, source_dir, "documents"))
+    return find_classes(read_table(spark, source_dir, "documents")).select("doc_id", "class_id", "kept")
