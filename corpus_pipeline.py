@@ -1,7 +1,7 @@
 """From raw documents to training shards.
 
 Every stage takes the documents that the one before it kept. Its result is written as Parquet to the shared folder and
-read again, so a lost executor never costs more than part of one stage.
+read again, so a lost executor never costs more than part of one stage. Only the last stage's table is kept.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from copydesk.llm.languages import drop_unidentified, fit_filters
 from copydesk.llm.mixing import plan_mix, ramp_schedules
 from copydesk.llm.near_duplicates import drop_near_duplicates
 from copydesk.llm.sharding import assign_shards
-from copydesk.sources.scratch import stored
+from copydesk.sources.scratch import Scratch, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,6 +58,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` of a folder. Extra columns are carried along, and no rows give no rows."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with Scratch(spark) as between_stages:
+        for stage in earlier:
+            docs = between_stages.stored(stage(spark, docs, sf_dir))
+        return stored(last(spark, docs, sf_dir))
