@@ -22,6 +22,7 @@ from copydesk.session import small_frame
 from copydesk.sources.scratch import stored
 
 UNDETERMINED = "und"
+LETTER = r"\pL"
 NGRAM_SIZES = (2, 3, 4, 5)
 MAX_LANGUAGES = 256
 # An n-gram's cells are three fields of its hash. The filters take 2 MiB for every eight languages.
@@ -90,7 +91,12 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
 
 
 def drop_unidentified(documents: DataFrame, filters: LanguageFilters, min_score: float = 0.25) -> DataFrame:
-    """The rows, unchanged, to which `identify_languages` gives a score above `min_score`. That is never `und`."""
+    """The rows, unchanged, to which `identify_languages` gives a score above `min_score`. That is never `und`.
+
+    If no language was learned there is nothing to hold a text against, and only those without a letter go.
+    """
+    if not filters.languages:
+        return documents.where(or_empty("text").rlike(LETTER))
     return documents.where(_verdict(documents.sparkSession, filters)["score"] > min_score)
 
 
@@ -119,7 +125,7 @@ def _verdict(spark: SparkSession, filters: LanguageFilters) -> Column:
         slices = [texts[start:end] for start, end in slice_bounds(texts, SLICE_BYTES)]
         seen = np.hstack([_shares_seen(some, cells.value, len(names)) for some in slices])
         shares = np.clip((seen - false_positive_rates) / (1 - false_positive_rates), 0, 1)
-        has_letter = pc.match_substring_regex(texts, r"\pL")
+        has_letter = pc.match_substring_regex(texts, LETTER)
         best = pc.if_else(has_letter, pa.array(names).take(shares.argmax(axis=0)), UNDETERMINED)
         score = pc.if_else(has_letter, shares.max(axis=0), 0.0)
         return pa.StructArray.from_arrays([best, score], ["lang_pred", "score"])

@@ -64,9 +64,10 @@ def test_filtering_keeps_known_texts_as_they_are_without_a_shuffle(spark, filter
     assert "Exchange" not in plan_of(kept, capsys)
 
 
-def test_without_labels_every_text_is_undetermined(spark):
-    unlabelled = small_frame(spark, [(1, "text", None)], LABELLED)
-    assert rows_of(identify_languages(unlabelled, fit_filters(unlabelled)), "lang_pred", "score") == [("und", 0)]
+def test_without_labels_every_text_is_undetermined_and_only_letterless_ones_go(spark):
+    unlabelled = small_frame(spark, [(1, "text", None), (2, "1 2 3", None)], LABELLED)
+    assert rows_of(identify_languages(unlabelled, fit_filters(unlabelled)), "lang_pred", "score") == [("und", 0)] * 2
+    assert rows_of(drop_unidentified(unlabelled, fit_filters(unlabelled)), "doc_id") == [(1,)]
 
 
 def test_held_out_documents_are_recognised_and_their_labels_are_never_read(spark, medium_portal, tmp_path):
