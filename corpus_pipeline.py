@@ -18,7 +18,7 @@ from copydesk.sources.scratch import Scratch, stored
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled rows, and drop the texts that are in none of them.
 
-    Null, empty and letterless texts go. A row needs no label to stay, but without any label nothing does.
+    Null, empty and letterless texts go. A row needs no label to stay, and if none has one, only those go.
     """
     return drop_unidentified(docs, fit_filters(docs))
 
