@@ -11,6 +11,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from copydesk.functions.criteria import BODY_LENGTH, FRONT_PAGE, SOURCE_LABELS, TITLE_LENGTH
 from copydesk.operators.joins import union_all
 from copydesk.operators.versions import FACTS_SCHEMA, version_facts
 from copydesk.session import small_frame
@@ -23,10 +24,15 @@ from copydesk.sources.tables import HistoryFiles
 FILE_SCHEMA = "path STRING, size BIGINT, modified_ms BIGINT"
 
 
+def _digest(values: list) -> str:
+    return hashlib.sha256(repr(values).encode()).hexdigest()[:32]
+
+
 class MeasuredHistory:
     """Finds and checks the files that are new when it is made; nothing is written before `update`."""
 
-    NAME = "measured_edits"
+    # Measurements made under other limits or labels are in another table, and so are never used.
+    NAME = f"measured_edits_{_digest([BODY_LENGTH, TITLE_LENGTH, FRONT_PAGE, SOURCE_LABELS])[:8]}"
 
     def __init__(self, history: HistoryFiles, store: Store) -> None:
         spark, self._history = store.spark, history
@@ -43,8 +49,7 @@ class MeasuredHistory:
     def update(self) -> DataFrame:
         """Measure the new files, and return rows that can stand in for `article_versions` in scoring."""
         if self._new:
-            label = hashlib.sha256(repr(self._new).encode()).hexdigest()[:32]
-            self._table.append(union_all(map(_measure, self._scans)), label)
+            self._table.append(union_all(map(_measure, self._scans)), _digest(self._new))
         rows = self._table.read().where(self._history.is_loaded)
         if self._gone:
             gone = small_frame(rows.sparkSession, self._gone, FILE_SCHEMA)
