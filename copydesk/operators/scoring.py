@@ -1,6 +1,7 @@
 """Judging each article, as it stood on its last visible day of a period, against the eight criteria."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from copydesk.operators.joins import join_hot_keys
 from copydesk.operators.versions import last_status_asof, version_facts, versions_at_status
 from copydesk.operators.visibility import LAST_DAY, last_visible_day
 from copydesk.periods import Span
-from copydesk.session import materialize
+from copydesk.session import concurrently, materialize
 from copydesk.sources.tables import Sources
 
 SCORE = "article_completeness_score"
@@ -111,10 +112,12 @@ def judge_days(sources: Sources, span: Span, last_days: DataFrame, duplicates: D
     """The criteria for any part of `days_to_judge`, given the duplicate groups that those articles could be in.
 
     Everything that is looked up by article is joined to the status while it is partitioned that way, and computed once.
+    The duplicates do not depend on it, and are computed meanwhile.
     """
     status = last_status_asof(sources.article_versions, last_days, LAST_DAY, span)
     # The status holds visible articles only, so the categories need no pass over the log of their own.
     categories = category_detected(sources.articles, sources.title_entities, sources.tag_entities)
-    known = materialize(_labelled(status, sources.article_types).join(_categorised(categories), "article_id", "left"))
+    known = _labelled(status, sources.article_types).join(_categorised(categories), "article_id", "left")
+    known, duplicates = concurrently(sources.spark, partial(materialize, known), partial(materialize, duplicates))
     chosen = versions_at_status(sources.article_versions, known, span, _judged_facts)
     return _with_other_criteria(chosen, _SNAPSHOT, sources.authors, duplicates)

@@ -11,7 +11,8 @@ from copydesk.operators.scoring import SCORE, article_scores, days_to_judge, jud
 from copydesk.operators.versions import FACTS_SCHEMA, version_facts
 from copydesk.operators.visibility import LAST_DAY, sighting_counts, sightings
 from copydesk.periods import Span
-from copydesk.session import concurrently, materialize
+from copydesk.session import concurrently
+from copydesk.sources.scratch import stored
 from copydesk.sources.store import GrowingTable, Store
 from copydesk.sources.tables import Sources
 
@@ -59,12 +60,12 @@ class IncrementalScores:
             return set(map(int, self._scores.folders()))
 
         known = self._known(self._sightings.parts_of(_open_periods(days, new_facts, new_sightings)))
-        affected = materialize(_affected_days(known, self.span, new_facts, new_sightings))
+        affected = stored(_affected_days(known, self.span, new_facts, new_sightings))
         periods = self._scores.parts_of(affected)
         if periods:
-            stored = likely_matches(self._scores.read(periods), affected, ["article_id"])
+            earlier = likely_matches(self._scores.read(periods), affected, ["article_id"])
             fresh = _scores_on(affected, self._known(periods), self.span)
-            self._scores.exchange(stored.join(affected, PAIR, "left_semi"), fresh)
+            self._scores.exchange(earlier.join(affected, PAIR, "left_semi"), fresh)
         return set(map(int, periods))
 
     def _known(self, periods: set[str] | None) -> Sources:
@@ -99,7 +100,7 @@ def _affected_days(known: Sources, span: Span, new_facts: DataFrame, new_sightin
     )
     past_keys = likely_matches(known.article_versions, shown_keys, ["dup_check"]).select("id", "dup_check").distinct()
     namesakes = join_hot_keys(past_keys, shown_keys, ["dup_check"]).drop("dup_check")
-    suspects = materialize(
+    suspects = stored(
         union_all([shown, namesakes, new_facts.select("id", F.to_date("updated_at").alias("edited_on"))])
         .groupBy(F.col("id").alias("article_id"))
         .agg(F.collect_set("day_date").alias("days"), F.min("edited_on").alias("edited_on"))
