@@ -4,6 +4,8 @@ Every stage takes the documents that the one before it kept. Its result is writt
 read again, so a lost executor never costs more than part of one stage. Only the last stage's table is kept.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from copydesk.llm.corpus import read_table
@@ -11,7 +13,8 @@ from copydesk.llm.decontamination import drop_contaminated
 from copydesk.llm.languages import drop_unidentified, fit_filters
 from copydesk.llm.mixing import plan_mix, ramp_schedules
 from copydesk.llm.near_duplicates import drop_near_duplicates
-from copydesk.llm.sharding import assign_shards
+from copydesk.llm.sharding import assign_shards, write_shards
+from copydesk.session import build_session
 from copydesk.sources.scratch import Scratch, stored
 
 
@@ -63,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in earlier:
             docs = between_stages.stored(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("sources", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.sources), args.output)
+
+
+if __name__ == "__main__":
+    main()
