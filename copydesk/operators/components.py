@@ -18,19 +18,19 @@ def clusters_by_shared_key(memberships: DataFrame) -> DataFrame:
     Returns each node with `cluster_id`, the smallest node of its cluster.
     """
     held = stored(memberships.distinct())
-    roots = _contract(_edges_to_smallest_holder(held))
+    roots = _into_stars(_edges_to_smallest_holder(held))
     nodes = held.select("node").distinct()
     return nodes.join(roots, "node", "left").select("node", F.coalesce("parent", "node").alias("cluster_id"))
 
 
 def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
     """Each linked `node` with `parent`, the smallest node of its component. That smallest node has no row."""
-    return _contract(
+    return _into_stars(
         _distinct_edges(links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")))
     )
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _into_stars(edges: DataFrame) -> DataFrame:
     # Each pass is stored as a table, which also gives the planner its true size.
     edges = stored(edges)
     while not _are_stars(edges):

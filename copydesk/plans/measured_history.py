@@ -19,7 +19,7 @@ from copydesk.sources import files
 from copydesk.sources.conforming import conform, scans_of
 from copydesk.sources.files import DataFile
 from copydesk.sources.store import Store
-from copydesk.sources.tables import HistoryFiles
+from copydesk.sources.tables import HistoryFiles, Sources
 
 FILE_SCHEMA = "path STRING, size BIGINT, modified_ms BIGINT"
 
@@ -57,6 +57,13 @@ class MeasuredHistory:
         return rows.drop(*DataFile._fields)
 
 
+def with_measured_history(sources: Sources, store: Store) -> Sources:
+    """The sources with the store's measurements, brought up to date, in place of a change history kept in files."""
+    if not sources.history_files:
+        return sources
+    return sources.with_tables(article_versions=MeasuredHistory(sources.history_files, store).update())
+
+
 def _measure(scan: DataFrame) -> DataFrame:
     file = F.col("_metadata")
     origin = file["file_path"], file["file_size"], F.unix_millis(file["file_modification_time"])

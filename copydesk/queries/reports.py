@@ -14,6 +14,7 @@ from copydesk.operators.joins import union_all
 from copydesk.operators.scoring import judge_articles
 from copydesk.periods import Grain, Span
 from copydesk.plans.gates import DEFAULT_MIN_ROWS, OPEN_GATES, SCHEDULED_MIN_ROWS, GateMinimums, gate_results
+from copydesk.plans.measured_history import with_measured_history
 from copydesk.plans.publishing import RATES, SCORES, Publication, audit_stamp
 from copydesk.plans.report_run import run_report
 from copydesk.plans.working_tables import WorkingTables, describe_working_tables
@@ -78,16 +79,18 @@ def criteria_rates(
     spark: SparkSession, source_dir: str, span: Span = MONTHS, store_dir: str | None = None
 ) -> DataFrame:
     """Publish each criterion's pass rate per period for paid, unpaid and all inventory."""
-    sources = Sources.from_folder(spark, source_dir)
+    store = Store(spark, store_dir)
+    sources = with_measured_history(Sources.from_folder(spark, source_dir), store)
     rates = reports.criteria_rates(judge_articles(sources, span), period_bounds(sources, span.grain))
-    publication = Publication(Store(spark, store_dir), RATES, span.grain)
+    publication = Publication(store, RATES, span.grain)
     publication.append(rates, audit_stamp())
     return publication.refresh_dashboard()
 
 
 def score_summary(spark: SparkSession, source_dir: str, span: Span = MONTHS, store_dir: str | None = None) -> DataFrame:
     """Store the article scores, and publish their mean and median per period for paid, unpaid and all inventory."""
-    sources, store = Sources.from_folder(spark, source_dir), Store(spark, store_dir)
+    store = Store(spark, store_dir)
+    sources = with_measured_history(Sources.from_folder(spark, source_dir), store)
     scores = WorkingTables(sources, store, span).replace_scores(judge_articles(sources, span))
     publication = Publication(store, SCORES, span.grain)
     publication.append(reports.score_summary(scores, period_bounds(sources, span.grain)), audit_stamp())

@@ -18,7 +18,7 @@ from copydesk.operators.scoring import article_snapshot, judge_articles, statuse
 from copydesk.periods import ONE_DAY, Grain, Span
 from copydesk.plans.backfill import Backfill
 from copydesk.plans.gates import OPEN_GATES, GateError
-from copydesk.plans.measured_history import MeasuredHistory
+from copydesk.plans.measured_history import with_measured_history
 from copydesk.plans.publishing import (
     RATES,
     SCORES,
@@ -78,7 +78,7 @@ def restated_figures(
 def _append_runs(spark: SparkSession, source_dir: str, runs: Sequence[tuple[datetime, Span]]) -> tuple[Store, Grain]:
     sources, store = Sources.from_folder(spark, source_dir), Store(spark)
     (grain,) = {span.grain for _, span in runs}
-    measured = sources.with_tables(article_versions=MeasuredHistory(sources.history_files, store).update())
+    measured = with_measured_history(sources, store)
 
     def compute(stamp: datetime, span: Span) -> DataFrame:
         criteria = judge_articles(measured.as_loaded_by(stamp), span)
@@ -151,9 +151,9 @@ def gate_holds_publish(spark: SparkSession, source_dir: str, as_of: date = MONTH
     sources, store, span = Sources.from_folder(spark, source_dir), Store(spark), Span.previous(Grain.MONTH, as_of)
     rates, scores = _publications(store, span.grain)
     # The criteria have the snapshot's rows. Counting those also measures the bodies for both attempts.
-    history = MeasuredHistory(sources.history_files, store).update()
-    status = materialize(statuses_to_judge(sources.with_tables(article_versions=history), span))
-    row_count = article_snapshot(history, status, sources.article_types, span).count()
+    measured = with_measured_history(sources, store)
+    status = materialize(statuses_to_judge(measured, span))
+    row_count = article_snapshot(measured.article_versions, status, sources.article_types, span).count()
 
     def attempt(number: int, min_rows: int) -> tuple:
         try:
