@@ -33,7 +33,9 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 def keyed_rows(documents: DataFrame, key: Column) -> DataFrame:
     """One row per `key`, with all its columns packed into `row`. Of repeated rows, the same one is always kept."""
     tie_break = F.to_json(F.col("row").withField("text", F.lit("")))
-    packed = documents.select(key.alias("key"), F.struct("*").alias("row"))
+    # A key read from a table has nullable fields. Left to a later join, this cast would shuffle the rows once more.
+    ((_, nullable),) = documents.select(key).dtypes
+    packed = documents.select(key.cast(nullable).alias("key"), F.struct("*").alias("row"))
     numbered = packed.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(tie_break)))
     return numbered.where("copy = 1").drop("copy")
 

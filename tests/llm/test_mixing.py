@@ -1,12 +1,15 @@
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
+from copydesk.llm.corpus import WORD
 from copydesk.llm.mixing import plan_mix, ramp_schedules
+from copydesk.llm.queries import curriculum_mix
 from copydesk.session import small_frame
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, assert_same, rows_of, run_sql
 from tests.llm.corpora import plan_of, with_clashing_columns
 
 SOURCED = "doc_id long, text string, source string"
@@ -58,6 +61,13 @@ def test_reruns_agree_whatever_the_partitioning_and_no_python_runs(spark, settin
     assert "rangepartitioning" in plan and not any(name in plan for name in ("Python", "Arrow", "Pandas"))
 
 
+def test_texts_are_shuffled_once_to_meet_their_draws_and_once_into_order(spark, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    documents = corpus(spark, {"a": 5})
+    plan_mix(documents, ramp_schedules(documents)).in_training_order().explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\brow#", capsys.readouterr().out)) == 2
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b", None), (1, None, None), (1, " \n", None), (2, "w " * 100_000, None), (3, "", "empty")]
     documents = with_clashing_columns(small_frame(spark, rows * 2, SOURCED))
@@ -75,3 +85,12 @@ def test_odd_rows(spark):
 def test_an_unsound_schedule_is_refused(spark, weights):
     with pytest.raises(PySparkException, match="A schedule needs"):
         plan_mix(corpus(spark, {"a": 1}), small_frame(spark, [("a", weights)], SCHEDULES))
+
+
+def test_the_query_takes_each_source_to_within_half_a_document_of_its_target(spark, medium_portal):
+    mix = curriculum_mix(spark, medium_portal).toArrow()
+    sizes = f"SELECT doc_id, len(regexp_extract_all(text, '{WORD}')) AS size FROM documents"
+    assert_same(mix.select(["doc_id", "size"]), run_sql(medium_portal, sizes))
+    sources = mix.group_by(["source", "target"]).aggregate([("taken", "sum"), ("size", "max")]).to_pylist()
+    assert sum(source["target"] for source in sources) == pytest.approx(sum(mix["size"].to_pylist()))
+    assert all(abs(source["taken_sum"] - source["target"]) <= source["size_max"] / 2 for source in sources)
