@@ -1,5 +1,6 @@
 """What the corpus operators share: reading tables, telling documents apart, and drawing bounded samples."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +12,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def written_order(table: DataFrame) -> Column | None:
+    """The order in which the rows of a Parquet table were written, or None for rows from anywhere else.
+
+    A scan takes the largest files first, so a sorted table does not come back sorted; only its files keep the order.
+    """
+    try:
+        file = table.metadataColumn("_metadata")
+        # File numbers are padded to five digits only, so a longer path is a later one.
+        place = F.struct(F.length(file["file_path"]), file["file_path"], file["row_index"])
+        table.select(place)
+    except AnalysisException:
+        return None
+    return place
+
+
 def or_empty(name: str) -> Column:
     """A text column with null read as the empty text."""
     return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)

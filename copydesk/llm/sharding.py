@@ -10,7 +10,7 @@ from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -36,6 +36,9 @@ class Ring:
         if min(self.n_shards, self.virtual_nodes, self.n_positions) < 1 or self.slack < 0:
             raise ValueError("A ring needs shards, nodes and positions, and its slack cannot be negative")
 
+    def position_of(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.n_positions))
+
     def nodes(self) -> list[tuple[int, int, int]]:
         """Position, replica number and shard of every virtual node, clockwise. A new shard moves none of them."""
         return sorted(
@@ -70,42 +73,79 @@ class Ring:
             waiting = overflow
 
 
-def assign_shards(documents: DataFrame, ring: Ring = Ring()) -> DataFrame:
+def assign_shards(documents: DataFrame, ring: Ring = Ring(), order: Column | None = None) -> DataFrame:
     """Add `shard` and `slot`, the row's place in its shard, counted from 0 without gaps.
 
+    Slots follow the ring, which scatters the rows. With an `order`, such as a curriculum's, they ascend with it in
+    every shard instead; nulls come first, and ties go by id and text.
+
     A row is placed by its `doc_id`, or by its `text` if it has none; the text is otherwise only a tie-break, so null,
     empty and long texts are all alike. Repeated rows each get a slot. Columns named `shard` or `slot` are replaced
-    and all others kept. An empty table stays empty. The input is read twice and must give the same rows both times.
+    and all others kept. An empty table stays empty. The input is read again and must give the same rows each time.
     """
+    if order is not None:
+        return _assigned_in_order(documents, ring, order)
+    position = spare_name(documents, "position")
+    on_ring = F.when(F.col("doc_id").isNotNull(), ring.position_of("doc_id")).otherwise(ring.position_of("text"))
+    rows_at = _rows_at(_positions(documents, ring))
+    return _routed(documents.withColumn(position, on_ring), position, _by_document(), ring, rows_at)
+
+
+def _assigned_in_order(documents: DataFrame, ring: Ring, order: Column) -> DataFrame:
+    """Shards and slots are worked out on each row's turn in the order alone, and then joined to the rows."""
+    turn = spare_name(documents, "turn")
+    rows = documents.withColumn(turn, F.struct(order.alias("order"))).drop("shard", "slot")
+    if not rows.groupBy(turn).count().where("count > 1").isEmpty():
+        rows = stored(rows.withColumn(turn, _told_apart(F.struct(turn, _by_document()))))
+    positions = stored(_positions(rows, ring, turn))
+    sharded = stored(_routed(positions, "position", F.col(turn), ring, _rows_at(positions)).drop("slot"))
+    return rows.join(scan_in_order(sharded, "shard", turn, slot=sum_before(F.lit(1))), turn).drop(turn)
+
+
+def _by_document() -> Column:
+    return F.struct("doc_id", F.xxhash64("text"))
+
+
+def _told_apart(order: Column) -> Column:
+    """The order with a serial number for its ties. It must be stored before anything is partitioned by it."""
+    return F.struct(order, F.monotonically_increasing_id())
+
+
+def _positions(documents: DataFrame, ring: Ring, *carried: str) -> DataFrame:
+    """Each row's `position`. In two branches, this reads texts only from files that have null ids."""
     has_id = F.col("doc_id").isNotNull()
-    by_id, by_text = (F.pmod(F.xxhash64(name), F.lit(ring.n_positions)) for name in ("doc_id", "text"))
-    # In two branches, the count reads texts only from files that have null ids.
-    positions = documents.where(has_id).select(by_id.alias("position")).union(documents.where(~has_id).select(by_text))
-    rows_at = dict(positions.groupBy("position").count().collect())
+    with_id = documents.where(has_id).select(ring.position_of("doc_id").alias("position"), *carried)
+    return with_id.union(documents.where(~has_id).select(ring.position_of("text"), *carried))
+
+
+def _rows_at(positions: DataFrame) -> dict[int, int]:
+    return dict(positions.groupBy("position").count().collect())
+
 
-    position, rank, route = (spare_name(documents, name) for name in ("position", "rank", "route"))
-    routes = small_frame(documents.sparkSession, ring.routes(rows_at), ROUTE_SCHEMA).select(F.struct("*").alias(route))
+def _routed(rows: DataFrame, position: str, order: Column, ring: Ring, rows_at: Mapping[int, int]) -> DataFrame:
+    """Exchange each row's position for the `shard` and `slot` that the ring gives to its rank there."""
+    rank, route = spare_name(rows, "rank"), spare_name(rows, "route")
+    routes = small_frame(rows.sparkSession, ring.routes(rows_at), ROUTE_SCHEMA).select(F.struct("*").alias(route))
     taken = F.col(route)
     is_taken = (F.col(position) == taken["position"]) & F.col(rank).between(taken["first_rank"], taken["end_rank"] - 1)
     return (
-        _ranked(documents.withColumn(position, F.when(has_id, by_id).otherwise(by_text)), position, rank, rows_at)
+        _ranked(rows, position, order, rank, rows_at)
         .join(F.broadcast(routes), is_taken)
         .withColumns({"shard": taken["shard"], "slot": taken["first_slot"] + F.col(rank) - taken["first_rank"]})
         .drop(position, rank, route)
     )
 
 
-def _ranked(rows: DataFrame, position: str, rank: str, rows_at: Mapping[int, int]) -> DataFrame:
+def _ranked(rows: DataFrame, position: str, order: Column, rank: str, rows_at: Mapping[int, int]) -> DataFrame:
     """Add each row's rank in its position. A position that a repeated key makes hot is sorted by many tasks."""
-    in_position = Window.partitionBy(position).orderBy("doc_id", F.xxhash64("text"))
+    in_position = Window.partitionBy(position).orderBy(order)
     most_in_one_task = max(sum(rows_at.values()) // MAX_HOT_POSITIONS, MAX_HOT_POSITIONS)
     hot = [place for place, n_rows in rows_at.items() if n_rows > most_in_one_task]
     ranked = rows.where(~F.col(position).isin(hot)).withColumn(rank, F.row_number().over(in_position) - 1)
     if not hot:
         return ranked
-    # Equal rows are told apart by a serial number, which is stored before anything is partitioned by it.
-    order = F.struct("doc_id", F.xxhash64("text"), F.monotonically_increasing_id()).alias("order")
-    packed = stored(rows.where(F.col(position).isin(hot)).select(position, order, F.struct("*").alias("row")))
+    on_hot = rows.where(F.col(position).isin(hot))
+    packed = stored(on_hot.select(position, _told_apart(order).alias("order"), F.struct("*").alias("row")))
     scanned = scan_in_order(packed, position, "order", n_before=sum_before(F.lit(1)))
     return ranked.unionByName(scanned.select("row.*", F.col("n_before").alias(rank)))
 

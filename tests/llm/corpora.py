@@ -24,7 +24,7 @@ ODD_TEXTS = [
 # The names that the operators give to their results and working columns.
 CLASHING_NAMES = (
     "key key_hash row copy class digest position rank route shard slot words lines judged passed kept loss verdict "
-    "score spans capture decision size origin epoch weights language n_rows payload record_id original"
+    "score spans capture decision size origin epoch weights language n_rows payload record_id original turn order count"
 ).split()
 
 

@@ -1,12 +1,14 @@
 from bisect import bisect_left
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from copydesk.llm.corpus import written_order
 from copydesk.llm.queries import shard_assignments
 from copydesk.llm.sharding import Ring, assign_shards, write_shards
 from copydesk.session import small_frame
@@ -58,6 +60,36 @@ def test_odd_rows_and_a_hot_id_are_all_placed(spark, n_repeats):
     assert_same(sharded.drop("shard", "slot"), documents.drop("shard", "slot"))
 
 
+def test_slots_follow_a_given_order_on_the_same_ring(documents):
+    ordered = assign_shards(documents, order=-F.col("doc_id"))
+    assert {len(slots) for slots in slots_by_shard(ordered).values()} == {1250, 1251}
+    by_slot = [(shard, -doc_id) for shard, _, doc_id in sorted(rows_of(ordered, "shard", "slot", "doc_id"))]
+    assert by_slot == sorted(by_slot)
+    # Only the position at which a shard fills up is shared out by rank.
+    assert len(set(rows_of(ordered, "doc_id", "shard")) - set(rows_of(assign_shards(documents), "doc_id", "shard"))) < 32
+
+
+def test_an_order_with_nulls_and_a_hot_tie_loses_and_repeats_no_row(spark):
+    rows = [*[(None, text) for text in ODD_TEXTS], *[(7, "hot")] * 3_000, *enumerate(ODD_TEXTS)]
+    documents = with_clashing_columns(small_frame(spark, rows, DOCUMENTS))
+    ordered = assign_shards(documents, Ring(4), F.length("text"))
+    assert [len(slots) for slots in slots_by_shard(ordered).values()] == [len(rows) // 4] * 4
+    assert_same(ordered.drop("shard", "slot"), documents.drop("shard", "slot"))
+    placed = sorted(rows_of(ordered, "shard", "slot", "text"))
+    by_slot = [(shard, -1 if text is None else len(text)) for shard, _, text in placed]
+    assert by_slot == sorted(by_slot)
+
+
+def test_the_written_order_goes_by_file_number_and_row_and_not_by_file_size(spark, documents, tmp_path):
+    for number, ids in {"00002": [9], "99999": [5, 8], "100000": [7, 1, 7]}.items():
+        table = pa.table({"doc_id": ids, "text": ["text"] * len(ids), "_metadata": ids})
+        pq.write_table(table, tmp_path / f"part-{number}.parquet")
+    table = spark.read.parquet(str(tmp_path))
+    ordered = assign_shards(table, Ring(1), written_order(table))
+    assert sorted(rows_of(ordered, "slot", "doc_id")) == list(enumerate([9, 5, 8, 7, 1, 7]))
+    assert written_order(documents) is None
+
+
 def test_a_row_that_makes_up_half_the_table_is_spread_over_tasks(spark, settings):
     settings({"spark.sql.shuffle.partitions": 24, "spark.sql.adaptive.coalescePartitions.enabled": False})
     sharded = assign_shards(spark.range(20_000).selectExpr("id * (id % 2) AS doc_id", "'' AS text"))
