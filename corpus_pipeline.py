@@ -8,7 +8,7 @@ from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 
-from copydesk.llm.corpus import read_table
+from copydesk.llm.corpus import read_table, written_order
 from copydesk.llm.decontamination import drop_contaminated
 from copydesk.llm.languages import drop_unidentified, fit_filters
 from copydesk.llm.mixing import plan_mix, ramp_schedules
@@ -45,8 +45,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeated ones too, a `shard` out of 16 with level row counts and a `slot` in it."""
-    return assign_shards(docs)
+    """Give every row, repeated ones too, a `shard` out of 16 with level row counts and a `slot` in it.
+
+    The slots keep the order in which `docs` was written, so every shard follows the curriculum. Rows that do not come
+    straight from Parquet files have no such order, and take that of the ring.
+    """
+    return assign_shards(docs, order=written_order(docs))
 
 
 STAGES = [
