@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -46,6 +47,21 @@ def test_each_stage_takes_out_what_is_its_own_and_keeps_the_columns(spark, tmp_p
     assert_same(corpus_pipeline.run(spark, folder), sharded)
 
 
+def test_every_shard_follows_the_curriculum(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    documents = small_frame(spark, [(n, prose(n, 5), "xx", "abc"[n % 3], None) for n in range(600)], SCHEMA)
+    corpus_pipeline.mix_sources(spark, documents, "").write.parquet(f"{tmp_path}/mixed")
+    files = sorted(tmp_path.glob("mixed/*.parquet"))
+    curriculum = [doc_id for file in files for doc_id in pq.read_table(file)["doc_id"].to_pylist()]
+    assert len(files) > 1 and len(set(curriculum)) < len(curriculum)
+
+    sharded = corpus_pipeline.deal_into_shards(spark, spark.read.parquet(f"{tmp_path}/mixed"), "")
+    placed = sorted(rows_of(sharded, "shard", "slot", "doc_id"))
+    assert len(placed) == len(curriculum)
+    still_to_come = [iter(curriculum) for _ in range(16)]
+    assert all(doc_id in still_to_come[shard] for shard, _, doc_id in placed)
+
+
 @pytest.mark.parametrize("rows", [[], [(None,) * 5]])
 def test_tables_without_rows_or_without_values(spark, tmp_path, rows):
     folder = write_tables(spark, tmp_path, small_frame(spark, rows, SCHEMA), [])
