@@ -20,6 +20,9 @@ ADDRESS = (
     r"(\[[0-9a-f:.]++\]|[^/?#:\s]++)(?::[0-9]*+)?"
     r"(/[^?#]*+)?(?:[?#]|\s*$)"
 )
+STRAY_PERCENT = "%(?![0-9a-f]{2})"
+# The full stop, and its ideographic, full-width and half-width forms.
+LABEL_SEPARATOR = "[.\u3002\uff0e\uff61]"
 NUMERIC_HOST = r"^\[|^[0-9.]+$"
 
 
@@ -55,8 +58,8 @@ def evaluate_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Judge each capture's `url` by the entries that were active at its `fetched_at`; see `validity_intervals`.
 
     A pattern covers its host's subdomains and the paths below its own, by whole labels and segments. Case, scheme,
-    user, port, query, fragment and percent-encoding make no difference. The active entry with the longest host decides,
-    then the one with the longest path, then a block, then the last list by name.
+    user, port, query, fragment, percent-encoding, backslashes and dot segments make no difference. The active entry
+    with the longest host decides, then the one with the longest path, then a block, then the last list by name.
 
     Adds `verdict` (`block`, `allow` or `unlisted`) and the deciding `list_name`, `pattern`, `valid_from` and
     `valid_to`. A capture without a time, or whose URL is null, empty or has no host, is `unknown`. URLs of any length
@@ -79,13 +82,30 @@ def evaluate_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _address(url: Column) -> tuple[Column, Column]:
     """The `labels` of a URL's host and the `segments` of its path; neither is ever null."""
+    # Browsers read a backslash as a slash, and skip tabs and line breaks.
+    plain = F.lower(F.translate(F.coalesce(url, F.lit("")), "\\\t\n\r", "/"))
 
     def parts(group: int, separator: str) -> Column:
-        found = F.rtrim(F.regexp_extract(F.lower(F.coalesce(url, F.lit(""))), ADDRESS, group))
-        decoded = F.coalesce(F.lower(F.try_url_decode(F.replace(found, F.lit("+"), F.lit("%2B")))), found)
-        return F.array_remove(F.split(decoded, separator), "")
+        found = F.rtrim(F.regexp_extract(plain, ADDRESS, group))
+        escaped = F.replace(F.regexp_replace(found, STRAY_PERCENT, "%25"), F.lit("+"), F.lit("%2B"))
+        return F.array_remove(F.split(F.lower(F.url_decode(escaped)), separator), "")
 
-    return parts(1, r"\.").alias("labels"), parts(2, "/").alias("segments")
+    return parts(1, LABEL_SEPARATOR).alias("labels"), _without_dot_segments(parts(2, "/")).alias("segments")
+
+
+def _without_dot_segments(segments: Column) -> Column:
+    """The path that is left when each `..` has taken back the segment before it."""
+
+    def follow(path: Column, segment: Column) -> Column:
+        parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(path, segment))
+
+    def resolve(steps: Column) -> Column:
+        followed = F.aggregate(steps, F.array().cast("array<string>"), follow)
+        return F.when(F.array_contains(steps, ".."), followed).otherwise(steps)
+
+    # As the argument of a function, the segments are worked out once however often they are named.
+    return F.transform(F.array(F.array_remove(segments, ".")), resolve)[0]
 
 
 def _pattern(labels: Column, segments: Column) -> Column:

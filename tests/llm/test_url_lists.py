@@ -42,12 +42,20 @@ def test_patterns_cover_whole_labels_and_segments_in_any_spelling(spark, capsys)
         "http://" + "a." * 50_000 + "bad.example" + "/b" * 50_000: "block",
         "http://good.example/%41ds/1": "block",
         "http://good.example/ads?100%": "block",
+        "http://good.example/%41ds/100%": "block",
+        "http://good.example/./news/../ads/1": "block",
+        "http://good.example/../%2E%2e/ads": "block",
+        "http://good.example" + "/a/.." * 20_000 + "/ads": "block",
+        "http://bad.example\\@good.example/": "block",
+        "http://bad.exa\tmple/\r\n": "block",
+        "http://www\u3002bad\uff0eexample/": "block",
         "http://192.0.2.1/": "block",
         "http://[2001:db8::1]:80/": "block",
         "http://notbad.example/": "unlisted",
         "http://bad.example.org/": "unlisted",
         "http://bad.example@good.example/": "unlisted",
         "http://good.example/adsense": "unlisted",
+        "http://good.example/ads/../news": "unlisted",
         "http://good.example/?next=http://bad.example/ads": "unlisted",
         "http://192.0.2.7/": "unlisted",
         "http:///ads": "unknown",
