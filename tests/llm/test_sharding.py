@@ -66,7 +66,8 @@ def test_slots_follow_a_given_order_on_the_same_ring(documents):
     by_slot = [(shard, -doc_id) for shard, _, doc_id in sorted(rows_of(ordered, "shard", "slot", "doc_id"))]
     assert by_slot == sorted(by_slot)
     # Only the position at which a shard fills up is shared out by rank.
-    assert len(set(rows_of(ordered, "doc_id", "shard")) - set(rows_of(assign_shards(documents), "doc_id", "shard"))) < 32
+    in_order, by_ring = (set(rows_of(rows, "doc_id", "shard")) for rows in (ordered, assign_shards(documents)))
+    assert len(in_order - by_ring) < 32
 
 
 def test_an_order_with_nulls_and_a_hot_tie_loses_and_repeats_no_row(spark):
