@@ -99,7 +99,9 @@ def _assigned_in_order(documents: DataFrame, ring: Ring, order: Column) -> DataF
         rows = stored(rows.withColumn(turn, _told_apart(F.struct(turn, _by_document()))))
     positions = stored(_positions(rows, ring, turn))
     sharded = stored(_routed(positions, "position", F.col(turn), ring, _rows_at(positions)).drop("slot"))
-    return rows.join(scan_in_order(sharded, "shard", turn, slot=sum_before(F.lit(1))), turn).drop(turn)
+    slots = scan_in_order(sharded, "shard", turn, slot=sum_before(F.lit(1)))
+    # There is a slot for every row, so they are never broadcast.
+    return rows.join(slots.hint("merge"), turn).drop(turn)
 
 
 def _by_document() -> Column:
