@@ -5,6 +5,8 @@ could cover it, and each listed one is looked up as of the fetch time. That as-o
 one range-partitioned order, so its cost is their sum and not their product, and a hot host spreads over many tasks.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ STRAY_PERCENT = "%(?![0-9a-f]{2})"
 # The full stop, and its ideographic, full-width and half-width forms.
 LABEL_SEPARATOR = "[.\u3002\uff0e\uff61]"
 NUMERIC_HOST = r"^\[|^[0-9.]+$"
+# A part of an IPv4 address, in hexadecimal, octal or decimal. None with more digits fits into 32 bits.
+ADDRESS_PART = r"^(?:0x0*+[0-9a-f]{0,8}|0++[0-7]{0,11}|[1-9][0-9]{0,9})\z"
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -58,8 +62,9 @@ def evaluate_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Judge each capture's `url` by the entries that were active at its `fetched_at`; see `validity_intervals`.
 
     A pattern covers its host's subdomains and the paths below its own, by whole labels and segments. Case, scheme,
-    user, port, query, fragment, percent-encoding, backslashes and dot segments make no difference. The active entry
-    with the longest host decides, then the one with the longest path, then a block, then the last list by name.
+    user, port, query, fragment, percent-encoding, backslashes, dot segments and the notation of an IPv4 address make
+    no difference. The active entry with the longest host decides, then the one with the longest path, then a block,
+    then the last list by name.
 
     Adds `verdict` (`block`, `allow` or `unlisted`) and the deciding `list_name`, `pattern`, `valid_from` and
     `valid_to`. A capture without a time, or whose URL is null, empty or has no host, is `unknown`. URLs of any length
@@ -90,7 +95,34 @@ def _address(url: Column) -> tuple[Column, Column]:
         escaped = F.replace(F.regexp_replace(found, STRAY_PERCENT, "%25"), F.lit("+"), F.lit("%2B"))
         return F.array_remove(F.split(F.lower(F.url_decode(escaped)), separator), "")
 
-    return parts(1, LABEL_SEPARATOR).alias("labels"), _without_dot_segments(parts(2, "/")).alias("segments")
+    labels, segments = _in_dotted_decimal(parts(1, LABEL_SEPARATOR)), _without_dot_segments(parts(2, "/"))
+    return labels.alias("labels"), segments.alias("segments")
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`. As the argument of a Spark function, the value is worked out once however often it is named."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _in_dotted_decimal(labels: Column) -> Column:
+    """The four bytes of a host that browsers read as an IPv4 address, such as `0xc0.0.513`; any other host as it is."""
+
+    def number(label: Column) -> Column:
+        value = F.when(label.startswith("0x"), F.conv(F.replace(label, F.lit("x")), 16, 10))
+        return value.when(label.startswith("0"), F.conv(label, 8, 10)).otherwise(label).cast("long")
+
+    def as_bytes(parts: Column) -> Column:
+        # The last part fills all the bytes that the others leave.
+        leading, last, n_left = F.slice(parts, 1, F.size(parts) - 1), F.element_at(parts, -1), 5 - F.size(parts)
+        of_last = F.array(*[F.shiftright(last, shift).bitwiseAND(255) for shift in (24, 16, 8, 0)])
+        fits = F.forall(leading, lambda part: part < 256) & (last < F.pow(256, n_left))
+        return F.when(fits, F.concat(leading, F.slice(of_last, -n_left, n_left)).cast("array<string>"))
+
+    def rewrite(host: Column) -> Column:
+        is_address = F.size(host).between(1, 4) & F.forall(host, lambda label: label.rlike(ADDRESS_PART))
+        return F.coalesce(F.when(is_address, _given(F.transform(host, number), as_bytes)), host)
+
+    return _given(labels, rewrite)
 
 
 def _without_dot_segments(segments: Column) -> Column:
@@ -104,8 +136,7 @@ def _without_dot_segments(segments: Column) -> Column:
         followed = F.aggregate(steps, F.array().cast("array<string>"), follow)
         return F.when(F.array_contains(steps, ".."), followed).otherwise(steps)
 
-    # As the argument of a function, the segments are worked out once however often they are named.
-    return F.transform(F.array(F.array_remove(segments, ".")), resolve)[0]
+    return _given(F.array_remove(segments, "."), resolve)
 
 
 def _pattern(labels: Column, segments: Column) -> Column:

@@ -71,6 +71,17 @@ def test_patterns_cover_whole_labels_and_segments_in_any_spelling(spark, capsys)
     assert not any(name in plan_of(judged, capsys) for name in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
 
+def test_an_address_is_matched_in_every_notation(spark):
+    same = ["192.0.2.1", "3221225985", "0xC0000201", "030000001001", "0300.0x.2.01", "192.513", "0xc0.00.513."]
+    same.append("0x" + "0" * 10_000 + "c0000201")
+    # Those with a part that is too large would become the address if they were cut to 32 bits.
+    others = ["192.0.2.2", "7516193281", "448.0.2.1", "192.0.1.257", "192.0.2.1.0", "192.0.2.09", "9" * 30, "0x1g", "0"]
+    captures = small_frame(spark, [(f"http://{host}/page", 5) for host in same + others], CAPTURES)
+    judged = evaluate_captures(captures, small_frame(spark, [("list", "0xc0.0.2.1", "block", 0, None)], ENTRIES))
+    expected = [(f"http://{host}/page", "192.0.2.1" if host in same else None) for host in same + others]
+    assert_rows(judged.select("url", "pattern"), expected)
+
+
 def test_verdicts_equal_a_replay_of_the_lists_although_a_hot_host_spans_many_tasks(spark, settings):
     settings({"spark.sql.shuffle.partitions": 12, "spark.sql.adaptive.coalescePartitions.enabled": False})
     dice = random.Random(6)
