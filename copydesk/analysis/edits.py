@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from copydesk.functions.criteria import VERSION_CRITERIA, per_criterion
 from copydesk.functions.dates import hours_between
 from copydesk.functions.text import fingerprint
-from copydesk.operators.joins import union_all
+from copydesk.operators.joins import certain_misses, likely_matches, union_all
 from copydesk.operators.ordering import following, previous, scan_in_order, sum_before, values_at_ranks
 from copydesk.operators.versions import (
     VERSION_KEY,
@@ -91,28 +91,37 @@ def _payload(versions: DataFrame) -> Column:
     return fingerprint([field for field in versions.schema if field.name not in ("updated_at", "loaded_at")])
 
 
-def _idle_edits(versions: DataFrame) -> DataFrame:
-    """The `id` and `updated_at` of each edit that repeats the one before it, neither being tied with another."""
+def _reducible_instants(versions: DataFrame) -> DataFrame:
+    """Each `id` and `updated_at`, null included, that may lose rows: it has several, or its edit `is_idle`.
+
+    An idle edit repeats the one before it, neither being tied with another.
+    """
+    has_several = (F.count("*") > 1).alias("has_several")
     instants = (
         dated_versions(versions)
         .select("id", "updated_at", _payload(versions).alias("payload"))
         .groupBy("id", "updated_at")
-        .agg(F.min("payload").alias("payload"), (F.min("payload") != F.max("payload")).alias("is_tied"))
+        .agg(F.min("payload").alias("payload"), (F.min("payload") != F.max("payload")).alias("is_tied"), has_several)
     )
     state = F.struct("payload", "is_tied")
     compared = scan_in_order(instants, "id", "updated_at", before=previous(state))
-    return compared.where(~F.col("is_tied") & (state == F.col("before"))).select(*VERSION_KEY)
+    dated = compared.withColumn("is_idle", ~F.col("is_tied") & (state == F.col("before")))
+    undated = versions.where(F.col("updated_at").isNull()).groupBy(*VERSION_KEY).agg(has_several)
+    return union_all([dated, undated]).where("has_several OR is_idle").select(*VERSION_KEY, "is_idle")
 
 
 def compact_versions(versions: DataFrame) -> DataFrame:
     """The history without resent rows and without edits that changed nothing. Scores come out the same from it.
 
-    Idle edits are found by fingerprint, on narrow rows, and then removed by their article and time. So bodies are
-    hashed once, and cross a single shuffle, in which resent rows merge and keep their earliest arrival.
+    The instants that may lose rows are found by fingerprint, on narrow rows, so bodies are hashed once. Only rows
+    that pass a Bloom filter of those instants cross a shuffle, a single one, in which idle edits go and resent rows
+    merge and keep their earliest arrival. All others stay in the task that reads them, and in their order.
     """
-    wanted = versions.join(stored(_idle_edits(versions)), list(VERSION_KEY), "left_anti")
+    reducible = stored(_reducible_instants(versions))
+    candidates = likely_matches(versions, reducible, VERSION_KEY)
+    wanted = candidates.join(reducible.where("is_idle"), list(VERSION_KEY), "left_anti")
     once_each = wanted.groupBy(*versions.drop("loaded_at").columns).agg(F.min("loaded_at").alias("loaded_at"))
-    return once_each.select(*versions.columns)
+    return certain_misses(versions, reducible, VERSION_KEY).unionByName(once_each)
 
 
 def compaction_summary(versions: DataFrame, kept: DataFrame) -> DataFrame:

@@ -65,6 +65,15 @@ def likely_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
     `others` is reduced to a Bloom filter of `FILTER_WORDS` rows at most. It passes about 1% of the other rows at ten
     million keys and most of them at a hundred million, so it only saves work and an exact join must follow.
     """
+    return _join_bloom_filter(rows, others, keys, "left_semi")
+
+
+def certain_misses(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the rows that `likely_matches` drops, also without a shuffle. None of their keys occurs in `others`."""
+    return _join_bloom_filter(rows, others, keys, "left_anti")
+
+
+def _join_bloom_filter(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     key_hash = _key_hash(rows, others, keys)
     word = key_hash.bitwiseAND(FILTER_WORDS - 1)
     places = [F.shiftrightunsigned(key_hash, 58 - 6 * number).cast("int") for number in range(BITS_PER_KEY)]
@@ -72,7 +81,7 @@ def likely_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
     bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places])
     bloom = others.groupBy(word.alias("bloom_word")).agg(F.bit_or(bits).alias("bloom_bits"))
     is_set = (word == F.col("bloom_word")) & (bits.bitwiseAND(F.bitwise_not("bloom_bits")) == 0)
-    return rows.join(F.broadcast(bloom), is_set, "left_semi")
+    return rows.join(F.broadcast(bloom), is_set, how)
 
 
 def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

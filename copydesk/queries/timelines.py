@@ -43,5 +43,7 @@ def time_to_fix(spark: SparkSession, source_dir: str) -> DataFrame:
 def compact_version_history(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the change history without resent rows and idle edits, and report per article what was kept."""
     versions = Sources.from_folder(spark, source_dir).article_versions
-    kept = Store(spark, store_dir).table("compact_versions").replace(edits.compact_versions(versions))
+    table = Store(spark, store_dir).table("compact_versions")
+    # Nearly all bytes are bodies, and Zstandard packs text much tighter than Snappy, the default.
+    kept = table.replace(edits.compact_versions(versions), compression="zstd")
     return edits.compaction_summary(versions, kept)

@@ -70,10 +70,10 @@ class _NumberedFolders:
     def _next_number(self) -> int:
         return max((write.number for write in self._writes()), default=0) + 1
 
-    def _write(self, rows: DataFrame, kind: str, *partition_by: str) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, *partition_by: str, compression: str | None = None) -> DataFrame:
         folder = f"{self.path}/{self._next_number():08d}-{kind}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).parquet(folder)
+        writer.partitionBy(*partition_by).parquet(folder, compression=compression)
         return self._scan([folder], StructType([field for field in rows.schema if field.name not in partition_by]))
 
     def _scan(self, folders: Sequence[str], schema: str | StructType | None) -> DataFrame:
@@ -100,9 +100,9 @@ class Table(_NumberedFolders):
     def read(self) -> DataFrame:
         return self._scan(self.folders(), self.schema)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
-        return self._write(rows, "whole")
+    def replace(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
+        """Make `rows` the whole table, and return them as stored. `compression` overrides the session's codec."""
+        return self._write(rows, "whole", compression=compression)
 
 
 class GrowingTable(_NumberedFolders):

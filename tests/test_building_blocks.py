@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from copydesk.operators import components
-from copydesk.operators.joins import join_hot_keys, likely_matches, with_group_figures
+from copydesk.operators.joins import certain_misses, join_hot_keys, likely_matches, with_group_figures
 from copydesk.operators.ordering import (
     following,
     group_sum,
@@ -114,6 +114,11 @@ def test_likely_matches_keeps_every_match_and_little_else(rows):
     assert len(kept) < 0.11 * N_ROWS
 
 
+def test_every_row_is_either_a_likely_match_or_a_certain_miss(rows):
+    wanted, keys = rows.where("id % 10 = 3"), ["id", "key"]
+    assert_same(likely_matches(rows, wanted, keys).union(certain_misses(rows, wanted, keys)), rows)
+
+
 @pytest.mark.parametrize("join", [join_hot_keys, likely_matches])
 def test_hashed_keys_of_different_types_are_refused(rows, join):
     with pytest.raises(TypeError, match="same type"):
